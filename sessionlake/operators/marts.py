@@ -122,7 +122,7 @@ def all_marts(rows: DataFrame, day, load_date: Column | None = None) -> DataFram
     keys = ["load_date"] if load_date is not None else []
     sets = [[*keys, dim] for dim in (MART_DIMENSIONS[m] for m in _MART_OF_SET)]
     grouped = prepared.groupingSets(sets, *keys, *_GROUPING_COLUMNS).agg(
-        F.grouping_id(*_GROUPING_COLUMNS).alias("_set"),
+        F.grouping_id(*keys, *_GROUPING_COLUMNS).alias("_set"),
         F.count(F.lit(1)).alias("_rows"),
         F.sum("_priced").alias("_priced"),
         F.sum("_amount").alias("_amount"),
