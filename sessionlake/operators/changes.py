@@ -380,3 +380,12 @@ SELECT day, count(*) AS messages, count(*) FILTER (WHERE lag > 3600) AS late_1h,
        count(*) FILTER (WHERE lag > 86400) AS late_1d, max(lag) AS max_lag_seconds
 FROM l GROUP BY day
 """
+
+
+def message_decode_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable messages, written to a quarantine table apart from the lake."""
+    from sessionlake.session import work_dir
+    root = f"{work_dir(spark, 'quarantine')}/messages"
+    decode_failures(_messages(spark, data_dir)).write.parquet(root)
+    return spark.read.schema(
+        "partition int, offset long, timestamp timestamp, reason string, value_text string").parquet(root)
