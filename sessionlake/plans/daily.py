@@ -123,3 +123,42 @@ def monthly_layout_write(marts: DataFrame, root: str) -> DataFrame:
         marts.sparkSession, root,
         "mart string, load_month int, load_date date, dim_value string, row_count int, amount double",
     ).select("mart", "load_month", "load_date", "dim_value", "row_count", "amount")
+
+
+def dedupe_lake_days(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Collapse rerun copies in the lake, rewriting only the days that held copies.
+
+    Returns each distinct row with its number of copies, as found before the
+    rewrite.  The distinct rows are checkpointed first, so the rewrite reads
+    the checkpoint and never the partitions it replaces.
+    """
+    from sessionlake.operators.lake import distinct_rows
+    shared_root(spark)
+    counted = distinct_rows(lake_scan(spark, lake_root)).checkpoint()
+    dirty_days = counted.where(F.col("copies") > 1).select("event_date").distinct()
+    rewrite = counted.join(dirty_days, "event_date", "left_semi").select(*LAKE_COLUMNS)
+    lake_write(rewrite, lake_root, mode="replace")
+    return counted.select(*LAKE_COLUMNS, "copies")
+
+
+def to_lake_text(sessions: DataFrame, day) -> DataFrame:
+    """Typed session rows in the lake's wire text, stamped with ``day``."""
+    from sessionlake.functions.envelope import iso_instant
+    return sessions.select(
+        "user_id", "session_id", "traffic_source",
+        iso_instant(F.col("session_start")).alias("session_start"),
+        iso_instant(F.col("session_end")).alias("session_end"),
+        "device", "name_link", "action_type",
+        F.col("purchase_amount").cast("string").alias("purchase_amount"),
+        day_literal(day).alias("event_date"))
+
+
+def snapshot_to_lake(spark: SparkSession, source: DataFrame, lake_root: str, day, ranges: int = 8) -> DataFrame:
+    """Land a snapshot of the source table as lake day ``day``.
+
+    The snapshot is read in ``ranges`` parallel key ranges (a range
+    partitioning on the key), the way a JDBC snapshot splits on a key column.
+    """
+    split = source.repartitionByRange(ranges, "user_id", "session_id")
+    lake_write(to_lake_text(split, day), lake_root, mode="replace")
+    return lake_day_scan(spark, lake_root, day)

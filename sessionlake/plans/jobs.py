@@ -155,3 +155,24 @@ SELECT d."partition", d."offset", {", ".join("d." + c.strip() for c in _IMAGE.sp
 FROM d LEFT JOIN p ON d.topic = p.topic AND d."partition" = p."partition"
 WHERE d.has_after AND (p.resume_at IS NULL OR d."offset" >= p.resume_at)
 """
+
+
+def source_snapshot_to_lake_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Load the source table from the batches, then land its snapshot as one
+    lake day (default: the day the newest batch was generated)."""
+    from sessionlake.plans.daily import snapshot_to_lake
+    batches = read_table(spark, data_dir, "session_batches")
+    day = batches.select(F.max(F.to_date("generated_at"))).first()[0] if day is None else day
+    base = work_dir(spark, "snapshot")
+    source = session_batch_load(spark, batches, f"{base}/source", f"{base}/quarantine")
+    return snapshot_to_lake(spark, source, f"{base}/lake", day)
+
+
+SOURCE_SNAPSHOT_TO_LAKE_SQL = f"""
+SELECT user_id, session_id, traffic_source,
+       strftime(session_start, '%Y-%m-%dT%H:%M:%S.%fZ') AS session_start,
+       strftime(session_end, '%Y-%m-%dT%H:%M:%S.%fZ') AS session_end,
+       device, name_link, action_type, CAST(purchase_amount AS VARCHAR) AS purchase_amount,
+       (SELECT max(CAST(generated_at AS DATE)) FROM session_batches) AS event_date
+FROM ({SESSION_BATCH_LOAD_SQL})
+"""
