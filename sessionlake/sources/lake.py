@@ -51,7 +51,10 @@ def write_partitioned(df: DataFrame, root: str, partition_by: list[str], mode: s
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     out = df.repartition(*partition_by) if cluster else df
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        # The writer needs rows ordered by the partition columns; leading with
+        # them keeps the requested order inside each file instead of having
+        # the writer re-sort by partition columns alone.
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.partitionBy(*partition_by)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
