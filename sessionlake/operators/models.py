@@ -26,7 +26,7 @@ CATEGORICAL = ["device", "traffic_source", "name_link"]
 
 def session_features(batches: DataFrame) -> DataFrame:
     """One row per distinct batch row with model inputs and the label."""
-    rows = batches.dropDuplicates(["batch_id", "row_no"])
+    rows = batches.distinct()
     length = seconds_between(F.col("session_start"), F.col("session_end"))
     return rows.select(
         "batch_id", "row_no",
@@ -77,7 +77,7 @@ def visitor_profiles(batches: DataFrame, vocabulary_size: int = 40) -> tuple[Dat
     The vocabulary is the ``vocabulary_size`` most frequent values, a top-k
     list of a few dozen names; rarer values only count in the totals.
     """
-    rows = batches.where(F.col("user_id").isNotNull()).dropDuplicates(["batch_id", "row_no"])
+    rows = batches.where(F.col("user_id").isNotNull()).distinct()
     feats = rows.select("user_id", F.explode(F.array(
         F.concat(F.lit("device="), F.coalesce("device", F.lit("(none)"))),
         F.concat(F.lit("channel="), F.coalesce("traffic_source", F.lit("(none)"))),
@@ -114,7 +114,7 @@ def user_segments(batches: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 # -------------------------------------------------------------- forecast
 
 def daily_device_counts(batches: DataFrame) -> DataFrame:
-    rows = batches.where(F.col("session_start").isNotNull()).dropDuplicates(["batch_id", "row_no"])
+    rows = batches.where(F.col("session_start").isNotNull()).distinct()
     return rows.groupBy("device", utc_date(F.col("session_start")).alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"))
 
