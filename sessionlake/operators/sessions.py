@@ -244,17 +244,19 @@ def identity_components(batches: DataFrame, max_rounds: int = 50, checkpoint_eve
              .select("user_id", "session_id").distinct())
     shared = pairs.groupBy("session_id").agg(F.count(F.lit(1)).alias("_u")).where("_u >= 2").select("session_id")
     edges = pairs.join(shared, "session_id").persist()
-    labels = edges.groupBy("user_id").agg(F.col("user_id").alias("label"))
+    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
+    # Labels only ever decrease, so an unchanged sum means no label changed.
+    total = labels.select(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for round_no in range(1, max_rounds + 1):
         by_session = edges.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("slabel"))
-        new = (edges.join(by_session, "session_id").groupBy("user_id").agg(F.min("slabel").alias("label")))
-        if round_no % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "user_id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
+        new = edges.join(by_session, "session_id").groupBy("user_id").agg(F.min("slabel").alias("label"))
+        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.persist()
+        new_total = new.select(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        labels.unpersist()
         labels = new
-        if changed == 0:
+        if new_total == total:
             break
+        total = new_total
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     out = labels.join(sizes, "label").select("user_id", F.col("label").alias("component"), "size")
     edges.unpersist()

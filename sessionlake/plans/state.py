@@ -1,50 +1,55 @@
 """A keyed table of the source's current rows, kept up to date from the change log.
 
-Each merge writes a new snapshot folder ``<root>/version=N`` and readers take
-the newest, so a merge never overwrites the snapshot it reads and a failed
-merge leaves the previous one intact.
+The table is stored in ``buckets`` folders by a hash of the key
+(``<root>/bucket=N/``).  A merge reads only the buckets its changes touch
+(dynamic partition pruning on the bucket column), merges them with the
+changes, checkpoints the result and replaces just those buckets, so the cost
+of a merge follows the size of the change batch, not of the table.  Rows
+keep the offset of the change that produced them and removed keys stay as
+``deleted`` markers, so merging the same changes again, or older ones,
+changes nothing: a merge interrupted by a lost executor is repaired by
+running it again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sessionlake.operators.changes import change_states, current_rows, merge_states
+from sessionlake.operators.changes import STATE_COLUMNS, change_states, current_rows, merge_states
+from sessionlake.session import shared_root
+from sessionlake.sources.lake import read_partitioned, write_partitioned
 
 STATE_SCHEMA = ("user_id long, session_id string, traffic_source string, session_start string, "
                 "session_end string, device string, name_link string, action_type string, "
                 "purchase_amount string, last_offset long, last_partition int, last_timestamp timestamp, "
-                "deleted boolean")
+                "deleted boolean, bucket int")
+DEFAULT_BUCKETS = 64
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def key_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("user_id", "session_id"), F.lit(buckets)).cast("int")
 
 
-def read_states(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = _versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{root}/version={versions[-1]}")
+def read_states(spark: SparkSession, root: str) -> DataFrame:
+    return read_partitioned(spark, root, STATE_SCHEMA)
 
 
-def upsert_current_table(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+def merge_into(spark: SparkSession, changes: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge state rows ``changes`` into the bucketed table at ``root``."""
+    shared_root(spark)
+    new = changes.select(*STATE_COLUMNS).withColumn("bucket", key_bucket(buckets))
+    touched = new.select("bucket").distinct()
+    old = read_states(spark, root).join(touched, "bucket", "left_semi").drop("bucket")
+    merged = merge_states(old, new.drop("bucket")).withColumn("bucket", key_bucket(buckets)).checkpoint()
+    write_partitioned(merged, root, ["bucket"], mode="replace")
+
+
+def upsert_current_table(spark: SparkSession, messages: DataFrame, root: str,
+                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge a batch of messages into the keyed table at ``root``; returns the
-    current rows.  Merging the same messages again changes nothing."""
-    versions = _versions(spark, root)
-    merged = merge_states(read_states(spark, root), change_states(messages))
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.parquet(f"{root}/version={nxt}")
+    current rows."""
+    merge_into(spark, change_states(messages), root, buckets)
     return current_rows(read_states(spark, root))
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from sessionlake.functions.envelope import failure_reason, with_decoded
 from sessionlake.functions.values import parse_amount, utc_date
-from sessionlake.operators.changes import change_states, current_rows, merge_states
-from sessionlake.plans.state import STATE_SCHEMA, _versions
+from sessionlake.operators.changes import change_states, current_rows
+from sessionlake.plans.state import merge_into, read_states
 from sessionlake.schemas import LAKE_SCHEMA, SESSION_COLUMNS
 from sessionlake.sources.lake import path_exists
 
@@ -74,11 +74,15 @@ def hourly_device_counts(stream: DataFrame, watermark: str | None = None) -> Dat
                       "device", "sessions")
 
 
-def _epoch_snapshot_writer(root: str):
-    """foreachBatch writer for complete-mode results: one snapshot per batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
-    return write
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the snapshot folders ``<root>/version=N``, ascending."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
+                  if s.isDirectory() and s.getPath().getName().startswith("version="))
 
 
 def _keyed_upsert_writer(root: str, key: list[str], schema: str):
@@ -147,23 +151,19 @@ def streaming_purchases(stream: DataFrame, root: str, checkpoint: str, available
 # ---------------------------------------------------------- current state
 
 def streaming_current_state(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    """Merge every micro-batch of changes into the keyed table at ``root``.
+    """Merge every micro-batch of changes into the bucketed keyed table at ``root``.
 
-    Snapshot ``version=<batch id>`` is built from the newest earlier
-    snapshot, so replaying a batch after a restart rebuilds the same
-    snapshot.
+    The merge keeps the latest offset per key, so a batch replayed after a
+    restart merges to the same table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior = [v for v in _versions(spark, root) if v < batch_id]
-        old = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/version={prior[-1]}") if prior else None
-        merge_states(old, change_states(batch)).write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+        merge_into(batch.sparkSession, change_states(batch), root)
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_current_state(spark: SparkSession, root: str) -> DataFrame:
-    return current_rows(read_latest_version(spark, root, STATE_SCHEMA)).drop("last_offset", "last_timestamp")
+    return current_rows(read_states(spark, root)).drop("last_offset", "last_timestamp")
 
 
 # ------------------------------------------------------------- deduplication
