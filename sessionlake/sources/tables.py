@@ -7,11 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionlake.schemas import TABLE_SCHEMAS
 from sessionlake.session import ensure_utc
 
+# Tables whose rows cost real CPU per row downstream (JSON envelopes).
+DECODE_HEAVY = {"change_messages"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by one task; when each row
+    is expensive to process, a round-robin repartition to the default
+    parallelism lets every core work.  A large table already has many more
+    splits than cores and is returned as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; the known tables get their schema."""
     ensure_utc(spark)
@@ -19,4 +36,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_small_input(df) if name in DECODE_HEAVY else df

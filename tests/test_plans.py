@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from sessionlake.operators import changes, lake, marts, sessions
-from sessionlake.plans.daily import lake_rows
+from sessionlake.plans.daily import ingest_day
 from sessionlake.sources.lake import lake_day_scan, lake_write
 from sessionlake.sources.tables import read_table
 
@@ -39,10 +39,12 @@ def test_one_pass_marts_scan_once(spark):
     assert "Expand" in plan
 
 
-def test_ingest_has_no_shuffle(spark):
+def test_ingest_has_no_keyed_shuffle(spark):
     msgs = read_table(spark, _data(), "change_messages")
-    plan = _plan(lake_rows(msgs, "2024-03-20"))
-    assert "Exchange" not in plan
+    plan = _plan(ingest_day(msgs, "2024-03-20"))
+    assert "hashpartitioning" not in plan
+    # The day's bounds reach the Parquet reader.
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
 
 
 def test_no_python_in_core_plans(spark):
