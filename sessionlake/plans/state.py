@@ -58,7 +58,8 @@ def merge_into(spark: SparkSession, changes: DataFrame, root: str, buckets: int
     a gigabyte per bucket) when creating it; an existing table keeps its count.
     """
     shared_root(spark)
-    buckets = table_buckets(spark, root) or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    existing = table_buckets(spark, root)
+    buckets = existing or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     new = changes.select(*STATE_COLUMNS).withColumn("bucket", key_bucket(buckets))
     touched = new.select("bucket").distinct()
     old = read_states(spark, root).join(touched, "bucket", "left_semi")
@@ -66,8 +67,10 @@ def merge_into(spark: SparkSession, changes: DataFrame, root: str, buckets: int
     latest = F.max(F.struct("last_offset", "last_partition", *rest)).alias("s")
     merged = (old.unionByName(new).repartition(buckets, "bucket")
               .groupBy("bucket", "user_id", "session_id").agg(latest)
-              .select("user_id", "session_id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS[2:]], "bucket")
-              .checkpoint())
+              .select("user_id", "session_id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS[2:]], "bucket"))
+    if existing:
+        # The write replaces buckets this plan reads; materialise it first.
+        merged = merged.checkpoint()
     write_partitioned(merged, f"{root}/buckets={buckets}", ["bucket"], mode="replace")
 
 
