@@ -86,7 +86,7 @@ def session_rule_checks_job(spark, data_dir):
     return rule_breaks(_batches(spark, data_dir), read_table(spark, data_dir, "product_lines"))
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results as DuckDB SQL
 
 CONSTRAINT_VIOLATIONS_SQL = """
 WITH v AS (

@@ -249,7 +249,7 @@ def message_latency_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_latency(_messages(spark, data_dir))
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results as DuckDB SQL
 
 # Messages with the envelope decoded the way the jobs decode it.
 DECODED_SQL = """

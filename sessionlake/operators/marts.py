@@ -238,7 +238,7 @@ WHERE event_date = {day} AND name_link IS NOT NULL
 GROUP BY name_link
 """
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results as DuckDB SQL
 # Each statement states what its query returns over the tables as views, for
 # the newest lake day.
 

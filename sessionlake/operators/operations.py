@@ -143,7 +143,7 @@ def encode_changes_job(spark: SparkSession, data_dir: str, op: str = "c") -> Dat
     return encode_changes(read_table(spark, data_dir, "session_batches"), op)
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results as DuckDB SQL
 
 INGEST_RUN_STATS_SQL = """
 SELECT run_day, "partition", count(*) AS runs, count(*) FILTER (WHERE status = 'failed') AS failed,

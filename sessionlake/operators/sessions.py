@@ -319,7 +319,7 @@ def identity_components_job(spark, data_dir):
     return identity_components(_batches(spark, data_dir))
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results as DuckDB SQL
 
 PRICE_STATS_BY_PRODUCT_SQL = """
 SELECT name_link, count(*) AS quotes, min(purchase_amount) AS min_price, max(purchase_amount) AS max_price,

@@ -87,7 +87,7 @@ def ingest_resume_after_stop_job(spark: SparkSession, data_dir: str) -> DataFram
                          read_table(spark, data_dir, "ingest_runs"), f"{base}/lake", f"{base}/runs")
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results as DuckDB SQL
 
 _MSG_DAY = '(SELECT max(CAST("timestamp" AS DATE)) FROM change_messages)'
 _IMAGE = ("user_id, session_id, traffic_source, session_start, session_end, device, name_link, "

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from sessionlake.functions.envelope import failure_reason, with_decoded
 from sessionlake.functions.values import parse_amount, utc_date
-from sessionlake.operators.changes import change_states, current_rows
+from sessionlake.operators.changes import (
+    CHANGE_LOG_CURRENT_STATE_SQL, DECODED_SQL, MESSAGE_DECODE_FAILURES_SQL, change_states, current_rows,
+)
 from sessionlake.plans.state import merge_into, read_states
 from sessionlake.schemas import LAKE_SCHEMA, SESSION_COLUMNS
 from sessionlake.sources.lake import path_exists
@@ -295,11 +297,8 @@ def streaming_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quarantine(spark, out)
 
 
-# ----------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected results as DuckDB SQL
 
-from sessionlake.operators.changes import (  # noqa: E402
-    CHANGE_LOG_CURRENT_STATE_SQL, DECODED_SQL, MESSAGE_DECODE_FAILURES_SQL,
-)
 
 INCREMENTAL_INGEST_STREAM_SQL = f"""
 SELECT user_id, session_id, traffic_source, session_start, session_end, device, name_link, action_type,
