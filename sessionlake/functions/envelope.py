@@ -114,7 +114,8 @@ def iso_instant(ts: Column) -> Column:
 
 
 def encode_key(user_id: Column, session_id: Column) -> Column:
-    return F.to_json(F.struct(user_id.alias("user_id"), session_id.alias("session_id"))).cast("binary")
+    return F.to_json(F.struct(user_id.alias("user_id"), session_id.alias("session_id")),
+                     {"ignoreNullFields": "false"}).cast("binary")
 
 
 def encode_envelope(sessions: DataFrame, op: str | Column = "c") -> Column:

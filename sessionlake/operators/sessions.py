@@ -6,7 +6,9 @@ need each visitor's sessions in time order (visits, overlaps) cut every
 visitor's timeline into fixed time chunks: each chunk is ordered on its own,
 and what a chunk needs from earlier chunks (the latest end so far, the number
 of visits so far) comes from a small per-chunk summary, so no task ever holds
-one visitor's whole history.
+one visitor's whole history.  Chunks are ten minutes by default: an
+ordinary visitor has about one session per chunk whatever the size, while
+the hot visitor's largest task shrinks with the chunk.
 """
 
 from __future__ import annotations
@@ -167,7 +169,7 @@ def _chunked(sessions: DataFrame, chunk_seconds: int) -> DataFrame:
     return sessions.withColumn("chunk", F.floor(F.col("s") / F.lit(chunk_seconds * MICROS)))
 
 
-def visits(batches: DataFrame, gap_minutes: int = 30, chunk_seconds: int = 3600) -> DataFrame:
+def visits(batches: DataFrame, gap_minutes: int = 30, chunk_seconds: int = 600) -> DataFrame:
     """Group each visitor's sessions into visits split by idle gaps.
 
     A session opens a new visit when it starts more than ``gap_minutes`` after
@@ -197,7 +199,7 @@ def visits(batches: DataFrame, gap_minutes: int = 30, chunk_seconds: int = 3600)
         F.count(F.lit(1)).alias("sessions"))
 
 
-def overlapping_sessions(batches: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def overlapping_sessions(batches: DataFrame, chunk_seconds: int = 600) -> DataFrame:
     """Per visitor, sessions whose interval overlaps another of theirs.
 
     Session x overlaps another exactly when (a) some session starting
