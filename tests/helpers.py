@@ -78,7 +78,7 @@ def duck_rows(con, sql):
     return cols, [tuple(_canon(v) for v in r) for r in cur.fetchall()]
 
 
-def assert_same_rows(df, con, sql, columns_only=False):
+def assert_same_rows(df, con, sql):
     cols, expected = duck_rows(con, sql)
     assert df.columns == cols, (df.columns, cols)
     got = spark_rows(df)
