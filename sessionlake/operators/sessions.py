@@ -186,7 +186,11 @@ def visits(batches: DataFrame, gap_minutes: int = 30, chunk_seconds: int = 600)
     in_chunk = Window.partitionBy("user_id", "chunk").orderBy("s", "session_id", "e")
     before = F.greatest(F.max("e").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.col("carry_end"))
     gap = F.lit(gap_minutes * 60 * MICROS)
-    flagged = (s.join(carry.select("user_id", "chunk", "carry_end"), ["user_id", "chunk"])
+    # Hash on both keys explicitly: a join whose other side is partitioned by
+    # visitor alone would otherwise hand the window one task per visitor.
+    joined = s.join(carry.select("user_id", "chunk", "carry_end"), ["user_id", "chunk"]).repartition(
+        "user_id", "chunk")
+    flagged = (joined
                .withColumn("_new", (before.isNull() | (F.col("s") > before + gap)).cast("long"))
                .withColumn("_local", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))))
     offsets = (flagged.groupBy("user_id", "chunk").agg(F.sum("_new").alias("_n"))
@@ -213,7 +217,8 @@ def overlapping_sessions(batches: DataFrame, chunk_seconds: int = 600) -> DataFr
     summary = (s.groupBy("user_id", "chunk").agg(F.max("e").alias("_cmax"), F.min("s").alias("_cmin"))
                .withColumn("_carry_end", F.max("_cmax").over(by_user.rowsBetween(Window.unboundedPreceding, -1)))
                .withColumn("_next_chunk_start", F.min("_cmin").over(by_user.rowsBetween(1, Window.unboundedFollowing))))
-    j = s.join(summary.select("user_id", "chunk", "_carry_end", "_next_chunk_start"), ["user_id", "chunk"])
+    j = s.join(summary.select("user_id", "chunk", "_carry_end", "_next_chunk_start"),
+               ["user_id", "chunk"]).repartition("user_id", "chunk")
     by_start = Window.partitionBy("user_id", "chunk").orderBy("s")
     earlier_end = F.greatest(F.max("e").over(by_start.rangeBetween(Window.unboundedPreceding, -1)),
                              F.col("_carry_end"))
