@@ -7,8 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all instants, adaptive execution for
-# shuffle sizing and skewed joins, Arrow for the few pandas steps.
+# shuffle sizing and skewed joins, Arrow for the few pandas steps.  Requiring
+# all clustering keys stops a window or aggregation on (visitor, x) from
+# reusing a partitioning on visitor alone, which would put a hot visitor in
+# one task.
 SESSION_DEFAULTS = {
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
