@@ -208,11 +208,10 @@ def purchases_mart_zero_overflow_job(spark: SparkSession, data_dir: str, day=Non
 
 
 def purchases_mart_sql_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    """The purchases mart written in Spark SQL over a temporary view."""
+    """The purchases mart written in Spark SQL over the lake."""
     lake = read_table(spark, data_dir, "lake_sessions")
-    lake.createOrReplaceTempView("lake_rows")
-    day_sql = "(SELECT max(event_date) FROM lake_rows)" if day is None else f"DATE'{day}'"
-    return spark.sql(PURCHASES_MART_SPARK_SQL.format(day=day_sql))
+    day_sql = "(SELECT max(event_date) FROM {lake})" if day is None else f"DATE'{day}'"
+    return spark.sql(PURCHASES_MART_SPARK_SQL.replace("{day}", day_sql), lake=lake)
 
 
 def all_marts_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
@@ -233,7 +232,7 @@ SELECT first(event_date) AS load_date,
        CAST(coalesce(sum(CASE WHEN trim(purchase_amount) RLIKE '^[+-]?[0-9]+(\\\\.[0-9]+)?$'
                               THEN try_cast(trim(purchase_amount) AS DECIMAL(38,2)) END),
                      CAST(0 AS DECIMAL(38,2))) AS DOUBLE) AS product_amount
-FROM lake_rows
+FROM {lake}
 WHERE event_date = {day} AND name_link IS NOT NULL
 GROUP BY name_link
 """
