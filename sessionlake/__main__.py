@@ -9,7 +9,9 @@ Jobs:
   load-batches   validate session batches into the source table, quarantine the rest
   stream-ingest  drain a change-log landing folder into the lake (resumable)
 
-Paths may be any Hadoop URI (local, HDFS, s3a://...).  Session settings come
+Paths may be any Hadoop URI (local, HDFS, s3a://...).  Instead of
+``--messages`` (change-log files in Kafka's record layout) the change log can
+be read from a broker with ``--kafka BOOTSTRAP --topic TOPIC``.  Session settings come
 from spark-submit; the shared folder for checkpoints is spark.checkpoint.dir.
 """
 
@@ -18,7 +20,7 @@ from __future__ import annotations
 import argparse
 
 from sessionlake.session import build_session
-from sessionlake.sources.change_log import change_log_files
+from sessionlake.sources.change_log import change_log_files, change_log_kafka
 from sessionlake.sources.lake import lake_scan
 
 
@@ -26,9 +28,15 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="sessionlake", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = p.add_subparsers(dest="job", required=True)
+    def change_log_args(parser):
+        src = parser.add_mutually_exclusive_group(required=True)
+        src.add_argument("--messages", help="folder or file of change-log Parquet")
+        src.add_argument("--kafka", help="bootstrap servers of the broker")
+        parser.add_argument("--topic", help="topic, with --kafka")
+
     for name in ("ingest-day", "daily"):
         s = sub.add_parser(name)
-        s.add_argument("--messages", required=True)
+        change_log_args(s)
         s.add_argument("--lake", required=True)
         s.add_argument("--day", required=True)
         if name == "daily":
@@ -38,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--marts", required=True)
     s.add_argument("--day", required=True)
     s = sub.add_parser("backfill-lake")
-    s.add_argument("--messages", required=True)
+    change_log_args(s)
     s.add_argument("--lake", required=True)
     s = sub.add_parser("backfill-marts")
     s.add_argument("--lake", required=True)
@@ -48,7 +56,10 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--source", required=True)
     s.add_argument("--quarantine", required=True)
     s = sub.add_parser("stream-ingest")
-    s.add_argument("--landing", required=True)
+    src = s.add_mutually_exclusive_group(required=True)
+    src.add_argument("--landing", help="folder where change-log files arrive")
+    src.add_argument("--kafka", help="bootstrap servers of the broker")
+    s.add_argument("--topic", help="topic, with --kafka")
     s.add_argument("--lake", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--continuous", action="store_true", help="keep running instead of draining and stopping")
@@ -56,14 +67,25 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(app_name=f"sessionlake-{args.job}")
     from sessionlake.plans import daily, loads
-    if args.job == "ingest-day":
-        daily.change_log_to_lake(spark, change_log_files(spark, args.messages), args.lake, args.day)
-    elif args.job == "daily":
-        daily.daily_chain(spark, change_log_files(spark, args.messages), args.lake, args.marts, args.day)
+
+    def messages(since=None, until=None):
+        if getattr(args, "kafka", None):
+            if not args.topic:
+                p.error("--kafka needs --topic")
+            return change_log_kafka(spark, args.kafka, args.topic, since, until)
+        return change_log_files(spark, args.messages)
+
+    if args.job in ("ingest-day", "daily"):
+        since, until = daily.day_bounds(args.day)
+        msgs = messages(since, until)
+        if args.job == "ingest-day":
+            daily.change_log_to_lake(spark, msgs, args.lake, args.day)
+        else:
+            daily.daily_chain(spark, msgs, args.lake, args.marts, args.day)
     elif args.job == "marts-day":
         daily.lake_to_marts(spark, args.lake, args.marts, args.day)
     elif args.job == "backfill-lake":
-        daily.lake_backfill(spark, change_log_files(spark, args.messages), args.lake)
+        daily.lake_backfill(spark, messages(), args.lake)
     elif args.job == "backfill-marts":
         daily.marts_backfill(spark, lake_scan(spark, args.lake), args.marts)
     elif args.job == "load-batches":
@@ -72,9 +94,14 @@ def main(argv: list[str] | None = None) -> None:
         loads.session_batch_load(spark, batches, args.source, args.quarantine)
     elif args.job == "stream-ingest":
         from sessionlake.streaming.jobs import incremental_ingest
-        from sessionlake.streaming.source import change_stream
-        q = incremental_ingest(change_stream(spark, args.landing), args.lake, args.checkpoint,
-                               available_now=not args.continuous)
+        from sessionlake.streaming.source import change_stream, kafka_change_stream
+        if args.kafka:
+            if not args.topic:
+                p.error("--kafka needs --topic")
+            stream = kafka_change_stream(spark, args.kafka, args.topic)
+        else:
+            stream = change_stream(spark, args.landing)
+        q = incremental_ingest(stream, args.lake, args.checkpoint, available_now=not args.continuous)
         if args.continuous:
             q.awaitTermination()
 

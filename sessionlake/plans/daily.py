@@ -24,7 +24,8 @@ from sessionlake.sources.lake import lake_day_scan, lake_scan, lake_write, read_
 LAKE_COLUMNS = [f.name for f in LAKE_SCHEMA.fields]
 
 
-def _day_bounds(day):
+def day_bounds(day):
+    """``[day 00:00, next day 00:00)`` as UTC timestamp text."""
     d = dt.date.fromisoformat(str(day))
     return f"{d.isoformat()} 00:00:00", f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00"
 
@@ -42,7 +43,7 @@ def lake_rows(messages: DataFrame, event_date) -> DataFrame:
 
 def ingest_day(messages: DataFrame, day) -> DataFrame:
     """Lake rows of the messages written on ``day`` (UTC)."""
-    since, until = _day_bounds(day)
+    since, until = day_bounds(day)
     return lake_rows(change_log_window(messages, since, until), day)
 
 
