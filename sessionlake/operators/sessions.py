@@ -238,27 +238,40 @@ def overlapping_sessions(batches: DataFrame, chunk_seconds: int = 600) -> DataFr
 
 # --------------------------------------------------------- linked visitors
 
-def identity_components(batches: DataFrame, max_rounds: int = 50, checkpoint_every: int = 4) -> DataFrame:
+def identity_components(batches: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """Connected groups of visitors that share a session id.
 
     The graph is visitors and session ids; only session ids seen with two or
-    more visitors can link anyone, so the rest is dropped first.  Labels (the
-    smallest visitor id reachable) spread by alternating min-aggregations
-    over session ids and over visitors until a round changes nothing; no
-    visitor pairs are ever listed.  Lineage is cut with checkpoints.
+    more visitors can link anyone, so the rest is dropped first.  Each round
+    spreads the smallest visitor id reachable through one session to every
+    visitor of that session (min-aggregations over session ids, then over
+    visitors, never listing visitor pairs), and then lets every visitor
+    take its label's own label (pointer jumping), which halves the distance
+    to the smallest id, so even long chains settle in a few rounds.  Labels
+    only decrease, so a round that leaves their sum unchanged has changed
+    none, and the loop runs until that happens.  Lineage is cut with
+    checkpoints every few rounds.
     """
     pairs = (batches.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
              .select("user_id", "session_id").distinct())
     shared = pairs.groupBy("session_id").agg(F.count(F.lit(1)).alias("_u")).where("_u >= 2").select("session_id")
     edges = pairs.join(shared, "session_id").persist()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
-    # Labels only ever decrease, so an unchanged sum means no label changed.
-    total = labels.select(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for round_no in range(1, max_rounds + 1):
+    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).persist()
+
+    def label_sum(df):
+        return df.select(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+    total = label_sum(labels)
+    round_no = 0
+    while True:
+        round_no += 1
         by_session = edges.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("slabel"))
-        new = edges.join(by_session, "session_id").groupBy("user_id").agg(F.min("slabel").alias("label"))
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.persist()
-        new_total = new.select(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        hop = edges.join(by_session, "session_id").groupBy("user_id").agg(F.min("slabel").alias("label"))
+        parent = hop.select(F.col("user_id").alias("label"), F.col("label").alias("_parent"))
+        jumped = hop.join(parent, "label", "left").select(
+            "user_id", F.least("label", F.coalesce("_parent", "label")).alias("label"))
+        new = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.persist()
+        new_total = label_sum(new)
         labels.unpersist()
         labels = new
         if new_total == total:

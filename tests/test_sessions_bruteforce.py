@@ -114,3 +114,11 @@ def test_top_users_keep_ties(spark):
     df = spark.createDataFrame(_rows(rows), BATCH_SCHEMA)
     got = sorted((r.user_id, r.sessions, r.rank) for r in top_users(df, k=2).collect())
     assert got == [(10, 3, 1), (20, 2, 2), (30, 2, 2)]
+
+
+def test_components_of_a_long_chain(spark):
+    # A chain of 300 visitors, each sharing one made-up session id with the next.
+    pairs = [(u, f"c{u}") for u in range(1, 301)] + [(u + 1, f"c{u}") for u in range(1, 300)]
+    df = spark.createDataFrame(_rows([(u, s, 0, 1) for u, s in pairs]), BATCH_SCHEMA)
+    got = {(r.component, r.size) for r in identity_components(df).collect()}
+    assert got == {(1, 300)}
