@@ -7,8 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all instants, adaptive execution for
-# shuffle sizing and skewed joins, Arrow for the few pandas steps.
+# shuffle sizing and skewed joins, Arrow for the few pandas steps.  The web UI
+# stays off unless a caller turns it on; stage times come from the event log.
 SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
