@@ -119,18 +119,19 @@ def daily_device_counts(batches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"))
 
 
-def daily_volume_forecast(batches: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
+def daily_volume_forecast(batches: DataFrame, horizon: int = 7, weeks: int = 4, start=None) -> DataFrame:
     """Next ``horizon`` days of sessions per device.
 
-    The horizon starts at the newest day of the data, which is left out of
-    the history as possibly incomplete.  Each day's forecast is the mean
+    The horizon starts at ``start`` (default: the newest day of the data,
+    which is left out of the history as possibly incomplete); only days
+    before it are history.  Each day's forecast is the mean
     count of the same weekday over the ``weeks`` weeks before it, scaled by
     the ratio of the last week's volume to the mean weekly volume of those
     weeks (a seasonal naive forecast with a level correction).  All steps
     work on (device, day) counts, a few rows per device and day.
     """
     counts = daily_device_counts(batches)
-    last_day = counts.select(F.max("day")).scalar()
+    last_day = counts.select(F.max("day")).scalar() if start is None else F.lit(str(start)).cast("date")
     hist = counts.where((F.col("day") < last_day) & (F.col("day") >= F.date_sub(last_day, 7 * weeks)))
     by_dow = hist.groupBy("device", F.dayofweek("day").alias("dow")).agg(
         (F.sum("sessions") / F.lit(float(weeks))).alias("dow_mean"))

@@ -1,5 +1,6 @@
 """Derived sessions follow the site's rules; models learn something held out."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from sessionlake.operators.batches import rule_breaks
 from sessionlake.operators.derive import derive_sessions_job
 from sessionlake.operators.models import (
-    calculation_propensity_model_job, daily_volume_forecast_job, holdout_auc, user_segments_job,
+    calculation_propensity_model_job, daily_device_counts, daily_volume_forecast, daily_volume_forecast_job,
+    holdout_auc, user_segments_job,
 )
 from sessionlake.sources.tables import read_table
 
@@ -50,3 +52,18 @@ def test_forecast_covers_seven_days_per_device(spark, odd_dir):
     f = daily_volume_forecast_job(spark, odd_dir)
     per_device = f.groupBy("device").agg(F.count(F.lit(1)).alias("n"), F.min("forecast_sessions").alias("lo"))
     assert all(r.n == 7 and r.lo >= 0 for r in per_device.collect())
+
+
+def test_forecast_of_a_held_out_week(spark):
+    """Forecast the last complete week from the weeks before it."""
+    batches = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "session_batches")
+    counts = daily_device_counts(batches)
+    last = counts.agg(F.max("day")).first()[0]
+    start = last - dt.timedelta(days=7)
+    forecast = daily_volume_forecast(batches, start=start)
+    actual = counts.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(last)))
+    j = forecast.join(actual, ["device", "day"]).where(F.col("device").isin("desktop", "phone"))
+    rows = j.collect()
+    assert len(rows) == 14
+    error = sum(abs(r.forecast_sessions - r.sessions) for r in rows) / sum(r.sessions for r in rows)
+    assert error < 0.25, error
