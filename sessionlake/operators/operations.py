@@ -76,11 +76,13 @@ def offset_audit(runs: DataFrame, messages: DataFrame) -> DataFrame:
     per_seg = hits.groupBy("topic", "partition", "seg", "cover").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.count(F.lit(1)).alias("messages"))
+    # Consecutive segments of the same kind form one island of offsets.
     kind = F.when(F.col("cover") <= 0, "unread").when(F.col("cover") >= 2, "reread").otherwise("ok")
     w = Window.partitionBy("topic", "partition").orderBy("seg")
-    k = per_seg.withColumn("kind", kind)
-    islands = k.withColumn("_start", (F.lag("kind").over(w).isNull() | (F.lag("kind").over(w) != F.col("kind"))).cast("int")) \
-        .withColumn("_island", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    prev_kind = F.lag("kind").over(w)
+    islands = (per_seg.withColumn("kind", kind)
+               .withColumn("_start", (prev_kind.isNull() | (prev_kind != F.col("kind"))).cast("int"))
+               .withColumn("_island", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     return (islands.where(F.col("kind") != "ok")
             .groupBy("topic", "partition", "kind", "_island")
             .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"),
