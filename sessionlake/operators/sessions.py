@@ -245,9 +245,10 @@ def identity_components(batches: DataFrame, checkpoint_every: int = 4) -> DataFr
     more visitors can link anyone, so the rest is dropped first.  Each round
     spreads the smallest visitor id reachable through one session to every
     visitor of that session (min-aggregations over session ids, then over
-    visitors, never listing visitor pairs), and then lets every visitor
-    take its label's own label (pointer jumping), which halves the distance
-    to the smallest id, so even long chains settle in a few rounds.  Labels
+    visitors, never listing visitor pairs).  Most groups settle in two
+    rounds; from the third round on every visitor also takes its label's
+    own label (pointer jumping), which halves the distance to the smallest
+    id, so long chains settle in a logarithmic number of rounds.  Labels
     only decrease, so a round that leaves their sum unchanged has changed
     none, and the loop runs until that happens.  Lineage is cut with
     checkpoints every few rounds.
@@ -267,11 +268,17 @@ def identity_components(batches: DataFrame, checkpoint_every: int = 4) -> DataFr
         round_no += 1
         by_session = edges.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("slabel"))
         hop = edges.join(by_session, "session_id").groupBy("user_id").agg(F.min("slabel").alias("label"))
-        parent = hop.select(F.col("user_id").alias("label"), F.col("label").alias("_parent"))
-        jumped = hop.join(parent, "label", "left").select(
-            "user_id", F.least("label", F.coalesce("_parent", "label")).alias("label"))
-        new = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.persist()
+        before_jump = None
+        if round_no >= 3:
+            # Still changing after two rounds: a long path; jump along labels.
+            before_jump = hop.persist()
+            parent = hop.select(F.col("user_id").alias("label"), F.col("label").alias("_parent"))
+            hop = hop.join(parent, "label", "left").select(
+                "user_id", F.least("label", F.coalesce("_parent", "label")).alias("label"))
+        new = hop.checkpoint() if round_no % checkpoint_every == 0 else hop.persist()
         new_total = label_sum(new)
+        if before_jump is not None:
+            before_jump.unpersist()
         labels.unpersist()
         labels = new
         if new_total == total:
