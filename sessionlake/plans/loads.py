@@ -45,15 +45,22 @@ def rejected_rows(batches: DataFrame, accepted: DataFrame) -> DataFrame:
 def session_batch_load(spark: SparkSession, batches: DataFrame, source_root: str, quarantine_root: str) -> DataFrame:
     """Append accepted rows to the source table, quarantine the rest.
 
-    Keys already in the source table are skipped, so loading the same
-    batches again adds nothing.
+    Keys already in the source table are skipped and rows already in the
+    quarantine are not added again, so loading the same batches again adds
+    nothing to either.
     """
     existing = read_partitioned(spark, source_root, SESSION_SCHEMA).select(*KEY)
     accepted = accepted_rows(batches)
     new = accepted.join(existing, KEY, "left_anti").select(*SESSION_COLUMNS)
     rejected = rejected_rows(batches, accepted)
+    held = read_partitioned(spark, quarantine_root, QUARANTINE_SCHEMA)
+    same = None
+    for c in ("batch_id", "row_no", "user_id", "session_id", "reasons"):
+        cond = rejected[c].eqNullSafe(held[c])
+        same = cond if same is None else same & cond
+    new_rejects = rejected.join(held, same, "left_anti")
     new.write.mode("append").parquet(source_root)
-    rejected.write.mode("append").parquet(quarantine_root)
+    new_rejects.write.mode("append").parquet(quarantine_root)
     return read_partitioned(spark, source_root, SESSION_SCHEMA)
 
 

@@ -78,7 +78,9 @@ def test_batch_load_rerun_adds_nothing(spark, odd_dir, tmp_path):
     batches = read_table(spark, odd_dir, "session_batches")
     source, quarantine = str(tmp_path / "source"), str(tmp_path / "quarantine")
     n = session_batch_load(spark, batches, source, quarantine).count()
+    q = spark.read.parquet(quarantine).count()
     assert session_batch_load(spark, batches, source, quarantine).count() == n
+    assert spark.read.parquet(quarantine).count() == q
     keys = spark.read.parquet(source).groupBy("user_id", "session_id").count()
     assert keys.where("count > 1").count() == 0
     reasons = spark.read.parquet(quarantine).select(F.explode("reasons").alias("r")).distinct().collect()
