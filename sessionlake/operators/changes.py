@@ -99,12 +99,17 @@ def current_rows(states: DataFrame) -> DataFrame:
         "user_id", "session_id", *TEXT_COLUMNS[1:], "last_offset", "last_timestamp")
 
 
-def change_history(messages: DataFrame) -> DataFrame:
+def change_history(messages: DataFrame, chunk_offsets: int = 10_000) -> DataFrame:
     """Every version of every key with its validity interval.
 
     A version is an upsert with a row image; deletes and tombstones end the
     current version; consecutive upserts with identical images (redeliveries,
     re-reads) merge into the earlier one.
+
+    A key's messages are ordered within (key, chunk of ``chunk_offsets``
+    offsets) only, so a key with a huge share of the log is spread over many
+    tasks.  What a chunk needs from its neighbours (the last message before
+    it, the first version boundary after it) comes from per-chunk summaries.
     """
     d = with_identity(with_decoded(messages))
     is_version = (F.col("valid_json") & F.col("has_payload") & F.col("op").isin(UPSERT_OPS)
@@ -113,13 +118,34 @@ def change_history(messages: DataFrame) -> DataFrame:
     rel = d.where(is_version | is_end).select(
         *IDENTITY, "partition", "offset", "timestamp", is_version.alias("is_version"),
         F.struct(*[F.col(c) for c in SESSION_COLUMNS]).alias("img"),
-    )
-    w = Window.partitionBy(*IDENTITY).orderBy("offset", "partition")
-    same_as_prev = (F.coalesce(F.lag("is_version").over(w), F.lit(False))
-                    & F.lag("img").over(w).eqNullSafe(F.col("img")))
-    starts = rel.withColumn("starts", F.col("is_version") & ~same_as_prev)
-    marks = starts.where(F.col("starts") | ~F.col("is_version"))
-    versions = marks.withColumn("valid_to", F.lead("timestamp").over(w)).where("starts")
+        F.floor(F.col("offset") / chunk_offsets).alias("chunk"),
+    ).repartition(*IDENTITY, "chunk")
+    by_key = Window.partitionBy(*IDENTITY).orderBy("chunk")
+    # The last message of the previous non-empty chunk of the same key.
+    carry = (rel.groupBy(*IDENTITY, "chunk")
+             .agg(F.max(F.struct("offset", "partition", "is_version", "img")).alias("_last"))
+             .withColumn("_carry", F.lag("_last").over(by_key))
+             .select(*IDENTITY, "chunk", "_carry")
+             .repartition(*IDENTITY, "chunk"))
+    in_chunk = Window.partitionBy(*IDENTITY, "chunk").orderBy("offset", "partition")
+    prev_version = F.coalesce(F.lag("is_version").over(in_chunk), F.col("_carry.is_version"))
+    prev_img = F.when(F.lag("is_version").over(in_chunk).isNotNull(), F.lag("img").over(in_chunk)) \
+        .otherwise(F.col("_carry.img"))
+    same_as_prev = F.coalesce(prev_version, F.lit(False)) & prev_img.eqNullSafe(F.col("img"))
+    marks = (rel.join(carry, [*IDENTITY, "chunk"])
+             .withColumn("starts", F.col("is_version") & ~same_as_prev)
+             .where(F.col("starts") | ~F.col("is_version"))
+             .drop("_carry"))
+    # The first boundary (version start, delete or tombstone) after each chunk.
+    following = (marks.groupBy(*IDENTITY, "chunk")
+                 .agg(F.min(F.struct("offset", "partition", "timestamp")).alias("_first"))
+                 .withColumn("_next", F.first(F.col("_first.timestamp"), ignorenulls=True).over(
+                     by_key.rowsBetween(1, Window.unboundedFollowing)))
+                 .select(*IDENTITY, "chunk", "_next")
+                 .repartition(*IDENTITY, "chunk"))
+    versions = (marks.join(following, [*IDENTITY, "chunk"])
+                .withColumn("valid_to", F.coalesce(F.lead("timestamp").over(in_chunk), F.col("_next")))
+                .where("starts"))
     return versions.select(
         F.col("key_user_id").alias("user_id"), F.col("key_session_id").alias("session_id"),
         F.col("timestamp").alias("valid_from"), "valid_to",
