@@ -4,9 +4,10 @@ One session per key of an input table (here a batch row's
 ``(batch_id, row_no)``).  Every column is a pure function of the key through
 ``key_hash``, so the output does not depend on partitioning or retries and
 scales with the input like any projection.  The product and its price band
-come from the product catalogue; the product is chosen by its draw weight
-with a bucketed range lookup (an equi-join on a coarse bucket plus a range
-check), so no row is paired with every product.
+come from the product catalogue; the product is chosen by its draw weight through
+a lookup table with one row per possible draw value.  That table has
+``DRAW_SCALE`` rows whatever the size of the data or the catalogue, so it is
+broadcast, and no row is paired with every product.
 """
 
 from __future__ import annotations
@@ -26,9 +27,8 @@ MIN_PRODUCT_SECONDS = 16
 # Visits last 1 to 1,000 seconds, in milliseconds.
 MIN_VISIT_MS, MAX_VISIT_MS = 1_000, 1_000_000
 
-# Resolution of product draws and of the lookup's buckets.
-DRAW_SCALE = 1_000_000
-DRAW_BUCKETS = 1_000
+# Resolution of product draws: draw weights count in steps of 1/DRAW_SCALE.
+DRAW_SCALE = 100_000
 
 
 def session_ids(key: Column) -> tuple[Column, Column]:
@@ -45,19 +45,21 @@ def session_interval(key: Column, start: Column) -> tuple[Column, Column]:
     return start, F.timestamp_add("MILLISECOND", ms, start)
 
 
-def product_ranges(products: DataFrame) -> DataFrame:
-    """Each product's share of ``[0, DRAW_SCALE)`` by draw weight, split into
-    lookup buckets.  The catalogue is a handful of rows."""
+def product_lookup(products: DataFrame) -> DataFrame:
+    """Each draw value in ``[0, DRAW_SCALE)`` with the product it selects.
+
+    Products take consecutive shares of the range in name order, in
+    proportion to their draw weights; the table always has DRAW_SCALE rows.
+    """
     w = Window.orderBy("product").rowsBetween(Window.unboundedPreceding, 0)
     total = products.select(F.sum("draw_weight")).scalar()
-    cum = products.select("product", "price_factor", "min_price", "max_price",
+    cum = products.select("product", "min_price", "max_price",
                           F.sum("draw_weight").over(w).alias("_hi_w"), F.col("draw_weight").alias("_w"))
     hi = F.round(F.col("_hi_w") / total * DRAW_SCALE).cast("long")
     lo = F.round((F.col("_hi_w") - F.col("_w")) / total * DRAW_SCALE).cast("long")
-    ranged = cum.select("product", "min_price", "max_price", lo.alias("lo"), hi.alias("hi")).where("hi > lo")
-    step = DRAW_SCALE // DRAW_BUCKETS
-    return ranged.withColumn("bucket", F.explode(F.sequence(F.floor(F.col("lo") / step),
-                                                            F.floor((F.col("hi") - 1) / step))))
+    return (cum.select("product", "min_price", "max_price", lo.alias("lo"), hi.alias("hi")).where("hi > lo")
+            .select("product", "min_price", "max_price",
+                    F.explode(F.sequence(F.col("lo"), F.col("hi") - 1)).alias("_u")))
 
 
 def derive_sessions(keys: DataFrame, key_cols: list[str], start_col: str, products: DataFrame) -> DataFrame:
@@ -72,7 +74,6 @@ def derive_sessions(keys: DataFrame, key_cols: list[str], start_col: str, produc
     k = key_text(*[F.col(c) for c in key_cols])
     user, sid = session_ids(k)
     start, end = session_interval(k, F.col("_start"))
-    step = DRAW_SCALE // DRAW_BUCKETS
     drawn = base.select(
         *key_cols, user.alias("user_id"), sid.alias("session_id"),
         uniform_pick(TRAFFIC_SOURCES, key_hash("src", k)).alias("traffic_source"),
@@ -81,10 +82,9 @@ def derive_sessions(keys: DataFrame, key_cols: list[str], start_col: str, produc
         F.pmod(key_hash("prd", k), F.lit(DRAW_SCALE)).alias("_u"),
         weighted_pick(ACTIONS, key_hash("act", k)).alias("_action"),
         key_hash("amt", k).alias("_amt"),
-    ).withColumn("bucket", F.floor(F.col("_u") / step))
-    ranges = product_ranges(products)
-    joined = drawn.join(ranges, "bucket", "left").where(
-        F.col("lo").isNull() | ((F.col("_u") >= F.col("lo")) & (F.col("_u") < F.col("hi"))))
+    )
+    # DRAW_SCALE rows at most, independent of the data: safe to broadcast.
+    joined = drawn.join(F.broadcast(product_lookup(products)), "_u", "left")
     long_enough = (F.unix_millis("session_end") - F.unix_millis("session_start")) >= MIN_PRODUCT_SECONDS * 1000
     product = F.when(long_enough, F.col("product"))
     action = F.when(product.isNotNull(), F.col("_action")).otherwise(F.lit("view"))
