@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     s = sub.add_parser("backfill-lake")
     change_log_args(s)
     s.add_argument("--lake", required=True)
+    s.add_argument("--files-per-day", type=int, default=None, help="files written per lake day")
     s = sub.add_parser("backfill-marts")
     s.add_argument("--lake", required=True)
     s.add_argument("--marts", required=True)
@@ -85,7 +86,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "marts-day":
         daily.lake_to_marts(spark, args.lake, args.marts, args.day)
     elif args.job == "backfill-lake":
-        daily.lake_backfill(spark, messages(), args.lake)
+        daily.lake_backfill(spark, messages(), args.lake, files_per_day=args.files_per_day)
     elif args.job == "backfill-marts":
         daily.marts_backfill(spark, lake_scan(spark, args.lake), args.marts)
     elif args.job == "load-batches":

@@ -53,13 +53,15 @@ def change_log_to_lake(spark: SparkSession, messages: DataFrame, lake_root: str,
     return lake_day_scan(spark, lake_root, day)
 
 
-def lake_backfill(spark: SparkSession, messages: DataFrame, lake_root: str) -> DataFrame:
+def lake_backfill(spark: SparkSession, messages: DataFrame, lake_root: str,
+                  files_per_day: int | None = None) -> DataFrame:
     """Every retained message under the UTC day it was written, in one job.
 
-    Only the days present in the input are replaced.
+    Only the days present in the input are replaced.  ``files_per_day``
+    bounds the files written per day (see ``lake_write``).
     """
     rows = lake_rows(messages, utc_date(F.col("timestamp")))
-    lake_write(rows, lake_root, mode="replace")
+    lake_write(rows, lake_root, mode="replace", files_per_day=files_per_day)
     return lake_scan(spark, lake_root)
 
 

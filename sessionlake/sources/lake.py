@@ -63,6 +63,16 @@ def write_partitioned(df: DataFrame, root: str, partition_by: list[str], mode: s
     writer.parquet(root)
 
 
-def lake_write(df: DataFrame, root: str, mode: str = "replace") -> None:
-    """Land lake rows; ``replace`` rewrites only the days present in ``df``."""
-    write_partitioned(df.select(*[f.name for f in LAKE_SCHEMA.fields]), root, ["event_date"], mode)
+def lake_write(df: DataFrame, root: str, mode: str = "replace", files_per_day: int | None = None) -> None:
+    """Land lake rows; ``replace`` rewrites only the days present in ``df``.
+
+    By default each task writes its own rows (no shuffle).  A backfill that
+    spans many days can pass ``files_per_day``: rows are then hashed over
+    that many writers per day, so each day gets that many evenly sized files
+    instead of one small file from every input task.
+    """
+    rows = df.select(*[f.name for f in LAKE_SCHEMA.fields])
+    if files_per_day:
+        spread = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_day))
+        rows = rows.repartition("event_date", spread)
+    write_partitioned(rows, root, ["event_date"], mode)

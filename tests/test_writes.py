@@ -122,3 +122,16 @@ def test_resume_reads_after_last_commit_and_records_runs(spark, odd_dir, tmp_pat
     recorded = spark.read.parquet(str(tmp_path / "runs")).collect()
     assert {r.partition for r in recorded} == set(points) and all(r.status == "success" for r in recorded)
     assert lake_scan(spark, str(tmp_path / "lake")).count() == rows.count()
+
+
+def test_backfill_with_bounded_files_per_day(spark, odd_dir, tmp_path):
+    from sessionlake.plans.daily import lake_backfill
+    msgs = read_table(spark, odd_dir, "change_messages")
+    root = str(tmp_path / "lake")
+    n = lake_backfill(spark, msgs, root, files_per_day=2).count()
+    plain = lake_backfill(spark, msgs, str(tmp_path / "plain")).count()
+    assert n == plain
+    for day in os.listdir(root):
+        if day.startswith("event_date="):
+            files = [f for f in os.listdir(os.path.join(root, day)) if f.endswith(".parquet")]
+            assert 1 <= len(files) <= 2, (day, files)
