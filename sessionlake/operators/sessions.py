@@ -193,8 +193,9 @@ def visits(batches: DataFrame, gap_minutes: int = 30, chunk_seconds: int = 600)
     flagged = (joined
                .withColumn("_new", (before.isNull() | (F.col("s") > before + gap)).cast("long"))
                .withColumn("_local", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))))
-    # The summary leaves its window hashed by visitor alone; rehash it (it is
-    # small) so no join result hands the final aggregation one visitor per task.
+    # The summary (one row per visitor and chunk) leaves its window hashed by
+    # visitor alone; rehash it so no join result hands the final aggregation
+    # one visitor per task.
     offsets = (flagged.groupBy("user_id", "chunk").agg(F.sum("_new").alias("_n"))
                .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier_chunks), F.lit(0)))
                .repartition("user_id", "chunk"))
