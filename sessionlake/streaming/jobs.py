@@ -1,10 +1,11 @@
 """Streaming jobs over the change log.
 
 Every job keeps its progress in a checkpoint folder and can be stopped and
-started again: sinks are either Spark's file sink (exactly once through its
-commit log) or ``foreachBatch`` writers that put each micro-batch into a
-folder named by its batch id and overwrite that folder, so a batch replayed
-after a restart replaces its own output instead of adding to it.
+started again.  Sinks are Spark's file sink (exactly once through its commit
+log), ``foreachBatch`` writers that put each micro-batch's output under its
+batch id and overwrite it there, or the keyed current-state table, whose
+merge keeps the latest offset per key; either way a batch replayed after a
+restart replaces or repeats its own effect instead of adding to it.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from sessionlake.operators.changes import (
     CHANGE_LOG_CURRENT_STATE_SQL, DECODED_SQL, MESSAGE_DECODE_FAILURES_SQL, change_states, current_rows,
 )
 from sessionlake.plans.state import merge_into, read_states
-from sessionlake.schemas import LAKE_SCHEMA, SESSION_COLUMNS
+from sessionlake.schemas import LAKE_SCHEMA, MESSAGE_SCHEMA, SESSION_COLUMNS
+from sessionlake.session import work_dir
 from sessionlake.sources.lake import path_exists
+from sessionlake.streaming.source import table_stream
 
 LAKE_COLUMNS = [f.name for f in LAKE_SCHEMA.fields]
 
@@ -201,7 +204,6 @@ def streaming_dedupe(stream: DataFrame, root: str, checkpoint: str, available_no
 
 
 def read_deduped(spark: SparkSession, root: str) -> DataFrame:
-    from sessionlake.schemas import MESSAGE_SCHEMA
     folder = f"{root}/messages"
     if not path_exists(spark, folder):
         return spark.createDataFrame([], MESSAGE_SCHEMA)
@@ -243,55 +245,47 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 def _stream_job_dirs(spark: SparkSession, name: str):
-    from sessionlake.session import work_dir
     base = work_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
 
 
 def incremental_ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sessionlake.streaming.source import table_stream
     out, ckpt = _stream_job_dirs(spark, "stream-ingest")
     incremental_ingest(table_stream(spark, data_dir), out, ckpt)
     return read_stream_lake(spark, out)
 
 
 def streaming_hourly_device_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sessionlake.streaming.source import table_stream
     out, ckpt = _stream_job_dirs(spark, "stream-hourly")
     streaming_hourly_counts(table_stream(spark, data_dir), out, ckpt)
     return read_latest_version(spark, out, HOURLY_SCHEMA)
 
 
 def streaming_late_drop_watermark_job(spark: SparkSession, data_dir: str, watermark: str = "2 hours") -> DataFrame:
-    from sessionlake.streaming.source import table_stream
     out, ckpt = _stream_job_dirs(spark, "stream-watermark")
     streaming_hourly_counts(table_stream(spark, data_dir), out, ckpt, watermark=watermark)
     return read_latest_version(spark, out, HOURLY_SCHEMA)
 
 
 def streaming_purchases_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sessionlake.streaming.source import table_stream
     out, ckpt = _stream_job_dirs(spark, "stream-purchases")
     streaming_purchases(table_stream(spark, data_dir), out, ckpt)
     return read_latest_version(spark, out, PURCHASES_SCHEMA)
 
 
 def streaming_current_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sessionlake.streaming.source import table_stream
     out, ckpt = _stream_job_dirs(spark, "stream-state")
     streaming_current_state(table_stream(spark, data_dir), out, ckpt)
     return read_current_state(spark, out)
 
 
 def streaming_dedupe_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sessionlake.streaming.source import table_stream
     out, ckpt = _stream_job_dirs(spark, "stream-dedupe")
     streaming_dedupe(table_stream(spark, data_dir), out, ckpt)
     return read_deduped(spark, out)
 
 
 def streaming_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sessionlake.streaming.source import table_stream
     out, ckpt = _stream_job_dirs(spark, "stream-quarantine")
     streaming_quarantine(table_stream(spark, data_dir), out, ckpt)
     return read_quarantine(spark, out)
