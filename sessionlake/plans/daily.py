@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlake.functions.envelope import with_decoded
+from sessionlake.functions.envelope import iso_instant, with_decoded
 from sessionlake.functions.values import day_literal, month_key, utc_date
+from sessionlake.operators.lake import distinct_rows
 from sessionlake.operators.marts import all_marts, conform_marts, split_marts
 from sessionlake.schemas import LAKE_SCHEMA, MART_DIMENSIONS, SESSION_COLUMNS
 from sessionlake.session import shared_root
@@ -135,7 +136,6 @@ def dedupe_lake_days(spark: SparkSession, lake_root: str) -> DataFrame:
     rewrite.  The distinct rows are checkpointed first, so the rewrite reads
     the checkpoint and never the partitions it replaces.
     """
-    from sessionlake.operators.lake import distinct_rows
     shared_root(spark)
     counted = distinct_rows(lake_scan(spark, lake_root)).checkpoint()
     dirty_days = counted.where(F.col("copies") > 1).select("event_date").distinct()
@@ -146,7 +146,6 @@ def dedupe_lake_days(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def to_lake_text(sessions: DataFrame, day) -> DataFrame:
     """Typed session rows in the lake's wire text, stamped with ``day``."""
-    from sessionlake.functions.envelope import iso_instant
     return sessions.select(
         "user_id", "session_id", "traffic_source",
         iso_instant(F.col("session_start")).alias("session_start"),

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlake.operators.changes import DECODED_SQL
-from sessionlake.operators.marts import ALL_MARTS_SQL, latest_day
+from sessionlake.operators.marts import ALL_MARTS_SQL, all_marts, latest_day
 from sessionlake.plans.daily import (
     change_log_to_lake, daily_chain, lake_backfill, lake_to_marts, marts_backfill, monthly_layout_write,
+    snapshot_to_lake,
 )
 from sessionlake.plans.loads import ingest_resume, session_batch_load
 from sessionlake.session import work_dir
@@ -69,7 +70,6 @@ def marts_backfill_all_days_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def mart_monthly_layout_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sessionlake.operators.marts import all_marts
     lake = read_table(spark, data_dir, "lake_sessions")
     marts = all_marts(lake, None, load_date=F.col("event_date"))
     return monthly_layout_write(marts, f"{work_dir(spark, 'mart-layout')}/marts")
@@ -160,7 +160,6 @@ WHERE d.has_after AND (p.resume_at IS NULL OR d."offset" >= p.resume_at)
 def source_snapshot_to_lake_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """Load the source table from the batches, then land its snapshot as one
     lake day (default: the day the newest batch was generated)."""
-    from sessionlake.plans.daily import snapshot_to_lake
     batches = read_table(spark, data_dir, "session_batches")
     day = batches.select(F.max(F.to_date("generated_at"))).first()[0] if day is None else day
     base = work_dir(spark, "snapshot")

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlake.operators.changes import STATE_COLUMNS, change_states, current_rows
-from sessionlake.session import shared_root
+from sessionlake.session import shared_root, work_dir
 from sessionlake.sources.lake import read_partitioned, write_partitioned
+from sessionlake.sources.tables import read_table
 
 STATE_SCHEMA = ("user_id long, session_id string, traffic_source string, session_start string, "
                 "session_end string, device string, name_link string, action_type string, "
@@ -83,7 +84,5 @@ def upsert_current_table(spark: SparkSession, messages: DataFrame, root: str,
 
 
 def change_log_current_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sessionlake.session import work_dir
-    from sessionlake.sources.tables import read_table
     return upsert_current_table(spark, read_table(spark, data_dir, "change_messages"),
                                 f"{work_dir(spark, 'current-state')}/sessions")
