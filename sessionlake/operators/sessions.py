@@ -65,24 +65,33 @@ def lower_median(df: DataFrame, group: str, value: str, accuracy: int = 10_000)
     """Exact lower median (the value at position ceil(n/2)) per group.
 
     A sketch first brackets the median between two approximate quantiles
-    whose rank error (n/accuracy) cannot reach it; only the values inside the
-    bracket are then ranked exactly, so a huge group never sorts in one task.
-    The per-group bracket table has one row per group; Spark measures it at
-    run time and broadcasts it only when it is small.
+    ``lo`` and ``hi`` whose rank error (n/accuracy) cannot reach it.  Rows
+    below, at and above the bracket ends are only counted; the values
+    strictly inside the bracket, a share of about 6/accuracy of the group,
+    are the only ones ranked.  Ties at the ends therefore cost nothing, and
+    a huge group never sorts in one task.  The per-group bracket table has
+    one row per group; Spark measures it at run time and broadcasts it only
+    when it is small.
     """
     delta = 3.0 / accuracy
     stats = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("_br"),
-    ).select(group, "_n", F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi"))
+    ).select(group, F.ceil(F.col("_n") / 2).alias("_p"), F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi"))
     j = df.select(group, value).join(stats, df[group].eqNullSafe(stats[group])).drop(stats[group])
-    below = j.groupBy(group).agg(F.count(F.when(F.col(value) < F.col("_lo"), True)).alias("_below"))
-    inside = j.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    w = Window.partitionBy(group).orderBy(value)
-    ranked = inside.withColumn("_r", F.row_number().over(w))
-    hit = ranked.join(below, ranked[group].eqNullSafe(below[group])).drop(below[group])
-    return hit.where(F.col("_below") + F.col("_r") == F.ceil(F.col("_n") / 2)).select(
-        group, F.col(value).alias("median"))
+    v, lo, hi = F.col(value), F.col("_lo"), F.col("_hi")
+    counts = j.groupBy(group, "_p", "_lo", "_hi").agg(
+        F.count(F.when(v <= lo, True)).alias("_upto_lo"),
+        F.count(F.when((v > lo) & (v < hi), True)).alias("_inside"))
+    ranked = (j.where((v > lo) & (v < hi))
+              .withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(value)))
+              .select(F.col(group).alias("_g"), "_r", F.col(value).alias("_v")))
+    target = F.col("_p") - F.col("_upto_lo")
+    hit = counts.join(ranked, counts[group].eqNullSafe(ranked["_g"]) & (ranked["_r"] == target), "left")
+    median = (F.when(F.col("_p") <= F.col("_upto_lo"), lo)
+              .when(F.col("_p") <= F.col("_upto_lo") + F.col("_inside"), F.col("_v"))
+              .otherwise(hi))
+    return hit.select(group, median.alias("median"))
 
 
 def duration_summary(batches: DataFrame) -> DataFrame:
