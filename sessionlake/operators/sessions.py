@@ -238,14 +238,17 @@ def overlapping_sessions(batches: DataFrame, chunk_seconds: int = 600) -> DataFr
                              F.col("_carry_end"))
     later_start = F.least(F.min("s").over(by_start.rangeBetween(1, Window.unboundedFollowing)),
                           F.col("_next_chunk_start"))
-    same_start = Window.partitionBy("user_id", "s")
-    positive_here = F.sum((F.col("e") > F.col("s")).cast("int")).over(same_start)
+    # Sessions of positive length per (visitor, start), by an aggregation that
+    # folds on the map side, so a large group of equal starts stays cheap.
+    same_start = s.groupBy("user_id", "s").agg(F.sum((F.col("e") > F.col("s")).cast("int")).alias("_pos_here"))
+    flagged = j.withColumn("_before", earlier_end).withColumn("_after", later_start) \
+        .join(same_start, ["user_id", "s"])
     overlap = (
-        (F.coalesce(earlier_end > F.col("s"), F.lit(False)))
-        | (F.coalesce(later_start < F.col("e"), F.lit(False)))
-        | ((F.col("e") > F.col("s")) & (positive_here >= 2))
+        (F.coalesce(F.col("_before") > F.col("s"), F.lit(False)))
+        | (F.coalesce(F.col("_after") < F.col("e"), F.lit(False)))
+        | ((F.col("e") > F.col("s")) & (F.col("_pos_here") >= 2))
     )
-    per_user = j.withColumn("_o", overlap).groupBy("user_id").agg(
+    per_user = flagged.withColumn("_o", overlap).groupBy("user_id").agg(
         F.count(F.when(F.col("_o"), True)).alias("overlapping"), F.count(F.lit(1)).alias("sessions"))
     return per_user.where(F.col("overlapping") > 0)
 
