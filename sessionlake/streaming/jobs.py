@@ -173,13 +173,17 @@ def read_current_state(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- deduplication
 
-def streaming_dedupe(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+def streaming_dedupe(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                     horizon_batches: int | None = None):
     """Pass each distinct message once; tombstones always pass.
 
     A message is a copy when an earlier offset of its partition has equal key
     and value bytes.  Each batch keeps its earliest copy per (partition,
     key, value digest), drops those already seen in earlier batches, and
-    records the new digests under its batch id.
+    records the new digests under its batch id.  By default every earlier
+    batch is checked, which is exact; ``horizon_batches`` checks only the
+    last that many batches, bounding the cost of a batch when redeliveries
+    are known to arrive within that horizon.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -190,6 +194,8 @@ def streaming_dedupe(stream: DataFrame, root: str, checkpoint: str, available_no
                  .select("partition", "key", "digest", "m.*"))
         seen_root = f"{root}/seen"
         prior = [v for v in _versions(spark, seen_root) if v < batch_id]
+        if horizon_batches is not None:
+            prior = prior[-horizon_batches:] if horizon_batches > 0 else []
         if prior:
             seen = spark.read.parquet(*[f"{seen_root}/version={v}" for v in prior])
             first = first.join(seen, ["partition", "key", "digest"], "left_anti")
