@@ -75,8 +75,12 @@ def ingest_resume(spark: SparkSession, messages: DataFrame, runs: DataFrame, lak
     """Read only messages after each partition's last committed offset.
 
     The rows are appended to the lake and one new run per partition is
-    recorded with its offset range.  The resume table has one row per topic
-    partition; Spark broadcasts it after measuring it.
+    recorded with its offset range.  The run is recorded only after the lake
+    append has committed, so a failure in between makes the next run read
+    the range again: delivery is at least once.  ``incremental_ingest`` in
+    ``sessionlake.streaming.jobs`` is the exactly-once path.  The resume
+    table has one row per topic partition; Spark broadcasts it after
+    measuring it.
     """
     points = resume_points(runs)
     todo = (messages.join(points, ["topic", "partition"], "left")
