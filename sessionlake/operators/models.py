@@ -70,40 +70,39 @@ def _signed_log(col):
     return F.signum(col) * F.log1p(F.abs(col))
 
 
-def visitor_profiles(batches: DataFrame, vocabulary_size: int = 40) -> tuple[DataFrame, list[str]]:
-    """Per visitor: shares of sessions per device, channel and product value,
-    session count and mean quoted price.
-
-    The vocabulary is the ``vocabulary_size`` most frequent values, a top-k
-    list of a few dozen names; rarer values only count in the totals.
+def visitor_profiles(batches: DataFrame, dimensions: int = 48) -> DataFrame:
+    """Per visitor: how their sessions spread over devices, channels and
+    products, their session count and mean quoted price.
+
+    Every device, channel and product value is hashed into one of
+    ``dimensions`` slots (the hashing trick), so all values count, nothing is
+    collected to the driver, and the vector size does not grow with dirty
+    or new values.  Slot ``i`` holds the share of the visitor's session
+    features that hash to it.
     """
     rows = batches.where(F.col("user_id").isNotNull()).distinct()
     feats = rows.select("user_id", F.explode(F.array(
         F.concat(F.lit("device="), F.coalesce("device", F.lit("(none)"))),
         F.concat(F.lit("channel="), F.coalesce("traffic_source", F.lit("(none)"))),
         F.concat(F.lit("product="), F.coalesce("name_link", F.lit("(none)"))),
-    )).alias("feature"))
-    vocab = [r[0] for r in feats.groupBy("feature").count()
-             .orderBy(F.desc("count"), "feature").limit(vocabulary_size).collect()]
-    # Values differing only in case (dirty device text) must stay apart, so
-    # the pivot's columns are named by position.
-    counts = (feats.groupBy("user_id").pivot("feature", vocab).count()
-              .toDF("user_id", *[f"f{i}" for i in range(len(vocab))]).na.fill(0))
+    )).alias("feature")).withColumn("slot", F.pmod(F.xxhash64("feature"), F.lit(dimensions)))
+    slots = feats.groupBy("user_id").agg(
+        *[F.count(F.when(F.col("slot") == i, True)).alias(f"f{i}") for i in range(dimensions)])
     totals = rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg(F.col("purchase_amount").cast("double")).alias("avg_price"))
-    j = totals.join(counts, "user_id")
-    shares = [F.col(f"f{i}") / F.col("sessions") for i in range(len(vocab))]
-    profile = j.select(
+    j = totals.join(slots, "user_id")
+    # Three features per session, so shares of a visitor's features sum to 1.
+    shares = [F.col(f"f{i}") / (3 * F.col("sessions")) for i in range(dimensions)]
+    return j.select(
         "user_id", "sessions", "avg_price",
         array_to_vector(F.array(*shares, F.log1p("sessions"), _signed_log(F.coalesce("avg_price", F.lit(0.0))))
                         ).alias("raw"))
-    return profile, vocab
 
 
 def user_segments(batches: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """k-means segments of standardised visitor profiles."""
-    profile, _ = visitor_profiles(batches)
+    profile = visitor_profiles(batches)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(profile)
     data = scaled.transform(profile)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30).fit(data)
