@@ -75,14 +75,17 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations_job(spark, data_dir):
+    """Batch rows the source table would refuse, with the broken rules."""
     return constraint_violations(_batches(spark, data_dir))
 
 
 def duplicate_session_keys_job(spark, data_dir):
+    """Keys occurring in several batch rows, with copies and versions."""
     return duplicate_keys(_batches(spark, data_dir))
 
 
 def session_rule_checks_job(spark, data_dir):
+    """One row per batch row and broken site rule."""
     return rule_breaks(_batches(spark, data_dir), read_table(spark, data_dir, "product_lines"))
 
 

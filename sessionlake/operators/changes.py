@@ -234,6 +234,7 @@ def change_log_scan_window_job(spark: SparkSession, data_dir: str, since=None, u
 
 
 def decode_change_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message decoded, with empty and corrupt flags."""
     return decode_messages(_messages(spark, data_dir))
 
 
@@ -246,26 +247,32 @@ def message_decode_failures_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def change_ops_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per UTC day and kind of change."""
     return change_ops_daily(_messages(spark, data_dir))
 
 
 def session_change_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every key with its validity interval."""
     return change_history(_messages(spark, data_dir))
 
 
 def deleted_sessions_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose latest change is a delete."""
     return deleted_sessions(_messages(spark, data_dir))
 
 
 def redelivered_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages delivered more than once."""
     return redelivered(_messages(spark, data_dir))
 
 
 def frequent_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors holding at least 1% of all messages."""
     return frequent_users(_messages(spark, data_dir))
 
 
 def message_latency_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late insert messages are written after their session ended."""
     return message_latency(_messages(spark, data_dir))
 
 

@@ -188,21 +188,25 @@ def device_mart_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
 
 
 def action_mart_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Sessions per action type on ``day`` (default: the newest lake day)."""
     lake, d = _lake_and_day(spark, data_dir, day)
     return action_mart(lake_day(lake, d), d)
 
 
 def traffic_mart_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Sessions per traffic source on ``day`` (default: the newest lake day)."""
     lake, d = _lake_and_day(spark, data_dir, day)
     return traffic_mart(lake_day(lake, d), d)
 
 
 def purchases_mart_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Priced sessions and their total per product on ``day``, totals of any size."""
     lake, d = _lake_and_day(spark, data_dir, day)
     return purchases_mart(lake_day(lake, d), d, overflow="widen")
 
 
 def purchases_mart_zero_overflow_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """The purchases mart with ten-digit overflow reported as 0."""
     lake, d = _lake_and_day(spark, data_dir, day)
     return purchases_mart(lake_day(lake, d), d, overflow="zero")
 
@@ -215,11 +219,13 @@ def purchases_mart_sql_job(spark: SparkSession, data_dir: str, day=None) -> Data
 
 
 def all_marts_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """The four marts of ``day`` from one scan."""
     lake, d = _lake_and_day(spark, data_dir, day)
     return all_marts(lake_day(lake, d), d)
 
 
 def conform_mart_rows_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """The four marts of ``day`` shaped for the publishing tables."""
     lake, d = _lake_and_day(spark, data_dir, day)
     return conform_marts(all_marts(lake_day(lake, d), d))
 

@@ -150,12 +150,15 @@ def daily_volume_forecast(batches: DataFrame, horizon: int = 7, weeks: int = 4,
 # ------------------------------------------------------------------ jobs
 
 def calculation_propensity_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out sessions with their predicted probability of a calculation."""
     return calculation_propensity(read_table(spark, data_dir, "session_batches"))
 
 
 def user_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A segment for every visitor, from k-means over visitor profiles."""
     return user_segments(read_table(spark, data_dir, "session_batches"))
 
 
 def daily_volume_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per device for the next seven days."""
     return daily_volume_forecast(read_table(spark, data_dir, "session_batches"))

@@ -123,25 +123,30 @@ def encode_changes(batches: DataFrame, op: str = "c") -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 def ingest_run_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily report of ingest runs per partition."""
     return run_stats(read_table(spark, data_dir, "ingest_runs"))
 
 
 def ingest_run_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset ranges never read successfully, and ranges read twice or more."""
     return offset_audit(read_table(spark, data_dir, "ingest_runs"), read_table(spark, data_dir, "change_messages"))
 
 
 def stage_counts_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: generated rows, change messages and lake rows."""
     return stage_counts(read_table(spark, data_dir, "session_batches"),
                         read_table(spark, data_dir, "change_messages"),
                         read_table(spark, data_dir, "lake_sessions"))
 
 
 def source_topic_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session day: generated keys and those seen in the change log."""
     return source_topic_reconcile(read_table(spark, data_dir, "session_batches"),
                                   read_table(spark, data_dir, "change_messages"))
 
 
 def encode_changes_job(spark: SparkSession, data_dir: str, op: str = "c") -> DataFrame:
+    """Every batch row as a change message in the connector's envelope."""
     return encode_changes(read_table(spark, data_dir, "session_batches"), op)
 
 

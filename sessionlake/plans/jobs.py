@@ -41,18 +41,21 @@ def lake_day_scan_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame
 
 
 def change_log_to_lake_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """The daily ingest of ``day`` (default: the newest message day), read back."""
     messages = read_table(spark, data_dir, "change_messages")
     day = newest_message_day(messages) if day is None else day
     return change_log_to_lake(spark, messages, f"{work_dir(spark, 'lake')}/lake", day)
 
 
 def lake_to_marts_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """The four marts of lake day ``day``, published and returned."""
     root = table_path(data_dir, "lake_sessions")
     day = newest_lake_day(read_table(spark, data_dir, "lake_sessions")) if day is None else day
     return lake_to_marts(spark, root, f"{work_dir(spark, 'marts')}/marts", day)
 
 
 def daily_chain_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Ingest ``day``, then compute and publish its marts."""
     messages = read_table(spark, data_dir, "change_messages")
     day = newest_message_day(messages) if day is None else day
     base = work_dir(spark, "daily")
@@ -60,28 +63,33 @@ def daily_chain_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
 
 
 def lake_backfill_by_message_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message under its message day, written in one job."""
     messages = read_table(spark, data_dir, "change_messages")
     return lake_backfill(spark, messages, f"{work_dir(spark, 'backfill')}/lake")
 
 
 def marts_backfill_all_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marts of every lake day from one read, published."""
     lake = read_table(spark, data_dir, "lake_sessions")
     return marts_backfill(spark, lake, f"{work_dir(spark, 'marts-backfill')}/marts")
 
 
 def mart_monthly_layout_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marts of every lake day stored by month and day, read back."""
     lake = read_table(spark, data_dir, "lake_sessions")
     marts = all_marts(lake, None, load_date=F.col("event_date"))
     return monthly_layout_write(marts, f"{work_dir(spark, 'mart-layout')}/marts")
 
 
 def session_batch_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source table loaded from the batches (rejects quarantined)."""
     base = work_dir(spark, "source-load")
     return session_batch_load(spark, read_table(spark, data_dir, "session_batches"),
                               f"{base}/source", f"{base}/quarantine")
 
 
 def ingest_resume_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lake rows of messages after each partition's last committed offset."""
     base = work_dir(spark, "resume")
     return ingest_resume(spark, read_table(spark, data_dir, "change_messages"),
                          read_table(spark, data_dir, "ingest_runs"), f"{base}/lake", f"{base}/runs")
