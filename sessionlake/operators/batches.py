@@ -74,17 +74,17 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "session_batches")
 
 
-def constraint_violations_job(spark, data_dir):
+def constraint_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch rows the source table would refuse, with the broken rules."""
     return constraint_violations(_batches(spark, data_dir))
 
 
-def duplicate_session_keys_job(spark, data_dir):
+def duplicate_session_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys occurring in several batch rows, with copies and versions."""
     return duplicate_keys(_batches(spark, data_dir))
 
 
-def session_rule_checks_job(spark, data_dir):
+def session_rule_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per batch row and broken site rule."""
     return rule_breaks(_batches(spark, data_dir), read_table(spark, data_dir, "product_lines"))
 

@@ -313,62 +313,62 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "session_batches")
 
 
-def price_stats_by_product_job(spark, data_dir):
+def price_stats_by_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes, lowest, highest, mean and total price per product."""
     return price_stats(_batches(spark, data_dir))
 
 
-def approx_duration_quantiles_by_device_job(spark, data_dir):
+def approx_duration_quantiles_by_device_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median, 90th and 99th percentile visit length per device."""
     return approx_duration_quantiles(_batches(spark, data_dir))
 
 
-def approx_price_quantiles_by_product_job(spark, data_dir):
+def approx_price_quantiles_by_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles and 95th percentile of prices per product."""
     return approx_price_quantiles(_batches(spark, data_dir))
 
 
-def session_duration_by_device_job(spark, data_dir):
+def session_duration_by_device_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit length statistics per device with the exact lower median."""
     return duration_summary(_batches(spark, data_dir))
 
 
-def hourly_sessions_by_source_job(spark, data_dir):
+def hourly_sessions_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and priced sessions per start hour and traffic source."""
     return hourly_sessions(_batches(spark, data_dir))
 
 
-def top_users_by_sessions_job(spark, data_dir, k: int = 10):
+def top_users_by_sessions_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Visitors with the most distinct sessions, ties at rank k kept."""
     return top_users(_batches(spark, data_dir), k)
 
 
-def user_activity_summary_job(spark, data_dir):
+def user_activity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visitor: first and last start, sessions and quoted value."""
     return activity_summary(_batches(spark, data_dir))
 
 
-def returning_users_daily_job(spark, data_dir):
+def returning_users_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: visitors, those seen on an earlier day, and new ones."""
     return returning_users(_batches(spark, data_dir))
 
 
-def traffic_product_rollup_job(spark, data_dir):
+def traffic_product_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and value by source and product, with subtotals and a total."""
     return traffic_product_rollup(_batches(spark, data_dir))
 
 
-def user_visit_sessionization_job(spark, data_dir):
+def user_visit_sessionization_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of each visitor, split by 30 idle minutes."""
     return visits(_batches(spark, data_dir))
 
 
-def overlapping_sessions_by_user_job(spark, data_dir):
+def overlapping_sessions_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors with sessions overlapping another of theirs."""
     return overlapping_sessions(_batches(spark, data_dir))
 
 
-def identity_components_job(spark, data_dir):
+def identity_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors linked through shared session ids, grouped."""
     shared_root(spark)
     return identity_components(_batches(spark, data_dir))
