@@ -43,3 +43,9 @@ def test_duplicate_keys_are_per_user(spark):
     got = [(r.user_id, r.session_id, r.copies, r.versions)
            for r in duplicate_keys(spark.createDataFrame(rows, BATCH_SCHEMA)).collect()]
     assert got == [(1, "k", 3, 2)]
+
+
+def test_month_key_across_a_month_boundary(spark):
+    from sessionlake.functions.values import month_key
+    df = spark.createDataFrame([(dt.date(2024, 1, 31),), (dt.date(2024, 2, 1),), (dt.date(2023, 12, 31),)], "d date")
+    assert [r.k for r in df.select(month_key(df.d).alias("k")).collect()] == [202401, 202402, 202312]
