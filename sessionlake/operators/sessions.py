@@ -279,7 +279,9 @@ def identity_components(batches: DataFrame, checkpoint_every: int = 4) -> DataFr
     def label_sum(df):
         return df.select(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
-    total = label_sum(labels)
+    # Round one always lowers a label when any session is shared, so there is
+    # no need to sum the starting labels.
+    total = None
     round_no = 0
     while True:
         round_no += 1
@@ -298,7 +300,7 @@ def identity_components(batches: DataFrame, checkpoint_every: int = 4) -> DataFr
             before_jump.unpersist()
         labels.unpersist()
         labels = new
-        if new_total == total:
+        if new_total is None or (round_no > 1 and new_total == total):
             break
         total = new_total
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

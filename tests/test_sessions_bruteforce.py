@@ -138,3 +138,9 @@ def test_lower_median_with_heavy_ties(spark, seed):
         vals = sorted(v for k, v in rows if k == g)
         expected[g] = vals[(len(vals) + 1) // 2 - 1]
     assert got == expected
+
+
+def test_components_when_no_session_is_shared(spark):
+    # Made-up visitors, each with their own session ids.
+    df = spark.createDataFrame(_rows([(1, "a", 0, 1), (2, "b", 0, 1), (3, "c", 0, 1)]), BATCH_SCHEMA)
+    assert identity_components(df).count() == 0
