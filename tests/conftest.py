@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -15,18 +14,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sessionlake-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-@pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
-@pytest.fixture()
-def scratch():
-    return tempfile.mkdtemp(prefix="sessionlake-test-")
