@@ -10,4 +10,6 @@ unless a job says so.
 
 from sessionlake.session import build_session, work_dir
 
-__all__ = ["build_session", "work_dir"]
+__version__ = "0.1.0"
+
+__all__ = ["__version__", "build_session", "work_dir"]
