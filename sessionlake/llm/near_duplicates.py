@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlake.llm.components import connected_components
 from sessionlake.llm.shingles import mix, shingle_hashes, word_hashes
 from sessionlake.llm.tables import stored
-from sessionlake.operators.sessions import identity_components
 
 BAND_RATIO = 1.5
 FLUSH_KEYS = 1 << 21
@@ -162,13 +162,6 @@ def _bucket_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate([a, read("a", np.int64)]), "b": np.concatenate([b, read("b", np.int64)])})
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """(a, b) links -> node, component: the smallest node that links reach."""
-    stars = links.select(F.col("a").alias("user_id"), F.col("b").alias("session_id")).union(
-        links.select("b", "b")).distinct()
-    return identity_components(stars).select(F.col("user_id").alias("node"), "component")
-
-
 def _bitmaps(sets: list[np.ndarray], width: int) -> np.ndarray:
     bits = np.zeros((len(sets), width), np.uint8)
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -251,15 +244,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
                   "shingle-sets")
     first = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     bits = max(6, min(30, int(64 * sets.count() / KEYS_PER_BUCKET).bit_length()))
-    shared = stored(docs.mapInArrow(_key_blocks(shingle_words, num, den, bits), KEY_BLOCKS)
-                    .groupBy("bucket").applyInArrow(_bucket_links, "a long, b long").distinct(), "shared-parts")
+    shared = (docs.mapInArrow(_key_blocks(shingle_words, num, den, bits), KEY_BLOCKS)
+              .groupBy("bucket").applyInArrow(_bucket_links, "a long, b long"))
     members = (first.where("first_id is not null")
-               .join(_components(shared), F.col("first_id") == F.col("node"))
+               .join(connected_components(shared), F.col("first_id") == F.col("node"))
                .select(F.col("first_id").alias("doc_id"), "n_shingles", F.col("component").alias("cluster")))
     tiles = _tiles(stored(members, "candidates"), num, den)
-    links = stored(docs.join(tiles, "doc_id").groupBy("tile").applyInArrow(
-        _tile_links(shingle_words, num, den), "a long, b long"), "links")
-    groups = _components(links)
+    links = docs.join(tiles, "doc_id").groupBy("tile").applyInArrow(
+        _tile_links(shingle_words, num, den), "a long, b long")
+    groups = connected_components(links)
     ids = first.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "digest", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
     out = sets.join(ids, ["digest", "n_shingles"], "left")
