@@ -4,13 +4,15 @@ Two documents link when their shingle sets are at least ``similarity`` alike;
 a group is everything that links connect.  No link is lost and no pair of
 documents is written out:
 
-1. Each set is cut by hash range into more parts than two similar sets can
+1. Similar sets share at least one of any (n - needed + 1) of their n shingles.
+   A document with so many shingles that no other document has is left alone.
+2. Each other set is cut by hash range into more parts than two similar sets can
    differ in, so similar sets agree on a whole part.  Sets that agree on a
    part form a candidate cluster.
-2. A cluster is laid out in tiles of two size bands.  In a tile, bit counts of
+3. A cluster is laid out in tiles of two size bands.  In a tile, bit counts of
    hashed bitmaps bound each pair's overlap from above, and what the bound
    leaves is intersected exactly.  Pairs already connected are skipped.
-3. The links of all tiles give the groups.
+4. The links of all tiles give the groups.
 
 Documents with equal sets count as one throughout, so large groups of copies
 cost no more than one document.
@@ -33,8 +35,8 @@ from sessionlake.llm.tables import stored
 
 BAND_RATIO = 1.5
 FLUSH_KEYS = 1 << 21
-KEYS_PER_BUCKET = 1 << 20
-UNIT_SHINGLES = 200_000
+KEYS_PER_BUCKET = 1 << 21
+UNIT_SHINGLES = 500_000
 _PART = np.uint64(0x9FB21C651E98DF25)
 _BAND = np.uint64(0xD6E8FEB86659FD93)
 
@@ -114,6 +116,74 @@ def _shingle_sets(size: int):
     return run
 
 
+SHINGLE_BLOCKS = "bucket int, keys binary, rows binary, docs binary"
+
+
+def _shingle_blocks(size: int, bits: int):
+    """All shingles of a task's documents in blocks by their first ``bits`` bits.
+
+    A block has the next 32 bits of each shingle, and its document as a place
+    in the list ``docs``.
+    """
+    def blocks(hashes, docs):
+        rows = np.repeat(np.arange(len(docs), dtype=np.uint16), [len(h) for h in hashes])
+        hashes = np.concatenate(hashes)
+        bucket = (hashes >> np.uint64(64 - bits)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        low = ((hashes << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)[order]
+        bucket, rows = bucket[order], rows[order]
+        cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+        ends = [*cuts[1:], len(low)]
+        table = np.array(docs, np.int64).tobytes()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[cuts]), pa.array([low[i:j].tobytes() for i, j in zip(cuts, ends)]),
+             pa.array([rows[i:j].tobytes() for i, j in zip(cuts, ends)]), pa.array([table] * len(cuts))],
+            ["bucket", "keys", "rows", "docs"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, docs, held = [], [], 0
+        for batch in batches:
+            for doc, words in zip(batch.column("doc_id").to_pylist(), word_hashes(batch.column("text"))):
+                if doc is None or not len(words):
+                    continue
+                hashes.append(np.unique(shingle_hashes(words, size)))
+                docs.append(doc)
+                held += len(hashes[-1])
+                if held >= FLUSH_KEYS or len(docs) == 1 << 16:
+                    yield blocks(hashes, docs)
+                    hashes, docs, held = [], [], 0
+        if docs:
+            yield blocks(hashes, docs)
+    return run
+
+
+def _shared_counts(table: pa.Table) -> pa.Table:
+    """The shingle blocks of one bucket -> how many of a document's shingles others have too."""
+    keys, docs = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for own, rows, ids in zip(*(table.column(c).to_pylist() for c in ("keys", "rows", "docs"))):
+        keys.append(np.frombuffer(own, np.uint32))
+        docs.append(np.frombuffer(ids, np.int64)[np.frombuffer(rows, np.uint16)])
+    keys, docs = np.concatenate(keys), np.concatenate(docs)
+    order = np.argsort(keys)
+    same = keys[order][1:] == keys[order][:-1]
+    shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+    ids, counts = np.unique(docs[order][shared], return_counts=True)
+    return pa.table({"doc_id": ids, "shared": counts})
+
+
+def _with_enough_shared(docs: DataFrame, sets: DataFrame, size: int, num: int, den: int) -> DataFrame:
+    """The documents that have too few shingles of their own to be unlike all others."""
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    bits = max(4, min(30, (total // KEYS_PER_BUCKET).bit_length()))
+    shared = (docs.mapInArrow(_shingle_blocks(size, bits), SHINGLE_BLOCKS)
+              .groupBy("bucket").applyInArrow(_shared_counts, "doc_id long, shared long")
+              .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
+    needed = F.expr(f"(n_shingles * {num} + {den - 1}) div {den}")
+    ids = sets.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"), F.count("*").alias("texts")).join(
+        shared, "doc_id").where((F.col("shared") >= needed) | (F.col("texts") > 1)).select("doc_id")
+    return docs.join(ids, "doc_id", "left_semi")
+
+
 KEY_BLOCKS = "bucket int, keys binary, docs binary, a binary, b binary"
 
 
@@ -243,7 +313,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
     sets = stored(docs.mapInArrow(_shingle_sets(shingle_words), "doc_id long, n_shingles long, digest binary"),
                   "shingle-sets")
     first = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    bits = max(6, min(30, int(64 * sets.count() / KEYS_PER_BUCKET).bit_length()))
+    docs = stored(_with_enough_shared(docs, sets, shingle_words, num, den), "shared-texts")
+    bits = max(4, min(30, int(64 * docs.count() / KEYS_PER_BUCKET).bit_length()))
     shared = (docs.mapInArrow(_key_blocks(shingle_words, num, den, bits), KEY_BLOCKS)
               .groupBy("bucket").applyInArrow(_bucket_links, "a long, b long"))
     members = (first.where("first_id is not null")
