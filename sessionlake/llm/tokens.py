@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import functools
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
+WIDE_SPACE = re.compile(r"\s ")
 
 
 class WordIds(dict):
@@ -37,3 +39,35 @@ class WordIds(dict):
 def word_ids(path: str) -> WordIds:
     """This worker's cache for the tokenizer file at ``path``."""
     return WordIds(path)
+
+
+class SpacedWordIds(dict):
+    """As WordIds, for byte-level tokenizers that join a space to the word after it.
+
+    Keys are words that a space comes before.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self[word] = self.encode(" " + word)
+        return ids
+
+    def of_text(self, text: str | None) -> np.ndarray:
+        # A run of white space is split as a whole, so it mustn't be cut at a space.
+        first, *rest = [text or ""] if WIDE_SPACE.search(text or "") else (text or "").split(" ")
+        return np.frombuffer(b"".join([self.encode(first), *[self[word] for word in rest]]), "<u4")
+
+
+@functools.cache
+def spaced_word_ids(path: str) -> SpacedWordIds:
+    """This worker's cache for the tokenizer file at ``path``."""
+    return SpacedWordIds(path)
