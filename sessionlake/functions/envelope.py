@@ -1,23 +1,35 @@
 """Decode and encode change envelopes with Spark's JSON functions.
 
 A message value is UTF-8 JSON ``{"payload": {"op": ..., "after": {...}}}``.
-One ``from_json`` pass with a fixed partial schema reads every message; a
-value that does not fit the schema (broken JSON, a mistyped field) is flagged
-in the corrupt-record field while the fields that did parse are kept.  Only
-those flagged rows are looked at again to tell broken JSON from a mistyped
-``user_id``, so the common path parses each message once.
+One ``from_json`` pass with a fixed partial schema reads every message.  The
+text is parsed as a member of a wrapping object that a closing member follows:
+the closing member is read only if the text is one whole JSON value, with
+nothing after it.  A field that doesn't fit the schema is flagged in the
+corrupt-record field while the fields that did parse are kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sessionlake.schemas import (
     CORRUPT_FIELD, ENVELOPE_SCHEMA, KEY_SCHEMA, SESSION_COLUMNS, TEXT_COLUMNS,
 )
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WRAPPED_SCHEMA = T.StructType([
+    T.StructField("message", T.StructType([f for f in ENVELOPE_SCHEMA.fields if f.name != CORRUPT_FIELD])),
+    T.StructField("whole", T.BooleanType()),
+    T.StructField(CORRUPT_FIELD, T.StringType()),
+])
+
+# A text field that holds a JSON number: quoted before parsing, so that the
+# number keeps its spelling (1.10, 12345678.90).
+_NUMBER_FIELD = (r'("(?:' + "|".join(TEXT_COLUMNS) + r')"\s*:\s*)'
+                 r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])')
 
 # Change kinds that carry a row image or remove one.
 UPSERT_OPS = ["c", "r", "u"]
@@ -30,8 +42,12 @@ def message_text(value: Column) -> Column:
 
 
 def decode_envelope(text: Column) -> Column:
-    """Parse envelope text into ``struct<payload: struct<op, after>, _corrupt>``."""
-    return F.from_json(text, ENVELOPE_SCHEMA, _JSON_OPTIONS)
+    """Parse envelope text into ``struct<message: struct<payload>, whole, _corrupt>``.
+
+    ``whole`` is true only if nothing follows the JSON value.
+    """
+    quoted = F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"')
+    return F.from_json(F.concat(F.lit('{"message":'), quoted, F.lit(',"whole":true}')), _WRAPPED_SCHEMA, _JSON_OPTIONS)
 
 
 def decode_key(key: Column) -> Column:
@@ -53,23 +69,23 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     df = messages.withColumn("_text", text).withColumn("_env", env)
     present = F.col(value_col).isNotNull()
     flagged = F.col(f"_env.{CORRUPT_FIELD}").isNotNull()
-    # Flagged rows are parsed once more, only to see whether the JSON itself is
-    # broken; get_json_object returns NULL for text that is not JSON.
-    valid = present & (~flagged | F.get_json_object(F.col("_text"), "$").isNotNull())
-    has_payload = valid & F.col("_env.payload").isNotNull()
-    has_after = has_payload & F.col("_env.payload.after").isNotNull()
+    # The parser may go on after a broken token, so flagged rows are parsed once more.
+    valid = (present & F.coalesce(F.col("_env.whole"), F.lit(False)) & F.is_valid_utf8("_text")
+             & (~flagged | F.get_json_object(F.col("_text"), "$").isNotNull()))
+    has_payload = valid & F.col("_env.message.payload").isNotNull()
+    has_after = has_payload & F.col("_env.message.payload.after").isNotNull()
     bad_field = (
-        has_after & flagged & F.col("_env.payload.after.user_id").isNull()
+        has_after & flagged & F.col("_env.message.payload.after.user_id").isNull()
         & F.get_json_object(F.col("_text"), "$.payload.after.user_id").isNotNull()
     )
     image = [
-        F.when(has_after, F.col(f"_env.payload.after.{name}")).alias(name)
+        F.when(has_after, F.col(f"_env.message.payload.after.{name}")).alias(name)
         for name in SESSION_COLUMNS
     ]
     return (
         df.select(
             "*",
-            F.when(has_payload, F.col("_env.payload.op")).alias("op"),
+            F.when(has_payload, F.col("_env.message.payload.op")).alias("op"),
             valid.alias("valid_json"),
             has_payload.alias("has_payload"),
             has_after.alias("has_after"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FULL_DATE = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 # A plain decimal number: optional sign, digits, optional point and digits.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
@@ -25,8 +26,11 @@ def parse_amount(text: Column, type_: str = "decimal(38,2)") -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO-8601 text as a UTC instant; an offset is honoured, none means UTC."""
-    return text.try_cast("timestamp")
+    """ISO-8601 text as a UTC instant; an offset is honoured, none means UTC.
+
+    Text without a full date gives NULL: a bare clock time would read as today's.
+    """
+    return F.when(text.rlike(FULL_DATE), text.try_cast("timestamp"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

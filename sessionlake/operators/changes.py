@@ -140,8 +140,7 @@ def change_history(messages: DataFrame, chunk_offsets: int = 10_000) -> DataFram
     # The first boundary (version start, delete or tombstone) after each chunk.
     following = (marks.groupBy(*IDENTITY, "chunk")
                  .agg(F.min(F.struct("offset", "partition", "timestamp")).alias("_first"))
-                 .withColumn("_next", F.first(F.col("_first.timestamp"), ignorenulls=True).over(
-                     by_key.rowsBetween(1, Window.unboundedFollowing)))
+                 .withColumn("_next", F.lead("_first.timestamp").over(by_key))
                  .select(*IDENTITY, "chunk", "_next")
                  .repartition(*IDENTITY, "chunk"))
     versions = (marks.join(following, [*IDENTITY, "chunk"])

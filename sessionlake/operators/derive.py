@@ -27,8 +27,8 @@ MIN_PRODUCT_SECONDS = 16
 # Visits last 1 to 1,000 seconds, in milliseconds.
 MIN_VISIT_MS, MAX_VISIT_MS = 1_000, 1_000_000
 
-# Resolution of product draws: draw weights count in steps of 1/DRAW_SCALE.
-DRAW_SCALE = 100_000
+# Product draws are looked up by their slice of the range, then exactly.
+DRAW_SLICES = 10_000
 
 
 def session_ids(key: Column) -> tuple[Column, Column]:
@@ -46,20 +46,20 @@ def session_interval(key: Column, start: Column) -> tuple[Column, Column]:
 
 
 def product_lookup(products: DataFrame) -> DataFrame:
-    """Each draw value in ``[0, DRAW_SCALE)`` with the product it selects.
+    """Each product's range [lo, hi) of draws in [0, 1), once per slice that it touches.
 
-    Products take consecutive shares of the range in name order, in
-    proportion to their draw weights; the table always has DRAW_SCALE rows.
+    Products take consecutive ranges in name order, as wide as their share of
+    the draw weights, however small that is.
     """
-    w = Window.orderBy("product").rowsBetween(Window.unboundedPreceding, 0)
-    total = products.select(F.sum("draw_weight")).scalar()
-    cum = products.select("product", "min_price", "max_price",
-                          F.sum("draw_weight").over(w).alias("_hi_w"), F.col("draw_weight").alias("_w"))
-    hi = F.round(F.col("_hi_w") / total * DRAW_SCALE).cast("long")
-    lo = F.round((F.col("_hi_w") - F.col("_w")) / total * DRAW_SCALE).cast("long")
-    return (cum.select("product", "min_price", "max_price", lo.alias("lo"), hi.alias("hi")).where("hi > lo")
-            .select("product", "min_price", "max_price",
-                    F.explode(F.sequence(F.col("lo"), F.col("hi") - 1)).alias("_u")))
+    w = Window.orderBy("product")
+    reach = products.where("draw_weight > 0").select(
+        "product", "min_price", "max_price",
+        F.sum("draw_weight").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_reach"))
+    total = reach.select(F.max("_reach")).scalar()
+    ranges = reach.select("product", "min_price", "max_price", (F.col("_reach") / total).alias("hi")).withColumn(
+        "lo", F.coalesce(F.lag("hi").over(w), F.lit(0.0)))
+    slice_of = lambda c: F.least(F.floor(F.col(c) * DRAW_SLICES), F.lit(DRAW_SLICES - 1))
+    return ranges.withColumn("_slice", F.explode(F.sequence(slice_of("lo"), slice_of("hi"))))
 
 
 def derive_sessions(keys: DataFrame, key_cols: list[str], start_col: str, products: DataFrame) -> DataFrame:
@@ -79,12 +79,14 @@ def derive_sessions(keys: DataFrame, key_cols: list[str], start_col: str, produc
         uniform_pick(TRAFFIC_SOURCES, key_hash("src", k)).alias("traffic_source"),
         start.alias("session_start"), end.alias("session_end"),
         weighted_pick(DEVICES, key_hash("dev", k)).alias("device"),
-        F.pmod(key_hash("prd", k), F.lit(DRAW_SCALE)).alias("_u"),
+        (F.pmod(key_hash("prd", k), F.lit(1 << 53)) / F.lit(float(1 << 53))).alias("_u"),
         weighted_pick(ACTIONS, key_hash("act", k)).alias("_action"),
         key_hash("amt", k).alias("_amt"),
     )
-    # DRAW_SCALE rows at most, independent of the data: safe to broadcast.
-    joined = drawn.join(F.broadcast(product_lookup(products)), "_u", "left")
+    drawn = drawn.withColumn("_slice", F.floor(F.col("_u") * DRAW_SLICES))
+    ranges = product_lookup(products)
+    joined = drawn.join(ranges, (drawn["_slice"] == ranges["_slice"]) & (F.col("_u") >= F.col("lo"))
+                        & (F.col("_u") < F.col("hi")), "left")
     long_enough = (F.unix_millis("session_end") - F.unix_millis("session_start")) >= MIN_PRODUCT_SECONDS * 1000
     product = F.when(long_enough, F.col("product"))
     action = F.when(product.isNotNull(), F.col("_action")).otherwise(F.lit("view"))

@@ -118,32 +118,36 @@ def daily_device_counts(batches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"))
 
 
-def daily_volume_forecast(batches: DataFrame, horizon: int = 7, weeks: int = 4, start=None) -> DataFrame:
-    """Next ``horizon`` days of sessions per device.
-
-    The horizon starts at ``start`` (default: the newest day of the data,
-    which is left out of the history as possibly incomplete); only days
-    before it are history.  Each day's forecast is the mean
-    count of the same weekday over the ``weeks`` weeks before it, scaled by
-    the ratio of the last week's volume to the mean weekly volume of those
-    weeks (a seasonal naive forecast with a level correction).  All steps
-    work on (device, day) counts, a few rows per device and day.
+def daily_volume_forecast(batches: DataFrame, horizon: int = 7, start=None) -> DataFrame:
+    """Sessions per device for ``horizon`` days from ``start``.
+
+    The default start is the day after the newest one; all days before it are
+    history.  A day's forecast is the device's mean count on that weekday, times
+    its last seven days' volume over its mean weekly volume, so a device that
+    has fallen silent is forecast at 0.  All steps work on (device, day) counts.
     """
     counts = daily_device_counts(batches)
-    last_day = counts.select(F.max("day")).scalar() if start is None else F.lit(str(start)).cast("date")
-    hist = counts.where((F.col("day") < last_day) & (F.col("day") >= F.date_sub(last_day, 7 * weeks)))
-    by_dow = hist.groupBy("device", F.dayofweek("day").alias("dow")).agg(
-        (F.sum("sessions") / F.lit(float(weeks))).alias("dow_mean"))
+    start = (counts.select(F.date_add(F.max("day"), 1)).scalar() if start is None
+             else F.lit(str(start)).cast("date"))
+    hist = counts.where(F.col("day") < start)
+    first = hist.select(F.min("day")).scalar()
+    weeks = F.datediff(start, first) / F.lit(7.0)
+    # How often the history has each weekday, quiet days included.
+    calendar = (batches.sparkSession.range(1).select(F.explode(F.sequence(first, F.date_sub(start, 1))).alias("day"))
+                .groupBy(F.dayofweek("day").alias("dow")).agg(F.count(F.lit(1)).alias("times")))
+    by_dow = (hist.groupBy("device", F.dayofweek("day").alias("dow")).agg(F.sum("sessions").alias("_all"))
+              .join(calendar, "dow").select("device", "dow", (F.col("_all") / F.col("times")).alias("dow_mean")))
     level = hist.groupBy("device").agg(
-        F.sum(F.when(F.col("day") >= F.date_sub(last_day, 7), F.col("sessions"))).alias("_recent"),
-        (F.sum("sessions") / F.lit(float(weeks))).alias("_weekly"))
-    future = level.select("device", "_recent", "_weekly",
-                          F.explode(F.sequence(last_day, F.date_add(last_day, horizon - 1))).alias("day"))
+        F.coalesce(F.sum(F.when(F.col("day") >= F.date_sub(start, 7), F.col("sessions"))), F.lit(0)).alias("_recent"),
+        F.sum("sessions").alias("_total"))
+    # A history of less than a week is its own recent volume.
+    scale = F.col("_recent") / (F.col("_total") / F.greatest(weeks, F.lit(1.0)))
+    future = level.select("device", scale.alias("_scale"),
+                          F.explode(F.sequence(start, F.date_add(start, horizon - 1))).alias("day"))
     out = (future.join(by_dow, (future.device.eqNullSafe(by_dow.device)) & (F.dayofweek(future.day) == by_dow.dow),
                        "left")
            .select(future.device, future.day,
-                   (F.coalesce("dow_mean", F.lit(0.0))
-                    * F.coalesce(F.col("_recent") / F.col("_weekly"), F.lit(1.0))).alias("forecast_sessions")))
+                   (F.coalesce("dow_mean", F.lit(0.0)) * F.col("_scale")).alias("forecast_sessions")))
     return out.select("device", "day", F.round("forecast_sessions", 2).alias("forecast_sessions"))
 
 

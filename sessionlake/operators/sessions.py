@@ -230,13 +230,15 @@ def overlapping_sessions(batches: DataFrame, chunk_seconds: int = 600) -> DataFr
     by_user = Window.partitionBy("user_id").orderBy("chunk")
     summary = (s.groupBy("user_id", "chunk").agg(F.max("e").alias("_cmax"), F.min("s").alias("_cmin"))
                .withColumn("_carry_end", F.max("_cmax").over(by_user.rowsBetween(Window.unboundedPreceding, -1)))
-               .withColumn("_next_chunk_start", F.min("_cmin").over(by_user.rowsBetween(1, Window.unboundedFollowing))))
+               .withColumn("_next_chunk_start", F.lead("_cmin").over(by_user)))
     j = s.join(summary.select("user_id", "chunk", "_carry_end", "_next_chunk_start"),
                ["user_id", "chunk"]).repartition("user_id", "chunk")
     by_start = Window.partitionBy("user_id", "chunk").orderBy("s")
     earlier_end = F.greatest(F.max("e").over(by_start.rangeBetween(Window.unboundedPreceding, -1)),
                              F.col("_carry_end"))
-    later_start = F.least(F.min("s").over(by_start.rangeBetween(1, Window.unboundedFollowing)),
+    # Seen from the end, the later starts are a growing frame, which costs one pass.
+    from_end = Window.partitionBy("user_id", "chunk").orderBy(F.desc("s"))
+    later_start = F.least(F.min("s").over(from_end.rangeBetween(Window.unboundedPreceding, -1)),
                           F.col("_next_chunk_start"))
     # Sessions of positive length per (visitor, start), by an aggregation that
     # folds on the map side, so a large group of equal starts stays cheap.

@@ -50,7 +50,7 @@ def ingest_day(messages: DataFrame, day) -> DataFrame:
 
 def change_log_to_lake(spark: SparkSession, messages: DataFrame, lake_root: str, day) -> DataFrame:
     """Daily ingest: replace lake partition ``day`` with that day's messages."""
-    lake_write(ingest_day(messages, day), lake_root, mode="replace")
+    lake_write(ingest_day(messages, day), lake_root, mode="replace", days=[day])
     return lake_day_scan(spark, lake_root, day)
 
 
@@ -73,16 +73,17 @@ MART_TABLE_SCHEMAS = {
 }
 
 
-def publish_marts(marts: DataFrame, marts_root: str) -> None:
+def publish_marts(marts: DataFrame, marts_root: str, days: list) -> None:
     """Write the four mart tables under ``marts_root/<table>``, by load_date.
 
     Tables get the publishing shape: 32-bit counts, double totals, NULL
-    dimension as ''.  Days present in ``marts`` are replaced.  Callers pass
+    dimension as ''.  ``days`` are replaced in every table, also where a mart has no rows.  Callers pass
     checkpointed mart rows, so the four writes read those and not the lake.
     """
     conformed = conform_marts(marts)
     for table, df in split_marts(conformed).items():
-        write_partitioned(df, f"{marts_root}/{table}", ["load_date"], mode="replace", cluster=True)
+        write_partitioned(df, f"{marts_root}/{table}", ["load_date"], mode="replace", cluster=True,
+                          replaced=[f"load_date={day}" for day in days])
 
 
 def read_mart(spark: SparkSession, marts_root: str, table: str) -> DataFrame:
@@ -93,7 +94,7 @@ def lake_to_marts(spark: SparkSession, lake_root: str, marts_root: str, day) ->
     """Daily marts from one lake day, published as four tables."""
     shared_root(spark)
     marts = all_marts(lake_day_scan(spark, lake_root, day), day).checkpoint()
-    publish_marts(marts, marts_root)
+    publish_marts(marts, marts_root, [day])
     return marts
 
 
@@ -110,19 +111,23 @@ def marts_backfill(spark: SparkSession, lake: DataFrame, marts_root: str) -> Dat
     """The four marts of every lake day from one read; recomputed days replaced."""
     shared_root(spark)
     marts = all_marts(lake, None, load_date=F.col("event_date")).checkpoint()
-    publish_marts(marts, marts_root)
+    # One row per lake day.
+    days = [r.event_date for r in lake.select("event_date").distinct().collect()]
+    publish_marts(marts, marts_root, days)
     return marts
 
 
 def monthly_layout_write(marts: DataFrame, root: str) -> DataFrame:
     """Store conformed mart rows by month and day, sorted by date and dimension.
 
-    Rewriting a day replaces that day's folder only; the rest of the month
-    stays.
+    Rewriting a day replaces that day's folder in every mart; the rest of the
+    month stays.
     """
     conformed = conform_marts(marts).withColumn("load_month", month_key(F.col("load_date")))
+    days = [r.load_date for r in conformed.select("load_date").distinct().collect()]
+    replaced = [f"mart={mart}/load_month={day:%Y%m}/load_date={day}" for mart in MART_DIMENSIONS for day in days]
     write_partitioned(conformed, root, ["mart", "load_month", "load_date"], mode="replace",
-                      sort_by=["load_date", "dim_value"], cluster=True)
+                      sort_by=["load_date", "dim_value"], cluster=True, replaced=replaced)
     return read_partitioned(
         marts.sparkSession, root,
         "mart string, load_month int, load_date date, dim_value string, row_count int, amount double",
@@ -155,12 +160,10 @@ def to_lake_text(sessions: DataFrame, day) -> DataFrame:
         day_literal(day).alias("event_date"))
 
 
-def snapshot_to_lake(spark: SparkSession, source: DataFrame, lake_root: str, day, ranges: int = 8) -> DataFrame:
+def snapshot_to_lake(spark: SparkSession, source: DataFrame, lake_root: str, day) -> DataFrame:
     """Land a snapshot of the source table as lake day ``day``.
 
-    The snapshot is read in ``ranges`` parallel key ranges (a range
-    partitioning on the key), the way a JDBC snapshot splits on a key column.
+    Every task writes the key range or file that it has read.
     """
-    split = source.repartitionByRange(ranges, "user_id", "session_id")
-    lake_write(to_lake_text(split, day), lake_root, mode="replace")
+    lake_write(to_lake_text(source, day), lake_root, mode="replace", days=[day])
     return lake_day_scan(spark, lake_root, day)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sessionlake.functions.envelope import with_decoded
 from sessionlake.functions.values import utc_date
@@ -13,54 +16,67 @@ from sessionlake.session import shared_root
 from sessionlake.sources.lake import lake_write, read_partitioned
 
 KEY = ["user_id", "session_id"]
-QUARANTINE_SCHEMA = "batch_id long, row_no int, user_id long, session_id string, reasons array<string>"
+ORIGIN = ["batch_id", "row_no"]
+SOURCE_SCHEMA = T.StructType([*SESSION_SCHEMA.fields, T.StructField("batch_id", T.LongType()),
+                              T.StructField("row_no", T.IntegerType()), T.StructField("row_hash", T.LongType())])
+QUARANTINE_SCHEMA = ("batch_id long, row_no int, user_id long, session_id string, reasons array<string>, "
+                     "row_hash long")
+
+
+def counted_rows(batches: DataFrame) -> DataFrame:
+    """Each distinct batch row once, with its copies, a hash and its broken constraints."""
+    columns = [*ORIGIN, *SESSION_COLUMNS]
+    return batches.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).select(
+        "*", F.xxhash64(*SESSION_COLUMNS).alias("row_hash"), violation_list().alias("reasons"))
 
 
-def accepted_rows(batches: DataFrame) -> DataFrame:
+def accepted_rows(rows: DataFrame) -> DataFrame:
     """Rows the source table accepts, taken in (batch_id, row_no) order.
 
     A row passing every constraint is accepted unless an earlier accepted row
     has its key, so exact repeats load once.  The first row per key comes
     from a min-aggregation, so each key is reduced where it is read.
     """
-    valid = batches.where(F.size(violation_list()) == 0)
-    order = ["batch_id", "row_no", *[c for c in SESSION_COLUMNS if c not in KEY]]
-    first = valid.groupBy(*KEY).agg(F.min(F.struct(*order)).alias("r"))
-    return first.select(*[F.col(c) if c in KEY else F.col(f"r.{c}").alias(c) for c in SESSION_COLUMNS]
-                        + [F.col("r.batch_id").alias("batch_id"), F.col("r.row_no").alias("row_no")])
+    order = [*ORIGIN, *[c for c in SESSION_COLUMNS if c not in KEY], "row_hash"]
+    first = rows.where(F.size("reasons") == 0).groupBy(*KEY).agg(F.min(F.struct(*order)).alias("r"))
+    return first.select(*[F.col(f.name) if f.name in KEY else F.col(f"r.{f.name}").alias(f.name)
+                          for f in SOURCE_SCHEMA.fields])
 
 
-def rejected_rows(batches: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Rows not accepted, with the broken constraints or 'duplicate_key'."""
-    marked = batches.select("*", violation_list().alias("reasons"))
-    chosen = accepted.select("batch_id", "row_no", *KEY).withColumn("_chosen", F.lit(True))
-    j = marked.join(chosen, ["batch_id", "row_no", "user_id", "session_id"], "left")
-    dup = (F.size("reasons") == 0) & F.col("_chosen").isNull()
-    # A repeated (batch_id, row_no) of the chosen row is a duplicate too.
-    return j.where((F.size("reasons") > 0) | dup).select(
-        "batch_id", "row_no", "user_id", "session_id",
-        F.when(dup, F.array(F.lit("duplicate_key"))).otherwise(F.col("reasons")).alias("reasons"))
+def rejected_rows(rows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Every row that isn't the loaded one of its key, with ``n``, how often it is rejected.
+
+    The reasons are the broken constraints, or 'duplicate_key'.
+    """
+    chosen = loaded.select(*KEY, *ORIGIN, "row_hash", F.lit(1).alias("_loaded"))
+    valid = F.size("reasons") == 0
+    good = rows.where(valid).join(chosen, [*KEY, *ORIGIN, "row_hash"], "left").withColumn(
+        "reasons", F.array(F.lit("duplicate_key"))).withColumn("n", F.col("copies") - F.coalesce("_loaded", F.lit(0)))
+    names = ["batch_id", "row_no", "user_id", "session_id", "reasons", "row_hash", "n"]
+    return good.select(names).where("n > 0").union(rows.where(~valid).withColumn("n", F.col("copies")).select(names))
 
 
 def session_batch_load(spark: SparkSession, batches: DataFrame, source_root: str, quarantine_root: str) -> DataFrame:
-    """Append accepted rows to the source table, quarantine the rest.
+    """Append accepted rows to the source table, quarantine all others.
 
-    Keys already in the source table are skipped and rows already in the
-    quarantine are not added again, so loading the same batches again adds
-    nothing to either.
+    Every row of ``batches`` ends up in one of the two.  Source rows keep their
+    batch and row number, so that loading the same batches again adds nothing
+    to either table, while another row with a known key is quarantined.
     """
-    existing = read_partitioned(spark, source_root, SESSION_SCHEMA).select(*KEY)
-    accepted = accepted_rows(batches)
-    new = accepted.join(existing, KEY, "left_anti").select(*SESSION_COLUMNS)
-    rejected = rejected_rows(batches, accepted)
-    held = read_partitioned(spark, quarantine_root, QUARANTINE_SCHEMA)
-    same = None
-    for c in ("batch_id", "row_no", "user_id", "session_id", "reasons"):
-        cond = rejected[c].eqNullSafe(held[c])
-        same = cond if same is None else same & cond
-    new_rejects = rejected.join(held, same, "left_anti")
+    rows = counted_rows(batches)
+    existing = read_partitioned(spark, source_root, SOURCE_SCHEMA)
+    new = accepted_rows(rows).join(existing.select(*KEY), KEY, "left_anti")
     new.write.mode("append").parquet(source_root)
-    new_rejects.write.mode("append").parquet(quarantine_root)
+    rejected = rejected_rows(rows, read_partitioned(spark, source_root, SOURCE_SCHEMA))
+    held = read_partitioned(spark, quarantine_root, QUARANTINE_SCHEMA).groupBy(
+        *(F.col(c).alias(f"_{c}") for c in ("batch_id", "row_no", "reasons", "row_hash"))).agg(
+        F.count(F.lit(1)).alias("_held"))
+    same = [rejected[c].eqNullSafe(held[f"_{c}"]) for c in ("batch_id", "row_no", "reasons", "row_hash")]
+    missing = F.col("n") - F.coalesce("_held", F.lit(0))
+    (rejected.join(held, reduce(Column.__and__, same), "left").where(missing > 0)
+     .withColumn("_again", F.explode(F.sequence(F.lit(1), missing)))
+     .select("batch_id", "row_no", "user_id", "session_id", "reasons", "row_hash")
+     .write.mode("append").parquet(quarantine_root))
     return read_partitioned(spark, source_root, SESSION_SCHEMA)
 
 

@@ -46,23 +46,24 @@ def _epoch_ms(value) -> int:
     return int(ts.timestamp() * 1000)
 
 
-def kafka_options(bootstrap: str, topic: str, since=None, until=None,
+def kafka_options(bootstrap: str, topic: str, since=None,
                   extra: dict | None = None) -> dict:
-    """Reader options for one topic, bounded by message time when asked.
+    """Reader options for one topic, from message time ``since`` when asked.
 
     Without bounds the whole retained topic is read (earliest to latest).
-    Bounds use Kafka's timestamp lookup on every partition, so a day's read
-    starts at that day's first offset instead of the topic's beginning.
+    ``since`` uses Kafka's timestamp lookup on every partition, so a day's read
+    starts at that day's first offset; a partition without later messages gives
+    none.  ``until`` is left to the exact filter on message time, because a
+    message may have an earlier time than one before it.  Offsets that have
+    expired since they were planned fail the read instead of being skipped.
     """
-    opts = {"kafka.bootstrap.servers": bootstrap, "subscribe": topic, "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": bootstrap, "subscribe": topic, "failOnDataLoss": "true"}
     if since is None:
         opts["startingOffsets"] = "earliest"
     else:
         opts["startingTimestamp"] = str(_epoch_ms(since))
-    if until is None:
-        opts["endingOffsets"] = "latest"
-    else:
-        opts["endingTimestamp"] = str(_epoch_ms(until))
+        opts["startingOffsetsByTimestampStrategy"] = "latest"
+    opts["endingOffsets"] = "latest"
     opts.update(extra or {})
     return opts
 
@@ -70,5 +71,5 @@ def kafka_options(bootstrap: str, topic: str, since=None, until=None,
 def change_log_kafka(spark: SparkSession, bootstrap: str, topic: str, since=None, until=None,
                      extra: dict | None = None) -> DataFrame:
     """Batch read of a Kafka topic (needs the Kafka connector on the classpath)."""
-    reader = spark.read.format("kafka").options(**kafka_options(bootstrap, topic, since, until, extra))
+    reader = spark.read.format("kafka").options(**kafka_options(bootstrap, topic, since, extra))
     return change_log_window(reader.load(), since, until)

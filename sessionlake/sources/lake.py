@@ -37,8 +37,16 @@ def lake_day_scan(spark: SparkSession, root: str, day) -> DataFrame:
     return lake_scan(spark, root).where(F.col("event_date") == day_literal(day))
 
 
+def _data_files(spark: SparkSession, folder: str) -> set[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {f.getPath().getName() for f in fs.listStatus(path)} if fs.exists(path) else set()
+
+
 def write_partitioned(df: DataFrame, root: str, partition_by: list[str], mode: str = "replace",
-                      sort_by: list[str] | None = None, cluster: bool = False) -> None:
+                      sort_by: list[str] | None = None, cluster: bool = False,
+                      replaced: list[str] | None = None) -> None:
     """Write Parquet partitioned by ``partition_by``.
 
     ``"replace"`` overwrites only the partitions present in ``df`` (dynamic
@@ -46,6 +54,10 @@ def write_partitioned(df: DataFrame, root: str, partition_by: list[str], mode: s
     writes its own rows, so one large day is written by as many tasks as read
     it; ``cluster`` gathers each partition into one task first, meant for
     small tables such as marts whose files must be sorted.
+
+    ``replaced`` names the partitions (``event_date=2024-03-12``) that the rows
+    replace as a whole.  One that gets no rows is overwritten with none, after
+    all others are written; without the list it would keep its old rows.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
@@ -60,19 +72,28 @@ def write_partitioned(df: DataFrame, root: str, partition_by: list[str], mode: s
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
+    spark = df.sparkSession
+    before = {p: _data_files(spark, f"{root}/{p}") for p in replaced or []}
     writer.parquet(root)
+    nothing = df.limit(0).drop(*partition_by)
+    for partition, files in before.items():
+        # A partition with new rows has new files only.
+        if files & _data_files(spark, f"{root}/{partition}") - {"_SUCCESS"}:
+            nothing.write.mode("overwrite").parquet(f"{root}/{partition}")
 
 
-def lake_write(df: DataFrame, root: str, mode: str = "replace", files_per_day: int | None = None) -> None:
+def lake_write(df: DataFrame, root: str, mode: str = "replace", files_per_day: int | None = None,
+               days: list | None = None) -> None:
     """Land lake rows; ``replace`` rewrites only the days present in ``df``.
 
     By default each task writes its own rows (no shuffle).  A backfill that
     spans many days can pass ``files_per_day``: rows are then hashed over
     that many writers per day, so each day gets that many evenly sized files
-    instead of one small file from every input task.
+    instead of one small file from every input task.  ``days`` are replaced
+    even if they get no rows.
     """
     rows = df.select(*[f.name for f in LAKE_SCHEMA.fields])
     if files_per_day:
         spread = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_day))
         rows = rows.repartition("event_date", spread)
-    write_partitioned(rows, root, ["event_date"], mode)
+    write_partitioned(rows, root, ["event_date"], mode, replaced=[f"event_date={day}" for day in days or []])

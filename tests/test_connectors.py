@@ -16,10 +16,11 @@ def test_kafka_whole_topic():
 
 
 def test_kafka_time_window_in_epoch_millis():
-    opts = kafka_options("broker:9092", "cdc.sessions", since="2024-03-20", until="2024-03-21T00:00:00Z")
+    opts = kafka_options("broker:9092", "cdc.sessions", since="2024-03-20")
     assert opts["startingTimestamp"] == "1710892800000"
-    assert opts["endingTimestamp"] == "1710979200000"
-    assert "startingOffsets" not in opts and "endingOffsets" not in opts
+    assert opts["startingOffsetsByTimestampStrategy"] == "latest" and "startingOffsets" not in opts
+    # Messages needn't be in order of time, so the end is left to the exact filter.
+    assert opts["endingOffsets"] == "latest" and opts["failOnDataLoss"] == "true"
 
 
 def test_jdbc_options_carry_batching():

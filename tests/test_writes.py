@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionlake.operators.marts import all_marts
 from sessionlake.plans.daily import (
-    change_log_to_lake, daily_chain, dedupe_lake_days, monthly_layout_write, read_mart,
+    change_log_to_lake, daily_chain, dedupe_lake_days, lake_to_marts, monthly_layout_write, read_mart,
 )
 from sessionlake.plans.loads import ingest_resume, session_batch_load
 from sessionlake.plans.state import upsert_current_table
@@ -79,12 +79,34 @@ def test_batch_load_rerun_adds_nothing(spark, odd_dir, tmp_path):
     source, quarantine = str(tmp_path / "source"), str(tmp_path / "quarantine")
     n = session_batch_load(spark, batches, source, quarantine).count()
     q = spark.read.parquet(quarantine).count()
+    assert n + q == batches.count()
     assert session_batch_load(spark, batches, source, quarantine).count() == n
     assert spark.read.parquet(quarantine).count() == q
     keys = spark.read.parquet(source).groupBy("user_id", "session_id").count()
     assert keys.where("count > 1").count() == 0
     reasons = spark.read.parquet(quarantine).select(F.explode("reasons").alias("r")).distinct().collect()
     assert "duplicate_key" in {r.r for r in reasons}
+    # Another batch with known keys: all of it is a duplicate.
+    again = spark.read.parquet(source).limit(20).select(F.lit(10**6).cast("long").alias("batch_id"), *[
+        c for c in batches.columns if c not in ("batch_id", "generated_at")])
+    assert session_batch_load(spark, again, source, quarantine).count() == n
+    assert spark.read.parquet(quarantine).count() == q + 20
+
+
+def test_replaced_day_without_rows_is_empty(spark, odd_dir, tmp_path):
+    lake = read_table(spark, odd_dir, "lake_sessions")
+    root, marts_root = str(tmp_path / "lake"), str(tmp_path / "marts")
+    lake_write(lake, root, mode="append")
+    day, other = "2024-03-05", lake.where("event_date <> '2024-03-05'").count()
+    lake_to_marts(spark, root, marts_root, day)
+    assert read_mart(spark, marts_root, "data_mart_purchases").count() > 0
+    lake_write(lake.where(F.col("event_date") == day).where("name_link is null"), root, days=[day])
+    lake_to_marts(spark, root, marts_root, day)
+    assert read_mart(spark, marts_root, "data_mart_purchases").count() == 0
+    assert read_mart(spark, marts_root, "data_mart_device").count() > 0
+    lake_write(lake.limit(0), root, days=[day, "2031-01-01"])
+    assert lake_day_scan(spark, root, day).count() == 0
+    assert lake_scan(spark, root).count() == other
 
 
 def test_current_table_rerun_changes_nothing(spark, odd_dir, tmp_path):
