@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from sessionlake.operators.changes import DECODED_SQL
 from sessionlake.operators.marts import ALL_MARTS_SQL, all_marts, latest_day
 from sessionlake.plans.daily import (
-    change_log_to_lake, daily_chain, lake_backfill, lake_to_marts, marts_backfill, monthly_layout_write,
-    snapshot_to_lake,
+    change_log_to_lake, daily_chain, dedupe_lake_days, lake_backfill, lake_to_marts, marts_backfill,
+    monthly_layout_write, snapshot_to_lake,
 )
 from sessionlake.plans.loads import ingest_resume, session_batch_load
 from sessionlake.session import work_dir
-from sessionlake.sources.lake import lake_day_scan
+from sessionlake.sources.lake import lake_day_scan, lake_write
 from sessionlake.sources.tables import read_table, table_path
 
 
@@ -165,6 +165,20 @@ WHERE d.has_after AND (p.resume_at IS NULL OR d."offset" >= p.resume_at)
 """
 
 
+def lake_dedupe_reruns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the lake rows as a day-partitioned lake, then remove the copies that reruns left."""
+    root = f"{work_dir(spark, 'lake-dedupe')}/lake"
+    lake_write(read_table(spark, data_dir, "lake_sessions"), root, mode="append")
+    return dedupe_lake_days(spark, root)
+
+
+LAKE_DEDUPE_RERUNS_SQL = """
+SELECT user_id, session_id, traffic_source, session_start, session_end, device, name_link,
+       action_type, purchase_amount, event_date, count(*) AS copies
+FROM lake_sessions GROUP BY ALL
+"""
+
+
 def source_snapshot_to_lake_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """Load the source table from the batches, then land its snapshot as one
     lake day (default: the day the newest batch was generated)."""

@@ -261,12 +261,6 @@ def streaming_hourly_device_counts_job(spark: SparkSession, data_dir: str) -> Da
     return read_latest_version(spark, out, HOURLY_SCHEMA)
 
 
-def streaming_late_drop_watermark_job(spark: SparkSession, data_dir: str, watermark: str = "2 hours") -> DataFrame:
-    out, ckpt = _stream_job_dirs(spark, "stream-watermark")
-    streaming_hourly_counts(table_stream(spark, data_dir), out, ckpt, watermark=watermark)
-    return read_latest_version(spark, out, HOURLY_SCHEMA)
-
-
 def streaming_purchases_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_job_dirs(spark, "stream-purchases")
     streaming_purchases(table_stream(spark, data_dir), out, ckpt)
