@@ -1,86 +1,35 @@
 """A keyed table of the source's current rows, kept up to date from the change log.
 
-The table is stored in folders by a hash of the key
-(``<root>/buckets=K/bucket=N/``).  A new table takes K from the session's
-shuffle parallelism (so a large cluster gets many small buckets); the count
-is part of the path, so later merges keep the same key-to-bucket mapping.  A merge reads only the buckets its changes touch
-(dynamic partition pruning on the bucket column), merges them with the
-changes, checkpoints the result and replaces just those buckets, so the cost
-of a merge follows the size of the change batch, not of the table.  Rows
-keep the offset of the change that produced them and removed keys stay as
-``deleted`` markers, so merging the same changes again, or older ones,
-changes nothing: a merge interrupted by a lost executor is repaired by
-running it again.
+Rows keep the offset of the change that produced them and removed keys stay as
+``deleted`` markers, so merging the same changes again, or older ones, changes
+nothing: a merge that was interrupted is repaired by running it again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sessionlake.operators.changes import STATE_COLUMNS, change_states, current_rows
-from sessionlake.session import shared_root, work_dir
-from sessionlake.sources.lake import read_partitioned, write_partitioned
+from sessionlake.operators.changes import change_states, current_rows
+from sessionlake.session import work_dir
+from sessionlake.sources.keyed import KeyedTable
 from sessionlake.sources.tables import read_table
 
 STATE_SCHEMA = ("user_id long, session_id string, traffic_source string, session_start string, "
                 "session_end string, device string, name_link string, action_type string, "
                 "purchase_amount string, last_offset long, last_partition int, last_timestamp timestamp, "
-                "deleted boolean, bucket int")
+                "deleted boolean")
 
 
-def key_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("user_id", "session_id"), F.lit(buckets)).cast("int")
+def state_table(root: str) -> KeyedTable:
+    return KeyedTable(root, STATE_SCHEMA, ("user_id", "session_id"), ("last_offset", "last_partition"))
 
 
-def table_buckets(spark: SparkSession, root: str) -> int | None:
-    """The bucket count of an existing table at ``root``, or None."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    counts = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-              if st.isDirectory() and st.getPath().getName().startswith("buckets=")]
-    return max(counts) if counts else None
-
-
-def read_states(spark: SparkSession, root: str) -> DataFrame:
-    k = table_buckets(spark, root)
-    return read_partitioned(spark, f"{root}/buckets={k if k else 0}", STATE_SCHEMA)
-
-
-def merge_into(spark: SparkSession, changes: DataFrame, root: str, buckets: int | None = None) -> None:
-    """Merge state rows ``changes`` into the bucketed table at ``root``.
-
-    Old rows of the touched buckets and the changes are shuffled once by
-    bucket and reduced per key inside each bucket's task, so every task
-    writes exactly one bucket folder.  Size ``buckets`` to the table (about
-    a gigabyte per bucket) when creating it; an existing table keeps its count.
-    """
-    shared_root(spark)
-    existing = table_buckets(spark, root)
-    buckets = existing or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    new = changes.select(*STATE_COLUMNS).withColumn("bucket", key_bucket(buckets))
-    touched = new.select("bucket").distinct()
-    old = read_states(spark, root).join(touched, "bucket", "left_semi")
-    rest = [c for c in STATE_COLUMNS if c not in ("user_id", "session_id", "last_offset", "last_partition")]
-    latest = F.max(F.struct("last_offset", "last_partition", *rest)).alias("s")
-    merged = (old.unionByName(new).repartition(buckets, "bucket")
-              .groupBy("bucket", "user_id", "session_id").agg(latest)
-              .select("user_id", "session_id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS[2:]], "bucket"))
-    if existing:
-        # The write replaces buckets this plan reads; materialise it first.
-        merged = merged.checkpoint()
-    write_partitioned(merged, f"{root}/buckets={buckets}", ["bucket"], mode="replace")
-
-
-def upsert_current_table(spark: SparkSession, messages: DataFrame, root: str,
-                         buckets: int | None = None) -> DataFrame:
+def upsert_current_table(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
     """Merge a batch of messages into the keyed table at ``root``; returns the
     current rows."""
-    merge_into(spark, change_states(messages), root, buckets)
-    return current_rows(read_states(spark, root))
+    table = state_table(root)
+    table.append(change_states(messages))
+    return current_rows(table.rows(spark))
 
 
 def change_log_current_state_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Every job keeps its progress in a checkpoint folder and can be stopped and
 started again.  Sinks are Spark's file sink (exactly once through its commit
 log), ``foreachBatch`` writers that put each micro-batch's output under its
-batch id and overwrite it there, or the keyed current-state table, whose
-merge keeps the latest offset per key; either way a batch replayed after a
-restart replaces or repeats its own effect instead of adding to it.
+batch id and overwrite it there, or keyed tables, which keep the last change
+of each key; either way a batch replayed after a restart replaces or repeats
+its own effect instead of adding to it.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from sessionlake.functions.values import parse_amount, utc_date
 from sessionlake.operators.changes import (
     CHANGE_LOG_CURRENT_STATE_SQL, DECODED_SQL, MESSAGE_DECODE_FAILURES_SQL, change_states, current_rows,
 )
-from sessionlake.plans.state import merge_into, read_states
+from sessionlake.plans.state import state_table
 from sessionlake.schemas import LAKE_SCHEMA, MESSAGE_SCHEMA, SESSION_COLUMNS
 from sessionlake.session import work_dir
+from sessionlake.sources.keyed import KeyedTable
 from sessionlake.sources.lake import path_exists
 from sessionlake.streaming.source import table_stream
 
@@ -90,37 +91,21 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
                   if s.isDirectory() and s.getPath().getName().startswith("version="))
 
 
-def _keyed_upsert_writer(root: str, key: list[str], schema: str):
-    """foreachBatch writer for update-mode results: merge updated keys into
-    the previous snapshot and write the next one under the batch id."""
-    columns = [c.split()[0] for c in schema.split(", ")]
-
+def _changed_rows_writer(table: KeyedTable):
+    """foreachBatch writer for update-mode results: the rows that a batch changed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior = [v for v in _versions(spark, root) if v < batch_id]
-        updates = batch.select(*columns)
-        if prior:
-            old = spark.read.schema(schema).parquet(f"{root}/version={prior[-1]}")
-            touched = updates.select(*[F.col(k).alias(f"_u_{k}") for k in key])
-            cond = None
-            for k in key:
-                c = old[k].eqNullSafe(touched[f"_u_{k}"])
-                cond = c if cond is None else cond & c
-            merged = old.join(touched, cond, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+        table.append(batch.withColumn("batch", F.lit(batch_id).cast("long")))
     return write
 
 
-def read_latest_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    versions = _versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/version={versions[-1]}")
+def hourly_table(root: str) -> KeyedTable:
+    """Hourly device counts; ``batch`` is the micro-batch of the checkpoint that changed a row last."""
+    return KeyedTable(root, "window_start timestamp, window_end timestamp, device string, sessions long, batch long",
+                      ("window_start", "device"), ("batch",))
 
 
-HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, device string, sessions long"
+def read_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_table(root).rows(spark).drop("batch")
 
 
 def streaming_hourly_counts(stream: DataFrame, root: str, checkpoint: str, watermark: str | None = None,
@@ -128,13 +113,20 @@ def streaming_hourly_counts(stream: DataFrame, root: str, checkpoint: str, water
     """Keep the hourly device counts as a keyed table, updated per batch."""
     counts = hourly_device_counts(stream, watermark)
     builder = counts.writeStream.outputMode("update").foreachBatch(
-        _keyed_upsert_writer(root, ["window_start", "device"], HOURLY_SCHEMA))
+        _changed_rows_writer(hourly_table(root)))
     return _run(builder, checkpoint, available_now)
 
 
 # --------------------------------------------------- purchases by message day
 
-PURCHASES_SCHEMA = "day date, name_product string, product_count long, product_amount double"
+def purchases_table(root: str) -> KeyedTable:
+    """Purchases per message day and product; ``batch`` as in ``hourly_table``."""
+    return KeyedTable(root, "day date, name_product string, product_count long, product_amount double, batch long",
+                      ("day", "name_product"), ("batch",))
+
+
+def read_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return purchases_table(root).rows(spark).drop("batch")
 
 
 def purchases_by_day(stream: DataFrame) -> DataFrame:
@@ -149,26 +141,26 @@ def purchases_by_day(stream: DataFrame) -> DataFrame:
 
 def streaming_purchases(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     builder = purchases_by_day(stream).writeStream.outputMode("update").foreachBatch(
-        _keyed_upsert_writer(root, ["day", "name_product"], PURCHASES_SCHEMA))
+        _changed_rows_writer(purchases_table(root)))
     return _run(builder, checkpoint, available_now)
 
 
 # ---------------------------------------------------------- current state
 
 def streaming_current_state(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    """Merge every micro-batch of changes into the bucketed keyed table at ``root``.
+    """Merge every micro-batch of changes into the keyed table at ``root``.
 
     The merge keeps the latest offset per key, so a batch replayed after a
     restart merges to the same table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, change_states(batch), root)
+        state_table(root).append(change_states(batch))
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_current_state(spark: SparkSession, root: str) -> DataFrame:
-    return current_rows(read_states(spark, root)).drop("last_offset", "last_timestamp")
+    return current_rows(state_table(root).rows(spark)).drop("last_offset", "last_timestamp")
 
 
 # ------------------------------------------------------------- deduplication
@@ -258,13 +250,13 @@ def incremental_ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFra
 def streaming_hourly_device_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_job_dirs(spark, "stream-hourly")
     streaming_hourly_counts(table_stream(spark, data_dir), out, ckpt)
-    return read_latest_version(spark, out, HOURLY_SCHEMA)
+    return read_hourly_counts(spark, out)
 
 
 def streaming_purchases_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_job_dirs(spark, "stream-purchases")
     streaming_purchases(table_stream(spark, data_dir), out, ckpt)
-    return read_latest_version(spark, out, PURCHASES_SCHEMA)
+    return read_purchases(spark, out)
 
 
 def streaming_current_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
