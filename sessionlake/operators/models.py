@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,13 +37,12 @@ def session_features(batches: DataFrame) -> DataFrame:
     ).where(F.col("label").isNotNull())
 
 
-def propensity_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["log_seconds"], outputCol="features")
+def propensity_pipeline(slots: int = 1 << 14) -> Pipeline:
+    """Logistic regression on the visit's length and its texts, hashed into ``slots``."""
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="texts", numFeatures=slots)
+    assembler = VectorAssembler(inputCols=["texts", "log_seconds"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, assembler, model])
 
 
 def calculation_propensity(batches: DataFrame) -> DataFrame:

@@ -61,37 +61,26 @@ def approx_price_quantiles(batches: DataFrame) -> DataFrame:
                             [0.25, 0.5, 0.75, 0.95], ["p25", "p50", "p75", "p95"], "quotes")
 
 
-def lower_median(df: DataFrame, group: str, value: str, accuracy: int = 10_000) -> DataFrame:
-    """Exact lower median (the value at position ceil(n/2)) per group.
-
-    A sketch first brackets the median between two approximate quantiles
-    ``lo`` and ``hi`` whose rank error (n/accuracy) cannot reach it.  Rows
-    below, at and above the bracket ends are only counted; the values
-    strictly inside the bracket, a share of about 6/accuracy of the group,
-    are the only ones ranked.  Ties at the ends therefore cost nothing, and
-    a huge group never sorts in one task.  The per-group bracket table has
-    one row per group; Spark measures it at run time and broadcasts it only
-    when it is small.
+def lower_median(df: DataFrame, group: str, value: str, width: float = 1.0) -> DataFrame:
+    """Exact lower median (the value at position ceil(n/2)) of the non-null values per group.
+
+    Equal values are counted where they are read.  Counts per range of
+    ``width`` tell which range holds a group's median, and only the distinct
+    values of that range are put in order.
     """
-    delta = 3.0 / accuracy
-    stats = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("_br"),
-    ).select(group, F.ceil(F.col("_n") / 2).alias("_p"), F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi"))
-    j = df.select(group, value).join(stats, df[group].eqNullSafe(stats[group])).drop(stats[group])
-    v, lo, hi = F.col(value), F.col("_lo"), F.col("_hi")
-    counts = j.groupBy(group, "_p", "_lo", "_hi").agg(
-        F.count(F.when(v <= lo, True)).alias("_upto_lo"),
-        F.count(F.when((v > lo) & (v < hi), True)).alias("_inside"))
-    ranked = (j.where((v > lo) & (v < hi))
-              .withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(value)))
-              .select(F.col(group).alias("_g"), "_r", F.col(value).alias("_v")))
-    target = F.col("_p") - F.col("_upto_lo")
-    hit = counts.join(ranked, counts[group].eqNullSafe(ranked["_g"]) & (ranked["_r"] == target), "left")
-    median = (F.when(F.col("_p") <= F.col("_upto_lo"), lo)
-              .when(F.col("_p") <= F.col("_upto_lo") + F.col("_inside"), F.col("_v"))
-              .otherwise(hi))
-    return hit.select(group, median.alias("median"))
+    counts = (df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_range", F.floor(F.col(value) / width)))
+    running = Window.partitionBy(group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = counts.groupBy(group, "_range").agg(F.sum("_n").alias("_n")).select(
+        F.col(group).alias("_group"), F.col("_range").alias("_held"), "_n",
+        F.sum("_n").over(running.orderBy("_range")).alias("_upto"),
+        F.ceil(F.sum("_n").over(Window.partitionBy(group)) / 2).alias("_middle"))
+    place = F.col("_middle") - F.col("_upto") + F.col("_n")
+    held = ranges.where(place.between(1, F.col("_n"))).select("_group", "_held", place.alias("_place"))
+    inside = counts.join(held, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_held")))
+    return (inside.withColumn("_upto", F.sum("_n").over(running.orderBy(value)))
+            .where((F.col("_place") <= F.col("_upto")) & (F.col("_place") > F.col("_upto") - F.col("_n")))
+            .select(group, F.col(value).alias("median")))
 
 
 def duration_summary(batches: DataFrame) -> DataFrame:

@@ -124,15 +124,15 @@ def test_components_of_a_long_chain(spark):
     assert got == {(1, 300)}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_lower_median_with_heavy_ties(spark, seed):
+@pytest.mark.parametrize("seed, width", [(1, 1.0), (2, 0.01), (3, 100.0)])
+def test_lower_median_with_heavy_ties(spark, seed, width):
     from sessionlake.operators.sessions import lower_median
     rnd = random.Random(seed)
     # Made-up values: a few groups, most values tied on a handful of numbers.
     rows = [(rnd.choice(["a", "b", None]), float(rnd.choice([1, 2, 2, 2, 3, 5, 8]) if rnd.random() < 0.9
                                                    else rnd.random() * 10)) for _ in range(3000)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in lower_median(df, "g", "v", accuracy=100).collect()}
+    got = {r.g: r.median for r in lower_median(df, "g", "v", width).collect()}
     expected = {}
     for g in {r[0] for r in rows}:
         vals = sorted(v for k, v in rows if k == g)
