@@ -7,11 +7,15 @@ Jobs:
   backfill-lake  every retained message under the day it was written
   backfill-marts the four marts of every lake day, in one pass
   load-batches   validate session batches into the source table, quarantine the rest
+  load-database  append the valid rows of session batches to a source table in a database
+  snapshot-day   land a database's source table as one lake day
   stream-ingest  drain a change-log landing folder into the lake (resumable)
 
 Paths may be any Hadoop URI (local, HDFS, s3a://...).  Instead of
 ``--messages`` (change-log files in Kafka's record layout) the change log can
-be read from a broker with ``--kafka BOOTSTRAP --topic TOPIC``.  Session settings come
+be read from a broker with ``--kafka BOOTSTRAP --topic TOPIC``.  With
+``--jdbc-url`` the daily marts are also appended to a database; its user,
+password and driver are given as ``--jdbc-option KEY=VALUE``.  Session settings come
 from spark-submit; the shared folder for checkpoints is spark.checkpoint.dir.
 """
 
@@ -34,6 +38,11 @@ def main(argv: list[str] | None = None) -> None:
         src.add_argument("--kafka", help="bootstrap servers of the broker")
         parser.add_argument("--topic", help="topic, with --kafka")
 
+    def database_args(parser, required=False):
+        parser.add_argument("--jdbc-url", required=required, help="database to write to or read from")
+        parser.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE",
+                            type=lambda o: o.split("=", 1), help="option of the JDBC connector; may be repeated")
+
     for name in ("ingest-day", "daily"):
         s = sub.add_parser(name)
         change_log_args(s)
@@ -41,7 +50,9 @@ def main(argv: list[str] | None = None) -> None:
         s.add_argument("--day", required=True)
         if name == "daily":
             s.add_argument("--marts", required=True)
+            database_args(s)
     s = sub.add_parser("marts-day")
+    database_args(s)
     s.add_argument("--lake", required=True)
     s.add_argument("--marts", required=True)
     s.add_argument("--day", required=True)
@@ -56,6 +67,17 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--batches", required=True)
     s.add_argument("--source", required=True)
     s.add_argument("--quarantine", required=True)
+    s = sub.add_parser("load-database")
+    s.add_argument("--batches", required=True)
+    s.add_argument("--table", required=True)
+    database_args(s, required=True)
+    s = sub.add_parser("snapshot-day")
+    s.add_argument("--table", required=True)
+    s.add_argument("--lake", required=True)
+    s.add_argument("--day", required=True)
+    s.add_argument("--split-column", help="whole-number column whose ranges are read in parallel")
+    s.add_argument("--partitions", type=int, default=8, help="ranges, each over its own connection")
+    database_args(s, required=True)
     s = sub.add_parser("stream-ingest")
     src = s.add_mutually_exclusive_group(required=True)
     src.add_argument("--landing", help="folder where change-log files arrive")
@@ -68,6 +90,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(app_name=f"sessionlake-{args.job}")
     from sessionlake.plans import daily, loads
+    from sessionlake.schemas import BATCH_SCHEMA
+    from sessionlake.sources.jdbc import table_snapshot_scan
+    database = dict(getattr(args, "jdbc_option", []))
 
     def messages(since=None, until=None):
         if getattr(args, "kafka", None):
@@ -82,17 +107,23 @@ def main(argv: list[str] | None = None) -> None:
         if args.job == "ingest-day":
             daily.change_log_to_lake(spark, msgs, args.lake, args.day)
         else:
-            daily.daily_chain(spark, msgs, args.lake, args.marts, args.day)
+            marts = daily.daily_chain(spark, msgs, args.lake, args.marts, args.day)
     elif args.job == "marts-day":
-        daily.lake_to_marts(spark, args.lake, args.marts, args.day)
+        marts = daily.lake_to_marts(spark, args.lake, args.marts, args.day)
     elif args.job == "backfill-lake":
         daily.lake_backfill(spark, messages(), args.lake, files_per_day=args.files_per_day)
     elif args.job == "backfill-marts":
         daily.marts_backfill(spark, lake_scan(spark, args.lake), args.marts)
     elif args.job == "load-batches":
-        from sessionlake.schemas import BATCH_SCHEMA
         batches = spark.read.schema(BATCH_SCHEMA).parquet(args.batches)
         loads.session_batch_load(spark, batches, args.source, args.quarantine)
+    elif args.job == "load-database":
+        batches = spark.read.schema(BATCH_SCHEMA).parquet(args.batches)
+        loads.database_load(spark, batches, args.jdbc_url, args.table, **database)
+    elif args.job == "snapshot-day":
+        source = table_snapshot_scan(spark, args.jdbc_url, args.table, args.split_column, partitions=args.partitions,
+                                     **database)
+        daily.snapshot_to_lake(spark, source, args.lake, args.day)
     elif args.job == "stream-ingest":
         from sessionlake.streaming.jobs import incremental_ingest
         from sessionlake.streaming.source import change_stream, kafka_change_stream
@@ -105,6 +136,8 @@ def main(argv: list[str] | None = None) -> None:
         q = incremental_ingest(stream, args.lake, args.checkpoint, available_now=not args.continuous)
         if args.continuous:
             q.awaitTermination()
+    if args.job in ("daily", "marts-day") and args.jdbc_url:
+        daily.marts_to_database(marts, args.jdbc_url, **database)
 
 
 if __name__ == "__main__":

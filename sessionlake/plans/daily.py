@@ -20,6 +20,7 @@ from sessionlake.operators.marts import all_marts, conform_marts, split_marts
 from sessionlake.schemas import LAKE_SCHEMA, MART_DIMENSIONS, SESSION_COLUMNS
 from sessionlake.session import shared_root
 from sessionlake.sources.change_log import change_log_window
+from sessionlake.sources.jdbc import mart_jdbc_write
 from sessionlake.sources.lake import lake_day_scan, lake_scan, lake_write, read_partitioned, write_partitioned
 
 LAKE_COLUMNS = [f.name for f in LAKE_SCHEMA.fields]
@@ -86,6 +87,11 @@ def publish_marts(marts: DataFrame, marts_root: str, days: list) -> None:
                           replaced=[f"load_date={day}" for day in days])
 
 
+def marts_to_database(marts: DataFrame, url: str, **options) -> None:
+    """Append the rows of each mart to the database table of its name."""
+    mart_jdbc_write(split_marts(conform_marts(marts)), url, **options)
+
+
 def read_mart(spark: SparkSession, marts_root: str, table: str) -> DataFrame:
     return read_partitioned(spark, f"{marts_root}/{table}", MART_TABLE_SCHEMAS[table])
 

@@ -13,6 +13,7 @@ from sessionlake.functions.values import utc_date
 from sessionlake.operators.batches import violation_list
 from sessionlake.schemas import SESSION_COLUMNS, SESSION_SCHEMA
 from sessionlake.session import shared_root
+from sessionlake.sources.jdbc import source_table_load, table_snapshot_scan
 from sessionlake.sources.lake import lake_write, read_partitioned
 
 KEY = ["user_id", "session_id"]
@@ -80,6 +81,13 @@ def session_batch_load(spark: SparkSession, batches: DataFrame, source_root: str
     return read_partitioned(spark, source_root, SESSION_SCHEMA)
 
 
+def database_load(spark: SparkSession, batches: DataFrame, url: str, table: str, **options) -> None:
+    """Append accepted rows to a source table in a database, except keys that it has."""
+    held = table_snapshot_scan(spark, url, table, **options).select(*KEY)
+    new = accepted_rows(counted_rows(batches)).join(held, KEY, "left_anti")
+    source_table_load(new.select(*SESSION_COLUMNS), url, table, **options)
+
+
 def resume_points(runs: DataFrame) -> DataFrame:
     """Per topic partition, the end of the last successful read."""
     return (runs.where(F.col("status") == "success")
@@ -102,13 +110,14 @@ def ingest_resume(spark: SparkSession, messages: DataFrame, runs: DataFrame, lak
     todo = (messages.join(points, ["topic", "partition"], "left")
             .where(F.col("resume_at").isNull() | (F.col("offset") >= F.col("resume_at"))))
     shared_root(spark)
-    decoded = with_decoded(todo).where(F.col("has_after"))
-    rows = decoded.select("partition", "offset", *SESSION_COLUMNS,
-                          utc_date(F.col("timestamp")).alias("event_date")).checkpoint()
+    # Rows and recorded offsets come from this one read, as messages may arrive meanwhile.
+    read = with_decoded(todo).select("topic", "partition", "offset", "has_after", *SESSION_COLUMNS,
+                                     utc_date(F.col("timestamp")).alias("event_date")).checkpoint()
+    rows = read.where("has_after").drop("topic", "has_after")
     lake_write(rows.drop("partition", "offset"), lake_root, mode="append")
     started = F.current_timestamp()
     day = F.current_date() if run_day is None else F.lit(str(run_day)).cast("date")
-    new_runs = todo.groupBy("topic", "partition").agg(
+    new_runs = read.groupBy("topic", "partition").agg(
         F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
         F.count(F.lit(1)).alias("rows_read"))
     next_id = runs.select(F.coalesce(F.max("run_id"), F.lit(0))).scalar()

@@ -43,9 +43,18 @@ def source_table_load(df: DataFrame, url: str, table: str, batch_size: int = 100
 def table_snapshot_scan(spark: SparkSession, url: str, table: str, split_column: str | None = None,
                         lower: int | None = None, upper: int | None = None, partitions: int = 8,
                         **options) -> DataFrame:
-    """Read a table in ``partitions`` parallel ranges of ``split_column``."""
+    """Read a table in ``partitions`` parallel ranges of ``split_column``.
+
+    Bounds that are not given are the column's least and largest value.
+    """
     opts = jdbc_options(url, table, **options)
     if split_column is not None:
+        if lower is None or upper is None:
+            ends = jdbc_options(url, f"(SELECT min({split_column}) AS lo, max({split_column}) AS hi FROM {table}) ends",
+                                **options)
+            least, largest = spark.read.format("jdbc").options(**ends).load().first()
+            lower = (least or 0) if lower is None else lower
+            upper = max((largest or 0) if upper is None else upper, lower + 1)
         opts.update(partitionColumn=split_column, lowerBound=str(lower), upperBound=str(upper),
                     numPartitions=str(partitions))
     return spark.read.format("jdbc").options(**opts).load()

@@ -11,7 +11,7 @@ from sessionlake.plans.daily import (
     change_log_to_lake, daily_chain, dedupe_lake_days, lake_to_marts, monthly_layout_write, read_mart,
 )
 from sessionlake.plans.loads import ingest_resume, session_batch_load
-from sessionlake.plans.state import upsert_current_table
+from sessionlake.plans.state import state_table, upsert_current_table
 from sessionlake.schemas import LAKE_SCHEMA
 from sessionlake.sources.lake import lake_day_scan, lake_scan, lake_write
 from sessionlake.sources.tables import read_table
@@ -122,6 +122,34 @@ def test_current_table_rerun_changes_nothing(spark, odd_dir, tmp_path):
     assert sorted(upsert_current_table(spark, msgs.where(F.col("offset") >= top), half_root).collect()) == rows
 
 
+def test_small_batch_writes_only_its_own_rows(spark, odd_dir, tmp_path):
+    msgs = read_table(spark, odd_dir, "change_messages")
+    root = str(tmp_path / "state")
+    upsert_current_table(spark, msgs, root)
+    folder = os.path.join(root, "generation=0")
+    before = {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder) if f.endswith(".parquet")}
+    upsert_current_table(spark, msgs.where("offset < 20"), root)
+    files = {f for f in os.listdir(folder) if f.endswith(".parquet")}
+    assert all(os.stat(os.path.join(folder, f)).st_mtime_ns == t for f, t in before.items())
+    new = spark.read.parquet(*(os.path.join(folder, f) for f in files - before.keys()))
+    assert 0 < new.count() <= msgs.where("offset < 20").count()
+
+
+def test_compaction_keeps_rows_also_when_interrupted(spark, odd_dir, tmp_path):
+    msgs = read_table(spark, odd_dir, "change_messages")
+    root = str(tmp_path / "state")
+    rows = sorted(upsert_current_table(spark, msgs, root).collect())
+    upsert_current_table(spark, msgs, root)
+    # A generation without its success marker stands for a compaction that was stopped.
+    spark.range(1).write.parquet(f"{root}/generation=1")
+    os.remove(f"{root}/generation=1/_SUCCESS")
+    assert sorted(upsert_current_table(spark, msgs.limit(0), root).collect()) == rows
+    table = state_table(root)
+    table.compact(spark)
+    assert spark.read.parquet(f"{root}/generation=2").count() == table.rows(spark).count()
+    assert sorted(upsert_current_table(spark, msgs.where("offset < 20"), root).collect()) == rows
+
+
 def test_dedupe_rewrites_only_days_with_copies(spark, odd_dir, tmp_path):
     lake = read_table(spark, odd_dir, "lake_sessions")
     root = str(tmp_path / "lake")
