@@ -116,29 +116,39 @@ def _shingle_sets(size: int):
     return run
 
 
-SHINGLE_BLOCKS = "bucket int, keys binary, rows binary, docs binary"
+SHINGLE_BLOCKS = "bucket int, keys binary, rows binary, docs binary, shared binary"
 
 
 def _shingle_blocks(size: int, bits: int):
-    """All shingles of a task's documents in blocks by their first ``bits`` bits.
+    """The distinct shingles of a task's documents in blocks by their first ``bits`` bits.
 
     A block has the next 32 bits of each shingle, and its document as a place
-    in the list ``docs``.
+    in the list ``docs``.  A shingle of several documents here is counted for
+    them at once, in ``shared``, and stands in its block with the place after
+    the last, so a phrase that many documents have is small in the shuffle.
     """
     def blocks(hashes, docs):
         rows = np.repeat(np.arange(len(docs), dtype=np.uint16), [len(h) for h in hashes])
         hashes = np.concatenate(hashes)
+        order = np.argsort(hashes, kind="stable")
+        hashes, rows = hashes[order], rows[order]
+        first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        several = ~first | np.concatenate([~first[1:], [False]])
+        shared = np.bincount(rows[several], minlength=len(docs)).astype(np.int64)
+        rows = np.where(several, np.uint16(len(docs)), rows)[first]
+        hashes = hashes[first]
         bucket = (hashes >> np.uint64(64 - bits)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        low = ((hashes << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)[order]
-        bucket, rows = bucket[order], rows[order]
+        low = ((hashes << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
         cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
         ends = [*cuts[1:], len(low)]
         table = np.array(docs, np.int64).tobytes()
         return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[cuts]), pa.array([low[i:j].tobytes() for i, j in zip(cuts, ends)]),
-             pa.array([rows[i:j].tobytes() for i, j in zip(cuts, ends)]), pa.array([table] * len(cuts))],
-            ["bucket", "keys", "rows", "docs"])
+            [pa.array([*bucket[cuts], docs[0] % (1 << bits)], pa.int32()),
+             pa.array([*(low[i:j].tobytes() for i, j in zip(cuts, ends)), b""], pa.binary()),
+             pa.array([*(rows[i:j].tobytes() for i, j in zip(cuts, ends)), b""], pa.binary()),
+             pa.array([table] * (len(cuts) + 1), pa.binary()),
+             pa.array([b""] * len(cuts) + [shared.tobytes()], pa.binary())],
+            ["bucket", "keys", "rows", "docs", "shared"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, docs, held = [], [], 0
@@ -149,7 +159,7 @@ def _shingle_blocks(size: int, bits: int):
                 hashes.append(np.unique(shingle_hashes(words, size)))
                 docs.append(doc)
                 held += len(hashes[-1])
-                if held >= FLUSH_KEYS or len(docs) == 1 << 16:
+                if held >= FLUSH_KEYS or len(docs) == (1 << 16) - 1:
                     yield blocks(hashes, docs)
                     hashes, docs, held = [], [], 0
         if docs:
@@ -159,16 +169,22 @@ def _shingle_blocks(size: int, bits: int):
 
 def _shared_counts(table: pa.Table) -> pa.Table:
     """The shingle blocks of one bucket -> how many of a document's shingles others have too."""
-    keys, docs = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for own, rows, ids in zip(*(table.column(c).to_pylist() for c in ("keys", "rows", "docs"))):
+    keys, docs, known = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+    done, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for own, rows, ids, shared in zip(*(table.column(c).to_pylist() for c in ("keys", "rows", "docs", "shared"))):
+        ids, rows = np.frombuffer(ids, np.int64), np.frombuffer(rows, np.uint16)
+        if shared:
+            done.append(ids)
+            counts.append(np.frombuffer(shared, np.int64))
         keys.append(np.frombuffer(own, np.uint32))
-        docs.append(np.frombuffer(ids, np.int64)[np.frombuffer(rows, np.uint16)])
-    keys, docs = np.concatenate(keys), np.concatenate(docs)
+        known.append(rows == len(ids))
+        docs.append(ids[np.minimum(rows, len(ids) - 1)])
+    keys, docs, known = np.concatenate(keys), np.concatenate(docs), np.concatenate(known)
     order = np.argsort(keys)
     same = keys[order][1:] == keys[order][:-1]
-    shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-    ids, counts = np.unique(docs[order][shared], return_counts=True)
-    return pa.table({"doc_id": ids, "shared": counts})
+    again = (np.concatenate([same, [False]]) | np.concatenate([[False], same]))[:len(keys)] & ~known[order]
+    ids, more = np.unique(docs[order][again], return_counts=True)
+    return pa.table({"doc_id": np.concatenate([ids, *done]), "shared": np.concatenate([more, *counts])})
 
 
 def _with_enough_shared(docs: DataFrame, sets: DataFrame, size: int, num: int, den: int) -> DataFrame:
