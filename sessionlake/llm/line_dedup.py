@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sessionlake.llm.tables import stored
 
+WHITE_SPACE = " \t\n\x0b\f\r"
 WRAP_WORDS = 16
 WINDOW = 3
 
@@ -28,7 +29,7 @@ def _windows(documents: DataFrame) -> DataFrame:
     """doc_id, version, lines (positions of the window's lines), window (hash)."""
     lines = F.filter(
         F.transform(_pieces(F.col("text")), lambda p, i: F.struct(
-            i.alias("at"), F.regexp_replace(p, r"\s+$", "").alias("line"))),
+            i.alias("at"), F.rtrim(p, F.lit(WHITE_SPACE)).alias("line"))),
         lambda x: x["line"] != "")
     hashed = F.transform(lines, lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("h")))
 
