@@ -89,9 +89,9 @@ def duration_summary(batches: DataFrame) -> DataFrame:
     stats = timed.groupBy("device").agg(
         F.count(F.lit(1)).alias("sessions"), F.min("duration").alias("min_seconds"),
         F.max("duration").alias("max_seconds"), F.avg("duration").alias("avg_seconds"))
-    med = lower_median(timed, "device", "duration")
-    return stats.join(med, stats.device.eqNullSafe(med.device)).select(
-        stats.device, "sessions", "min_seconds", "max_seconds", "avg_seconds",
+    med = lower_median(timed, "device", "duration").withColumnRenamed("device", "_device")
+    return stats.join(med, F.col("device").eqNullSafe(F.col("_device"))).select(
+        "device", "sessions", "min_seconds", "max_seconds", "avg_seconds",
         F.col("median").alias("median_seconds"))
 
 
