@@ -1,7 +1,9 @@
 """Removal of passages of three lines or more that an earlier document has too.
 
-Long lines are wrapped first, so a repeated paragraph of about 50 words is
-found as well.  Every window of three consecutive lines is hashed; a window's
+Lines of more than 16 words are wrapped first, so a repeated paragraph is found
+as well.  The words themselves decide where, so after a shift the wraps of a
+repeated passage soon fall in the same places again; only where no word decides
+for 16 words does their count.  Every window of three consecutive lines is hashed; a window's
 first occurrence in order of doc_id stays, later ones go, and overlapping
 windows merge into one removed passage.
 """
@@ -17,12 +19,22 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 WRAP_WORDS = 16
 WINDOW = 3
 
+# A word that ends in one of these characters, about a quarter of all, can end a piece.
+# ASCII is listed by character and tried first, which is faster than many ranges.
+_ASCII = "".join(f"\\u{c:04x}" for c in range(128) if c % 16 < 4)
+_OTHERS = "".join(f"\\u{c:04x}-\\u{c + 3:04x}" for c in range(128, 0xE00, 16))
+ENDS = rf"[{_ASCII}]|(?![\x00-\x7F])[{_OTHERS}]"
+BLANK = r"[^\S\n]"
+# The last word can end a piece, and none of the three words after it can.
+WRAP = rf"(?<={ENDS})(?:{BLANK}++\S++(?<!{ENDS})){{3}}"
+PIECE = (rf"(?<![^\n])(?:{BLANK}*+\S++){{1,{WRAP_WORDS}}}+{BLANK}*+(?:\n|(?![\s\S]))"
+         rf"|(?:{BLANK}*+\S++(?={BLANK}++\S)(?!{WRAP})){{0,{WRAP_WORDS - 1}}}+{BLANK}*+\S++{BLANK}*+\n?+"
+         rf"|{BLANK}*+\n|{BLANK}++")
+
 
 def _pieces(text: Column) -> Column:
-    """The text cut after line ends and every WRAP_WORDS words; joined, they are the text."""
-    blank = r"[^\S\n]"
-    return F.regexp_extract_all(
-        text, F.lit(rf"(?:{blank}*+\S++){{1,{WRAP_WORDS}}}+{blank}*+\n?+|{blank}*+\n|{blank}++"), F.lit(0))
+    """The text cut after line ends and wraps, WRAP_WORDS words at most; joined, the pieces are the text."""
+    return F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
 
 
 def _windows(documents: DataFrame) -> DataFrame:
@@ -38,15 +50,16 @@ def _windows(documents: DataFrame) -> DataFrame:
             F.xxhash64(*(F.get(s, i + k)["h"] for k in range(WINDOW))).alias("window"),
             F.array(*(F.get(s, i + k)["at"] for k in range(WINDOW))).alias("lines")))
 
-    return documents.where("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("version"),
-        F.explode(F.get(F.transform(F.array(hashed), windows), F.lit(0))).alias("w")).select(
-            "doc_id", "version", "w.*")
+    # The text is hashed before the windows are dealt out, once and not for every window.
+    rows = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    rows = rows.select("doc_id", "version", F.explode_outer(
+        F.get(F.transform(F.array(hashed), windows), F.lit(0))).alias("w"))
+    return rows.where("w is not null").select("doc_id", "version", "w.*")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """doc_id, version (hash of the text), gone: positions of the lines to remove."""
-    windows = _windows(documents)
+    windows = stored(_windows(documents), "windows")
     place = F.struct("doc_id", "version", F.get("lines", F.lit(0)).alias("at"))
     repeats = stored(windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                      .where("n > 1").select("window", "first"), "repeated-windows")

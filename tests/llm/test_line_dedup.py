@@ -29,3 +29,29 @@ def test_odd_rows(spark):
     assert got == sorted([(None, None), (7, ""), (8, ""), (9, ""), (None, long), (10, "q\n"), (3, "m\nn\no"),
                           (3, "m\nn\no")], key=str)
     assert cleaned(spark, []) == []
+
+
+def test_a_passage_inside_a_line_is_found_at_any_offset(spark):
+    filler = lambda doc, n: " ".join(f"own{doc}x{i}" for i in range(n))
+    rows = [(0, f"{filler(0, 5)} {PASSAGE} {filler('end', 9)}", "", 1)]
+    rows += [(1 + n, f"{filler(1 + n, n)} {PASSAGE} {filler(f'{n}end', 20)}", "", 1) for n in range(1, 40)]
+    texts = dict(cleaned(spark, rows))
+    assert texts[0] == rows[0][1]
+    for doc, text, *_ in rows[1:]:
+        own = [w for w in text.split() if w.startswith("own")]
+        assert [w for w in texts[doc].split() if w.startswith("own")] == own
+        assert len(texts[doc].split()) <= len(own) + 60 - 33
+
+
+def test_a_passage_inside_a_line_is_found_at_any_offset(spark):
+    def line(doc, before):
+        own = [f"own{doc}x{i}" for i in range(before + 20)]
+        return " ".join([*own[:before], PASSAGE, *own[before:]])
+    rows = [(n, line(n, n), "", 1) for n in range(40)]
+    texts = dict(cleaned(spark, rows))
+    assert texts[0] == rows[0][1]
+    for n in range(1, 40):
+        words = texts[n].split()
+        assert [w for w in words if w.startswith("own")] == [f"own{n}x{i}" for i in range(n + 20)]
+        # Up to one piece at each end of the passage has words of its own line and stays.
+        assert len(words) - (n + 20) <= 20
