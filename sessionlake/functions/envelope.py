@@ -26,6 +26,17 @@ _WRAPPED_SCHEMA = T.StructType([
     T.StructField(CORRUPT_FIELD, T.StringType()),
 ])
 
+# Row images wherever they may stand, without the field that must be a number.
+_TEXT_IMAGE = T.StructType([T.StructField(name, T.StringType()) for name in TEXT_COLUMNS])
+_IMAGES_SCHEMA = T.StructType([
+    T.StructField("payload", T.StructType([T.StructField("after", _TEXT_IMAGE)])),
+    T.StructField("after", _TEXT_IMAGE),
+])
+
+_VERSIONS_SCHEMA = T.StructType([
+    T.StructField("payload", T.StructType([T.StructField("before", _TEXT_IMAGE), T.StructField("after", _TEXT_IMAGE)])),
+])
+
 # A text field that holds a JSON number: quoted before parsing, so that the
 # number keeps its spelling (1.10, 12345678.90).
 _NUMBER_FIELD = (r'("(?:' + "|".join(TEXT_COLUMNS) + r')"\s*:\s*)'
@@ -50,6 +61,16 @@ def decode_envelope(text: Column) -> Column:
     return F.from_json(F.concat(F.lit('{"message":'), quoted, F.lit(',"whole":true}')), _WRAPPED_SCHEMA, _JSON_OPTIONS)
 
 
+def decode_text_images(text: Column) -> Column:
+    """The text fields of the row image, in the payload and beside it, as ``struct<payload, after>``."""
+    return F.from_json(F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"'), _IMAGES_SCHEMA, _JSON_OPTIONS)
+
+
+def decode_row_versions(text: Column) -> Column:
+    """The text fields of a change's old and new row, as ``struct<payload: struct<before, after>>``."""
+    return F.from_json(F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"'), _VERSIONS_SCHEMA, _JSON_OPTIONS)
+
+
 def decode_key(key: Column) -> Column:
     """Parse the message key ``{"user_id": N, "session_id": "..."}``."""
     return F.from_json(key.cast("string"), KEY_SCHEMA)
@@ -65,37 +86,36 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     ``is_empty`` (no row image) and ``is_corrupt``.
     """
     text = message_text(F.col(value_col))
-    env = decode_envelope(text)
-    df = messages.withColumn("_text", text).withColumn("_env", env)
+    df = messages.withColumn("_text", text).withColumn("_env", decode_envelope(text))
     present = F.col(value_col).isNotNull()
     flagged = F.col(f"_env.{CORRUPT_FIELD}").isNotNull()
     # The parser may go on after a broken token, so flagged rows are parsed once more.
     valid = (present & F.coalesce(F.col("_env.whole"), F.lit(False)) & F.is_valid_utf8("_text")
              & (~flagged | F.get_json_object(F.col("_text"), "$").isNotNull()))
-    has_payload = valid & F.col("_env.message.payload").isNotNull()
+    df = df.withColumn("_valid", valid)
+    has_payload = F.col("_valid") & F.col("_env.message.payload").isNotNull()
     has_after = has_payload & F.col("_env.message.payload.after").isNotNull()
-    bad_field = (
+    bad_field = F.coalesce(
         has_after & flagged & F.col("_env.message.payload.after.user_id").isNull()
-        & F.get_json_object(F.col("_text"), "$.payload.after.user_id").isNotNull()
-    )
+        & F.get_json_object(F.col("_text"), "$.payload.after.user_id").isNotNull(), F.lit(False))
+    df = df.withColumn("_bad", bad_field)
     image = [
         F.when(has_after, F.col(f"_env.message.payload.after.{name}")).alias(name)
         for name in SESSION_COLUMNS
     ]
-    return (
-        df.select(
-            "*",
-            F.when(has_payload, F.col("_env.message.payload.op")).alias("op"),
-            valid.alias("valid_json"),
-            has_payload.alias("has_payload"),
-            has_after.alias("has_after"),
-            F.coalesce(bad_field, F.lit(False)).alias("bad_field"),
-            *image,
-        )
-        .withColumn("is_empty", ~F.col("has_after"))
-        .withColumn("is_corrupt", present & (~F.col("valid_json") | F.col("bad_field")))
-        .drop("_env")
+    decoded = F.struct(
+        F.when(has_payload, F.col("_env.message.payload.op")).alias("op"),
+        F.col("_valid").alias("valid_json"),
+        has_payload.alias("has_payload"),
+        has_after.alias("has_after"),
+        F.col("_bad").alias("bad_field"),
+        *image,
+        (~has_after).alias("is_empty"),
+        (present & (~F.col("_valid") | F.col("_bad"))).alias("is_corrupt"),
     )
+    # Filters on decoded columns can't pass the generator, which would put a
+    # copy of the JSON parse into each of them.
+    return df.select(*messages.columns, "_text", F.inline(F.array(decoded)))
 
 
 def failure_reason() -> Column:

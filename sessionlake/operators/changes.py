@@ -18,7 +18,7 @@ from sessionlake.functions.values import parse_instant, seconds_between, utc_dat
 from sessionlake.schemas import SESSION_COLUMNS, TEXT_COLUMNS
 from sessionlake.session import work_dir
 from sessionlake.sources.change_log import change_log_window
-from sessionlake.sources.tables import read_table
+from sessionlake.sources.tables import read_table, stored
 
 IDENTITY = ["key_user_id", "key_session_id"]
 
@@ -94,6 +94,15 @@ def change_states(messages: DataFrame) -> DataFrame:
     )
 
 
+def removed_keys(messages: DataFrame) -> DataFrame:
+    """user_id, session_id of the keys whose latest relevant change is a delete or a tombstone."""
+    d = _relevant(with_identity(with_decoded(messages)))
+    removes = F.col("value").isNull() | (F.col("op") == "d")
+    last = d.groupBy(*IDENTITY).agg(F.max(F.struct("offset", "partition", removes.alias("removed"))).alias("last"))
+    return last.where("last.removed").select(
+        F.col("key_user_id").alias("user_id"), F.col("key_session_id").alias("session_id"))
+
+
 def current_rows(states: DataFrame) -> DataFrame:
     """The live source table from state rows."""
     return states.where(~F.col("deleted")).select(
@@ -116,11 +125,12 @@ def change_history(messages: DataFrame, chunk_offsets: int = 10_000) -> DataFram
     is_version = (F.col("valid_json") & F.col("has_payload") & F.col("op").isin(UPSERT_OPS)
                   & F.col("has_after"))
     is_end = F.col("value").isNull() | (F.col("valid_json") & F.col("has_payload") & (F.col("op") == "d"))
-    rel = d.where(is_version | is_end).select(
+    # Read several times below, so the log is decoded once and written out.
+    rel = stored(d.where(is_version | is_end).select(
         *IDENTITY, "partition", "offset", "timestamp", is_version.alias("is_version"),
         F.struct(*[F.col(c) for c in SESSION_COLUMNS]).alias("img"),
         F.floor(F.col("offset") / chunk_offsets).alias("chunk"),
-    ).repartition(*IDENTITY, "chunk")
+    ), "relevant-changes").repartition(*IDENTITY, "chunk")
     by_key = Window.partitionBy(*IDENTITY).orderBy("chunk")
     # The last message of the previous non-empty chunk of the same key.
     carry = (rel.groupBy(*IDENTITY, "chunk")
@@ -332,13 +342,13 @@ SELECT CAST("timestamp" AS DATE) AS day,
 FROM ({DECODED_SQL}) GROUP BY ALL
 """
 
-_RELEVANT = f"""
+RELEVANT_SQL = f"""
 SELECT * FROM ({DECODED_SQL})
 WHERE value IS NULL OR (valid_json AND has_payload AND op IN ('c', 'r', 'u', 'd'))
 """
 
 CHANGE_LOG_CURRENT_STATE_SQL = f"""
-WITH r AS ({_RELEVANT}),
+WITH r AS ({RELEVANT_SQL}),
 last AS (SELECT *, row_number() OVER (PARTITION BY key_user_id, key_session_id
                                       ORDER BY "offset" DESC, "partition" DESC) AS rn FROM r)
 SELECT key_user_id AS user_id, key_session_id AS session_id, traffic_source, session_start,
