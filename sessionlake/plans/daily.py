@@ -22,6 +22,8 @@ from sessionlake.session import shared_root
 from sessionlake.sources.change_log import change_log_window
 from sessionlake.sources.jdbc import mart_jdbc_write
 from sessionlake.sources.lake import lake_day_scan, lake_scan, lake_write, read_partitioned, write_partitioned
+from sessionlake.sources.rewrite import rewrite_days
+from sessionlake.sources.tables import stored
 
 LAKE_COLUMNS = [f.name for f in LAKE_SCHEMA.fields]
 
@@ -144,15 +146,17 @@ def dedupe_lake_days(spark: SparkSession, lake_root: str) -> DataFrame:
     """Collapse rerun copies in the lake, rewriting only the days that held copies.
 
     Returns each distinct row with its number of copies, as found before the
-    rewrite.  The distinct rows are checkpointed first, so the rewrite reads
-    the checkpoint and never the partitions it replaces.
+    rewrite.  Days with copies are found by hashes of their rows; only these
+    days' rows are then compared and counted.
     """
-    shared_root(spark)
-    counted = distinct_rows(lake_scan(spark, lake_root)).checkpoint()
-    dirty_days = counted.where(F.col("copies") > 1).select("event_date").distinct()
-    rewrite = counted.join(dirty_days, "event_date", "left_semi").select(*LAKE_COLUMNS)
-    lake_write(rewrite, lake_root, mode="replace")
-    return counted.select(*LAKE_COLUMNS, "copies")
+    lake = lake_scan(spark, lake_root)
+    repeats = lake.groupBy("event_date", F.xxhash64(*LAKE_COLUMNS)).count().where(F.col("count") > 1)
+    days = [r.event_date for r in repeats.select("event_date").distinct().collect()]
+    held = F.col("event_date").isin(days)
+    counted = stored(distinct_rows(lake.where(held)), "lake-copies").select(*LAKE_COLUMNS, "copies")
+    if days:
+        rewrite_days(spark, lake_root, days, lambda rows: rows.distinct())
+    return counted.union(lake_scan(spark, lake_root).where(~held).select(*LAKE_COLUMNS, F.lit(1).cast("long")))
 
 
 def to_lake_text(sessions: DataFrame, day) -> DataFrame:

@@ -53,6 +53,10 @@ LAKE_SCHEMA = T.StructType(
     + [T.StructField("event_date", T.DateType())]
 )
 
+# What lake files may hold beyond the lake's columns: the message that a row was repaired from.
+ORIGIN = ["partition", "offset"]
+LANDED_SCHEMA = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in ORIGIN] + LAKE_SCHEMA.fields)
+
 SESSION_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("session_id", T.StringType()),
@@ -85,6 +89,21 @@ RUN_SCHEMA = T.StructType([
     T.StructField("finished_at", T.TimestampType()),
 ])
 
+PUBLISHED_SCHEMA = T.StructType([
+    T.StructField("load_date", T.DateType()),
+    T.StructField("mart", T.StringType()),
+    T.StructField("dim_value", T.StringType()),
+    T.StructField("row_count", T.IntegerType()),
+    T.StructField("amount", T.DoubleType()),
+])
+
+LAKE_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("event_date", T.DateType()),
+    T.StructField("bytes", T.LongType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
 PRODUCT_SCHEMA = T.StructType([
     T.StructField("product", T.StringType()),
     T.StructField("price_factor", T.IntegerType()),
@@ -99,6 +118,8 @@ TABLE_SCHEMAS = {
     "session_batches": BATCH_SCHEMA,
     "ingest_runs": RUN_SCHEMA,
     "product_lines": PRODUCT_SCHEMA,
+    "published_marts": PUBLISHED_SCHEMA,
+    "lake_files": LAKE_FILE_SCHEMA,
 }
 
 # Source-table limits, in characters: column -> maximum length.

@@ -9,6 +9,9 @@ from sessionlake.functions.values import day_literal
 from sessionlake.schemas import LAKE_SCHEMA
 from sessionlake.session import ensure_utc
 
+# Folders of rewrites in progress; readers of the lake pass over names that start with "_".
+COPY_PREFIX = "_rewrite-"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
@@ -25,8 +28,31 @@ def read_partitioned(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
-def lake_scan(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitioned(spark, root, LAKE_SCHEMA)
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def unfinished_copies(spark: SparkSession, root: str) -> list[str]:
+    """Complete copies of lake days that have yet to replace them (see ``sources.rewrite``)."""
+    copies = [f"{root}/{name}" for name in folder_names(spark, root) if name.startswith(COPY_PREFIX)]
+    return [c for c in copies if path_exists(spark, f"{c}/days/_SUCCESS") and not path_exists(spark, f"{c}/_DONE")]
+
+
+def copied_days(spark: SparkSession, copy: str) -> list:
+    return [r.event_date for r in spark.read.schema("event_date date").parquet(f"{copy}/days").collect()]
+
+
+def lake_scan(spark: SparkSession, root: str, schema=LAKE_SCHEMA) -> DataFrame:
+    """All rows of the lake.  Days whose rewrite was stopped are read from its complete copy."""
+    lake = read_partitioned(spark, root, schema)
+    for copy in unfinished_copies(spark, root):
+        own = F.coalesce(F.col("event_date").isin(copied_days(spark, copy)), F.lit(False))
+        lake = lake.where(~own).unionByName(read_partitioned(spark, f"{copy}/rows", schema))
+    return lake
 
 
 def lake_day_scan(spark: SparkSession, root: str, day) -> DataFrame:
@@ -37,13 +63,6 @@ def lake_day_scan(spark: SparkSession, root: str, day) -> DataFrame:
     return lake_scan(spark, root).where(F.col("event_date") == day_literal(day))
 
 
-def _data_files(spark: SparkSession, folder: str) -> set[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return {f.getPath().getName() for f in fs.listStatus(path)} if fs.exists(path) else set()
-
-
 def write_partitioned(df: DataFrame, root: str, partition_by: list[str], mode: str = "replace",
                       sort_by: list[str] | None = None, cluster: bool = False,
                       replaced: list[str] | None = None) -> None:
@@ -73,12 +92,12 @@ def write_partitioned(df: DataFrame, root: str, partition_by: list[str], mode: s
     else:
         writer = writer.mode("append")
     spark = df.sparkSession
-    before = {p: _data_files(spark, f"{root}/{p}") for p in replaced or []}
+    before = {p: set(folder_names(spark, f"{root}/{p}")) for p in replaced or []}
     writer.parquet(root)
     nothing = df.limit(0).drop(*partition_by)
     for partition, files in before.items():
         # A partition with new rows has new files only.
-        if files & _data_files(spark, f"{root}/{partition}") - {"_SUCCESS"}:
+        if files & set(folder_names(spark, f"{root}/{partition}")) - {"_SUCCESS"}:
             nothing.write.mode("overwrite").parquet(f"{root}/{partition}")
 
 
@@ -92,6 +111,8 @@ def lake_write(df: DataFrame, root: str, mode: str = "replace", files_per_day: i
     instead of one small file from every input task.  ``days`` are replaced
     even if they get no rows.
     """
+    if unfinished_copies(df.sparkSession, root):
+        raise RuntimeError(f"a rewrite of {root} was stopped; run finish_rewrites of sessionlake.sources.rewrite first")
     rows = df.select(*[f.name for f in LAKE_SCHEMA.fields])
     if files_per_day:
         spread = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_day))
