@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["change_messages", "session_batches", "lake_sessions", "ingest_runs", "product_lines"]
+TABLES = ["change_messages", "session_batches", "lake_sessions", "ingest_runs", "product_lines", "published_marts",
+          "lake_files"]
 
 
 def data_root() -> str:
