@@ -357,6 +357,8 @@ SELECT key_user_id AS user_id, key_session_id AS session_id, traffic_source, ses
 FROM last WHERE rn = 1 AND value IS NOT NULL AND op IN ('c', 'r', 'u') AND has_after
 """
 
+CURRENT_STATE_SQL = f"SELECT * EXCLUDE last_timestamp FROM ({CHANGE_LOG_CURRENT_STATE_SQL})"
+
 SESSION_CHANGE_HISTORY_SQL = f"""
 WITH r AS (
   SELECT *, (valid_json AND has_payload AND op IN ('c','r','u') AND has_after) AS is_version,

@@ -94,6 +94,23 @@ def resume_points(runs: DataFrame) -> DataFrame:
             .groupBy("topic", "partition").agg(F.max("until_offset").alias("resume_at")))
 
 
+def collected_points(runs: DataFrame) -> dict[tuple[str, int], int]:
+    """The resume points by topic and partition: one entry for each partition of the topics."""
+    return {(r.topic, r.partition): r.resume_at for r in resume_points(runs).collect() if r.resume_at is not None}
+
+
+def messages_after(messages: DataFrame, points: dict[tuple[str, int], int]) -> DataFrame:
+    """Messages from each partition's offset in ``points`` on; all of a partition that isn't there.
+
+    The offsets are literals, so a reader of files skips what lies before them.
+    """
+    known, later = F.lit(False), F.lit(False)
+    for (topic, partition), offset in points.items():
+        own = (F.col("topic") == topic) & (F.col("partition") == partition)
+        known, later = known | own, later | (own & (F.col("offset") >= offset))
+    return messages.where(later | ~known)
+
+
 def ingest_resume(spark: SparkSession, messages: DataFrame, runs: DataFrame, lake_root: str,
                   runs_root: str, run_day=None) -> DataFrame:
     """Read only messages after each partition's last committed offset.
@@ -102,13 +119,11 @@ def ingest_resume(spark: SparkSession, messages: DataFrame, runs: DataFrame, lak
     recorded with its offset range.  The run is recorded only after the lake
     append has committed, so a failure in between makes the next run read
     the range again: delivery is at least once.  ``incremental_ingest`` in
-    ``sessionlake.streaming.jobs`` is the exactly-once path.  The resume
-    table has one row per topic partition; Spark broadcasts it after
-    measuring it.
+    ``sessionlake.streaming.jobs`` is the exactly-once path.  ``messages`` may
+    come from ``change_log_kafka`` with the same resume points, which reads
+    nothing before them.
     """
-    points = resume_points(runs)
-    todo = (messages.join(points, ["topic", "partition"], "left")
-            .where(F.col("resume_at").isNull() | (F.col("offset") >= F.col("resume_at"))))
+    todo = messages_after(messages, collected_points(runs))
     shared_root(spark)
     # Rows and recorded offsets come from this one read, as messages may arrive meanwhile.
     read = with_decoded(todo).select("topic", "partition", "offset", "has_after", *SESSION_COLUMNS,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,8 @@ def _epoch_ms(value) -> int:
     return int(ts.timestamp() * 1000)
 
 
-def kafka_options(bootstrap: str, topic: str, since=None,
-                  extra: dict | None = None) -> dict:
+def kafka_options(bootstrap: str, topic: str, since=None, extra: dict | None = None,
+                  offsets: dict[tuple[str, int], int] | None = None, partitions: int = 0) -> dict:
     """Reader options for one topic, from message time ``since`` when asked.
 
     Without bounds the whole retained topic is read (earliest to latest).
@@ -56,9 +57,16 @@ def kafka_options(bootstrap: str, topic: str, since=None,
     none.  ``until`` is left to the exact filter on message time, because a
     message may have an earlier time than one before it.  Offsets that have
     expired since they were planned fail the read instead of being skipped.
+
+    ``offsets`` starts each of the topic's ``partitions`` at its own offset, by
+    (topic, partition); those not in it start at the earliest.
     """
     opts = {"kafka.bootstrap.servers": bootstrap, "subscribe": topic, "failOnDataLoss": "true"}
-    if since is None:
+    if offsets is not None:
+        # -2 is the earliest offset.
+        count = max([partitions, *(p + 1 for t, p in offsets if t == topic)])
+        opts["startingOffsets"] = json.dumps({topic: {str(p): offsets.get((topic, p), -2) for p in range(count)}})
+    elif since is None:
         opts["startingOffsets"] = "earliest"
     else:
         opts["startingTimestamp"] = str(_epoch_ms(since))
@@ -69,7 +77,8 @@ def kafka_options(bootstrap: str, topic: str, since=None,
 
 
 def change_log_kafka(spark: SparkSession, bootstrap: str, topic: str, since=None, until=None,
-                     extra: dict | None = None) -> DataFrame:
+                     extra: dict | None = None, offsets: dict[tuple[str, int], int] | None = None,
+                     partitions: int = 0) -> DataFrame:
     """Batch read of a Kafka topic (needs the Kafka connector on the classpath)."""
-    reader = spark.read.format("kafka").options(**kafka_options(bootstrap, topic, since, extra))
+    reader = spark.read.format("kafka").options(**kafka_options(bootstrap, topic, since, extra, offsets, partitions))
     return change_log_window(reader.load(), since, until)

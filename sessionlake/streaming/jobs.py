@@ -10,8 +10,13 @@ its own effect instead of adding to it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from sessionlake.functions.envelope import failure_reason, with_decoded
 from sessionlake.functions.values import parse_amount, utc_date
@@ -26,18 +31,18 @@ from sessionlake.sources.lake import path_exists
 from sessionlake.streaming.source import table_stream
 
 LAKE_COLUMNS = [f.name for f in LAKE_SCHEMA.fields]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DEDUPE_BUCKETS = 64   # of a topic partition; each is one group of the state store
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True, query_name: str | None = None):
+def _run(query_builder, checkpoint: str, available_now: bool = True, wait: bool = True):
     """Start a stream with its checkpoint; with ``available_now`` drain what is
     there in as many micro-batches as the source allows, then stop."""
     writer = query_builder.option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
-    if available_now:
+    if available_now and wait:
         query.awaitTermination()
     return query
 
@@ -80,17 +85,6 @@ def hourly_device_counts(stream: DataFrame, watermark: str | None = None) -> Dat
                       "device", "sessions")
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the snapshot folders ``<root>/version=N``, ascending."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
-                  if s.isDirectory() and s.getPath().getName().startswith("version="))
-
-
 def _changed_rows_writer(table: KeyedTable):
     """foreachBatch writer for update-mode results: the rows that a batch changed."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -147,7 +141,8 @@ def streaming_purchases(stream: DataFrame, root: str, checkpoint: str, available
 
 # ---------------------------------------------------------- current state
 
-def streaming_current_state(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+def streaming_current_state(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                            wait: bool = True):
     """Merge every micro-batch of changes into the keyed table at ``root``.
 
     The merge keeps the latest offset per key, so a batch replayed after a
@@ -156,7 +151,21 @@ def streaming_current_state(stream: DataFrame, root: str, checkpoint: str, avail
     def write(batch: DataFrame, batch_id: int) -> None:
         state_table(root).append(change_states(batch))
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now, wait)
+
+
+def compacted_current_state(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> int:
+    """Drain the stream into the keyed table and compact it again and again meanwhile.
+
+    Returns how often the table was compacted before the stream had ended.
+    """
+    table, runs = state_table(root), 0
+    query = streaming_current_state(stream, root, checkpoint, wait=False)
+    while not query.awaitTermination(1):
+        runs += table.compact(spark)
+    table.compact(spark)
+    table.clear_compacted(spark)
+    return runs
 
 
 def read_current_state(spark: SparkSession, root: str) -> DataFrame:
@@ -165,34 +174,45 @@ def read_current_state(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- deduplication
 
+class FirstCopies(StatefulProcessor):
+    """Passes a bucket's messages that no earlier batch had; their digests are the state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", "digest binary", "offset long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows)).sort_values("offset")
+        passed = batch["value"].isna().to_numpy()
+        for i in np.flatnonzero(~passed & ~batch["digest"].duplicated().to_numpy()):
+            digest = (batch["digest"].iat[i],)
+            if not self.seen.containsKey(digest):
+                self.seen.updateValue(digest, (int(batch["offset"].iat[i]),))
+                passed[i] = True
+        yield batch.loc[passed, MESSAGE_SCHEMA.names]
+
+    def close(self) -> None:
+        pass
+
+
 def streaming_dedupe(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Pass each distinct message once; tombstones always pass.
 
     A message is a copy when an earlier offset of its partition has equal key
-    and value bytes.  Each batch keeps its earliest copy per (partition,
-    key, value digest), drops those already seen in earlier batches, and
-    records the new digests under its batch id.
+    and value bytes.  Digests of what has passed are kept in Spark's state
+    store, where a batch looks up its own messages only.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tomb = batch.where(F.col("value").isNull())
-        msgs = batch.where(F.col("value").isNotNull()).withColumn("digest", F.sha2("value", 256))
-        first = (msgs.groupBy("partition", "key", "digest")
-                 .agg(F.min(F.struct("offset", "topic", "value", "timestamp", "timestampType")).alias("m"))
-                 .select("partition", "key", "digest", "m.*"))
-        seen_root = f"{root}/seen"
-        prior = [v for v in _versions(spark, seen_root) if v < batch_id]
-        if prior:
-            seen = spark.read.parquet(*[f"{seen_root}/version={v}" for v in prior])
-            first = first.join(seen, ["partition", "key", "digest"], "left_anti")
-        first = first.persist()
-        first.select("partition", "key", "digest").write.mode("overwrite").parquet(f"{seen_root}/version={batch_id}")
-        out = first.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType") \
-            .unionByName(tomb)
-        out.write.mode("overwrite").parquet(f"{root}/messages/version={batch_id}")
-        first.unpersist()
-
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    spark = stream.sparkSession
+    digest = F.unhex(F.sha2(F.concat(F.sha2("key", 256), F.sha2("value", 256)), 256))
+    bucket = F.pmod(F.xxhash64("key", "value"), F.lit(DEDUPE_BUCKETS))
+    passed = (stream.withColumn("digest", digest).withColumn("bucket", bucket).groupBy("topic", "partition", "bucket")
+              .transformWithStateInPandas(FirstCopies(), MESSAGE_SCHEMA, outputMode="append", timeMode="none"))
+    before = spark.conf.get(STATE_STORE)
+    # A query keeps the settings that it starts with.
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return _run(passed.writeStream.format("parquet").option("path", f"{root}/messages"), checkpoint, available_now)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_deduped(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,8 @@ No broker, database or object store runs in the tests; these check the
 options the jobs hand to Spark's connectors.
 """
 
+import json
+
 from sessionlake.sources.change_log import kafka_options
 from sessionlake.sources.jdbc import jdbc_options
 from sessionlake.sources.object_store import object_store_options
@@ -23,6 +25,11 @@ def test_kafka_time_window_in_epoch_millis():
     assert opts["endingOffsets"] == "latest" and opts["failOnDataLoss"] == "true"
 
 
+def test_kafka_starts_at_the_given_offsets():
+    opts = kafka_options("broker:9092", "t", offsets={("t", 0): 17, ("t", 2): 5, ("other", 7): 1}, partitions=4)
+    assert json.loads(opts["startingOffsets"]) == {"t": {"0": 17, "1": -2, "2": 5, "3": -2}}
+
+
 def test_jdbc_options_carry_batching():
     # Placeholder URL and credentials, made up for the test.
     opts = jdbc_options("jdbc:clickhouse://marts:8123/analytics", "data_mart_device", user="u", password="p",

@@ -126,12 +126,10 @@ def test_small_batch_writes_only_its_own_rows(spark, odd_dir, tmp_path):
     msgs = read_table(spark, odd_dir, "change_messages")
     root = str(tmp_path / "state")
     upsert_current_table(spark, msgs, root)
-    folder = os.path.join(root, "generation=0")
-    before = {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder) if f.endswith(".parquet")}
+    before = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
     upsert_current_table(spark, msgs.where("offset < 20"), root)
-    files = {f for f in os.listdir(folder) if f.endswith(".parquet")}
-    assert all(os.stat(os.path.join(folder, f)).st_mtime_ns == t for f, t in before.items())
-    new = spark.read.parquet(*(os.path.join(folder, f) for f in files - before.keys()))
+    assert all(f.stat().st_mtime_ns == t for f, t in before.items())
+    new = spark.read.parquet(*(str(f) for f in tmp_path.rglob("*.parquet") if f not in before))
     assert 0 < new.count() <= msgs.where("offset < 20").count()
 
 
@@ -140,16 +138,35 @@ def test_compaction_keeps_rows_also_when_interrupted(spark, odd_dir, tmp_path):
     root = str(tmp_path / "state")
     rows = sorted(upsert_current_table(spark, msgs, root).collect())
     upsert_current_table(spark, msgs, root)
-    # A generation without its success marker stands for a compaction that was stopped.
-    spark.range(1).write.parquet(f"{root}/generation=1")
-    os.remove(f"{root}/generation=1/_SUCCESS")
+    # Folders without their success marker stand for a compaction and a write that were stopped.
+    for name in ("compacted-1", "changes-2"):
+        spark.range(1).write.parquet(f"{root}/{name}")
+        os.remove(f"{root}/{name}/_SUCCESS")
     assert sorted(upsert_current_table(spark, msgs.limit(0), root).collect()) == rows
     table = state_table(root)
-    table.compact(spark)
-    assert spark.read.parquet(f"{root}/generation=2").count() == table.rows(spark).count()
+    assert table.compact(spark) and not table.compact(spark)
+    table.clear_compacted(spark)
+    every_file = spark.read.schema(table.schema).option("recursiveFileLookup", "true").parquet(root)
+    assert every_file.where("session_id is not null").count() == table.rows(spark).where("session_id is not null").count()
     assert sorted(upsert_current_table(spark, msgs.where("offset < 20"), root).collect()) == rows
 
 
+def test_changes_written_during_a_compaction_are_kept(spark, odd_dir, tmp_path):
+    msgs = read_table(spark, odd_dir, "change_messages")
+    top = msgs.agg(F.max("offset")).first()[0] // 2
+    root = str(tmp_path / "state")
+    upsert_current_table(spark, msgs.where(F.col("offset") < top), root)
+    upsert_current_table(spark, msgs.where(F.col("offset") >= top), root)
+    rows = sorted(state_table(root).rows(spark).collect())
+    # The second write ends after the compaction.
+    os.rename(f"{root}/changes-1/_SUCCESS", tmp_path / "later")
+    assert state_table(root).compact(spark)
+    os.rename(tmp_path / "later", f"{root}/changes-1/_SUCCESS")
+    assert sorted(state_table(root).rows(spark).collect()) == rows
+    state_table(root).clear_compacted(spark)
+    assert sorted(state_table(root).rows(spark).collect()) == rows
+
+
 def test_dedupe_rewrites_only_days_with_copies(spark, odd_dir, tmp_path):
     lake = read_table(spark, odd_dir, "lake_sessions")
     root = str(tmp_path / "lake")
