@@ -6,9 +6,12 @@ import re
 from sessionlake.llm.decontamination import contained_items, without_benchmark_items
 
 
-def shingles(text):
-    words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+def words_of(text):
+    return re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def shingles(words, size=5):
+    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
 def made_up():
@@ -32,10 +35,11 @@ def test_pairs_equal_a_plain_search(spark):
     docs, items = made_up()
     expected = set()
     for item, text, _ in items:
-        own = shingles(text)
+        size = len(words_of(text)) if len(words_of(text)) in (3, 4) else 5
+        own = shingles(words_of(text), size)
         for doc, body, _ in docs:
-            shared = len(own & shingles(body))
-            if own and None not in (item, doc) and item != 90 and 5 * shared >= 4 * len(own):
+            shared = len(own & shingles(words_of(body), size))
+            if own and None not in (item, doc) and 5 * shared >= 4 * len(own):
                 expected.add((doc, item, shared, len(own)))
     df = spark.createDataFrame(docs, "doc_id long, text string, shingle int")
     benchmark = spark.createDataFrame(items, "item_id long, text string, part string")
@@ -48,6 +52,15 @@ def test_pairs_equal_a_plain_search(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(d) for d, *_ in docs if d not in leaks)
 
 
+def test_short_and_equal_items(spark):
+    docs = spark.createDataFrame([(1, "so: What is the capital, they ask"), (2, "what is the"), (3, "capital what"),
+                                  (4, "the capital")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "What is the capital?"), (8, "what is the capital"), (9, "the capital")],
+                                  "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contained_items(docs, items).collect()}
+    assert found == {(1, 7), (1, 8), (4, 9)}
+
+
 def test_empty_tables(spark):
     docs, items = made_up()
     df = spark.createDataFrame(docs, "doc_id long, text string, shingle int")
