@@ -9,8 +9,10 @@ another page has too becomes a revisit record without the payload.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import struct
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,15 +30,19 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seek table
 INDEX = "page_id long, file string, frame int, frame_start long, frame_bytes long, start long, length long"
 
 
-def _record(page_id, url, html, digest: str, refers_to) -> bytes:
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+def _record(page_id, url, html, digest: str, refers_to, written: str) -> bytes:
     """One WARC record; the headers of a revisit keep the size of the absent payload."""
     payload = (html or "").encode() if refers_to is None else b""
-    headers = [("WARC-Type", "response" if refers_to is None else "revisit"),
-               ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Target-URI", (url or "").replace("\n", "%0A").replace("\r", "%0D")),
+    record_id = f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"
+    headers = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", record_id),
+               ("WARC-Date", written), ("WARC-Target-URI", (url or "").replace("\n", "%0A").replace("\r", "%0D")),
                ("WARC-Payload-Digest", f"sha1:{digest}"), ("X-Payload-Length", len((html or "").encode())),
                ("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload))]
     if refers_to is not None:
-        headers.append(("WARC-Refers-To", f"<urn:page:{refers_to}>"))
+        headers += [("WARC-Refers-To", f"<urn:page:{refers_to}>"), ("WARC-Profile", REVISIT_PROFILE)]
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers) + "\r\n").encode() + payload + b"\r\n\r\n"
 
 
@@ -105,6 +111,8 @@ def _written(folder: str):
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                           [c.split()[0] for c in INDEX.split(", ")])
 
+    written = f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None
         for batch in batches:
@@ -112,7 +120,7 @@ def _written(folder: str):
                 page_id, url, html, digest, refers_to = (v.as_py() for v in row)
                 bundle = bundle or Bundle(folder)
                 digest = base64.b32encode(bytes.fromhex(digest)).decode()
-                bundle.add(page_id, _record(page_id, url, html, digest, refers_to))
+                bundle.add(page_id, _record(page_id, url, html, digest, refers_to, written))
                 if bundle.size >= BUNDLE_BYTES:
                     bundle.close()
                     yield index_batch(bundle.index)
