@@ -18,6 +18,8 @@ from sessionlake.llm.packing import packed_sequences
 from sessionlake.llm.quality import passing_quality
 from sessionlake.llm.tables import stored
 
+LEAST_WORDS = 50   # as the quality rules ask of a whole document
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -25,8 +27,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that an earlier one has too."""
+    """Documents without passages that an earlier one has too, if enough words are left of them."""
     cut = without_repeated_lines(docs)
+    cut = cut.where((F.col("n_lines_removed") == 0) | (F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= LEAST_WORDS))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
