@@ -4,33 +4,68 @@ from __future__ import annotations
 
 import functools
 import re
+import unicodedata
+from array import array
+from itertools import islice
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
 WIDE_SPACE = re.compile(r"\s ")
+# How the tokenizers that drop white space split their text, before letters are lowered.
+PIECES = regex.compile(r"'[sStTmMdD]|'[rR][eE]|'[vV][eE]|'[lL][lL]|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+# Byte-level tokenizers write printable bytes as themselves, all others as the characters from 256 on.
+_OTHERS = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(_OTHERS)}
 
 
 class WordIds(dict):
     """Word -> its ids as little-endian 32-bit integers; kept for a worker's later tasks.
 
-    For tokenizers that drop white space, so that a text's ids are those of its
-    space-separated parts.  Ids don't depend on what is cached.
+    For byte-level tokenizers that drop white space, so that a text's ids are those of its
+    space-separated parts.  A new word is cut where the tokenizer cuts it, so
+    that words with other punctuation or capitals share what they have in common.
+    Ids don't depend on what is cached.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            for old in list(islice(self, CACHED_WORDS // 2)):
+                del self[old]
+        if "<|" in word:
+            pieces = None
+        elif word.isascii():
+            pieces = ASCII_PIECES.findall(word.lower())
+        elif "\u0130" not in word and unicodedata.is_normalized("NFC", word):
+            pieces = [p.lower() if p.isascii() else p for p in PIECES.findall(word)]
+        else:
+            pieces = None
+        if pieces is None:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        elif pieces == [word]:
+            ids = self.of_piece(word)
+        else:
+            ids = b"".join([self[p] for p in pieces])
         self[word] = ids
         return ids
 
+    def of_piece(self, piece: str) -> bytes:
+        """Ids of what the tokenizer takes as one piece: no need to look for others in it."""
+        if not piece.isascii():
+            piece = self.tokenizer.normalizer.normalize_str(piece).encode().decode("latin-1")
+        if not (piece.isascii() and piece.isprintable()):
+            piece = piece.translate(BYTE_SYMBOLS)
+        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+
     def of_text(self, text: str | None) -> np.ndarray:
         return np.frombuffer(b"".join([self[word] for word in (text or "").split(" ")]), "<u4")
 
