@@ -4,15 +4,13 @@ Two documents link when their shingle sets are at least ``similarity`` alike;
 a group is everything that links connect.  No link is lost and no pair of
 documents is written out:
 
-1. Similar sets share at least one of any (n - needed + 1) of their n shingles.
-   A document with so many shingles that no other document has is left alone.
-2. Each other set is cut by hash range into more parts than two similar sets can
+1. Each set is cut by hash range into more parts than two similar sets can
    differ in, so similar sets agree on a whole part.  Sets that agree on a
    part form a candidate cluster.
-3. A cluster is laid out in tiles of two size bands.  In a tile, bit counts of
+2. A cluster is laid out in tiles of two size bands.  In a tile, bit counts of
    hashed bitmaps bound each pair's overlap from above, and what the bound
    leaves is intersected exactly.  Pairs already connected are skipped.
-4. The links of all tiles give the groups.
+3. The links of all tiles give the groups.
 
 Documents with equal sets count as one throughout, so large groups of copies
 cost no more than one document.
@@ -116,90 +114,6 @@ def _shingle_sets(size: int):
     return run
 
 
-SHINGLE_BLOCKS = "bucket int, keys binary, rows binary, docs binary, shared binary"
-
-
-def _shingle_blocks(size: int, bits: int):
-    """The distinct shingles of a task's documents in blocks by their first ``bits`` bits.
-
-    A block has the next 32 bits of each shingle, and its document as a place
-    in the list ``docs``.  A shingle of several documents here is counted for
-    them at once, in ``shared``, and stands in its block with the place after
-    the last, so a phrase that many documents have is small in the shuffle.
-    """
-    def blocks(hashes, docs):
-        rows = np.repeat(np.arange(len(docs), dtype=np.uint16), [len(h) for h in hashes])
-        hashes = np.concatenate(hashes)
-        order = np.argsort(hashes, kind="stable")
-        hashes, rows = hashes[order], rows[order]
-        first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-        several = ~first | np.concatenate([~first[1:], [False]])
-        shared = np.bincount(rows[several], minlength=len(docs)).astype(np.int64)
-        rows = np.where(several, np.uint16(len(docs)), rows)[first]
-        hashes = hashes[first]
-        bucket = (hashes >> np.uint64(64 - bits)).astype(np.int32)
-        low = ((hashes << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
-        cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-        ends = [*cuts[1:], len(low)]
-        table = np.array(docs, np.int64).tobytes()
-        return pa.RecordBatch.from_arrays(
-            [pa.array([*bucket[cuts], docs[0] % (1 << bits)], pa.int32()),
-             pa.array([*(low[i:j].tobytes() for i, j in zip(cuts, ends)), b""], pa.binary()),
-             pa.array([*(rows[i:j].tobytes() for i, j in zip(cuts, ends)), b""], pa.binary()),
-             pa.array([table] * (len(cuts) + 1), pa.binary()),
-             pa.array([b""] * len(cuts) + [shared.tobytes()], pa.binary())],
-            ["bucket", "keys", "rows", "docs", "shared"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, docs, held = [], [], 0
-        for batch in batches:
-            for doc, words in zip(batch.column("doc_id").to_pylist(), word_hashes(batch.column("text"))):
-                if doc is None or not len(words):
-                    continue
-                hashes.append(np.unique(shingle_hashes(words, size)))
-                docs.append(doc)
-                held += len(hashes[-1])
-                if held >= FLUSH_KEYS or len(docs) == (1 << 16) - 1:
-                    yield blocks(hashes, docs)
-                    hashes, docs, held = [], [], 0
-        if docs:
-            yield blocks(hashes, docs)
-    return run
-
-
-def _shared_counts(table: pa.Table) -> pa.Table:
-    """The shingle blocks of one bucket -> how many of a document's shingles others have too."""
-    keys, docs, known = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-    done, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for own, rows, ids, shared in zip(*(table.column(c).to_pylist() for c in ("keys", "rows", "docs", "shared"))):
-        ids, rows = np.frombuffer(ids, np.int64), np.frombuffer(rows, np.uint16)
-        if shared:
-            done.append(ids)
-            counts.append(np.frombuffer(shared, np.int64))
-        keys.append(np.frombuffer(own, np.uint32))
-        known.append(rows == len(ids))
-        docs.append(ids[np.minimum(rows, len(ids) - 1)])
-    keys, docs, known = np.concatenate(keys), np.concatenate(docs), np.concatenate(known)
-    order = np.argsort(keys)
-    same = keys[order][1:] == keys[order][:-1]
-    again = (np.concatenate([same, [False]]) | np.concatenate([[False], same]))[:len(keys)] & ~known[order]
-    ids, more = np.unique(docs[order][again], return_counts=True)
-    return pa.table({"doc_id": np.concatenate([ids, *done]), "shared": np.concatenate([more, *counts])})
-
-
-def _with_enough_shared(docs: DataFrame, sets: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    """The documents that have too few shingles of their own to be unlike all others."""
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    bits = max(4, min(30, (total // KEYS_PER_BUCKET).bit_length()))
-    shared = (docs.mapInArrow(_shingle_blocks(size, bits), SHINGLE_BLOCKS)
-              .groupBy("bucket").applyInArrow(_shared_counts, "doc_id long, shared long")
-              .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
-    needed = F.expr(f"(n_shingles * {num} + {den - 1}) div {den}")
-    ids = sets.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"), F.count("*").alias("texts")).join(
-        shared, "doc_id").where((F.col("shared") >= needed) | (F.col("texts") > 1)).select("doc_id")
-    return docs.join(ids, "doc_id", "left_semi")
-
-
 KEY_BLOCKS = "bucket int, keys binary, docs binary, a binary, b binary"
 
 
@@ -208,13 +122,18 @@ def _key_blocks(size: int, num: int, den: int, bits: int):
 
     Keys that repeat within the task leave it once; the documents behind them
     leave as links, so a key that many documents share is small in the shuffle.
+    A block is in order of its documents and holds the steps between them, which
+    compress well.
     """
     def blocks(keys, docs):
         keys, docs, a, b = _stars(np.concatenate(keys), np.concatenate(docs))
         bucket = (keys >> np.uint64(64 - bits)).astype(np.int32)
+        order = np.lexsort((docs, bucket))
+        keys, docs, bucket = keys[order], docs[order], bucket[order]
         cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
         ends = [*cuts[1:], len(keys)]
-        rows = [(int(bucket[i]), keys[i:j].tobytes(), docs[i:j].tobytes(), b"", b"") for i, j in zip(cuts, ends)]
+        rows = [(int(bucket[i]), keys[i:j].tobytes(), np.diff(docs[i:j], prepend=0).tobytes(), b"", b"")
+                for i, j in zip(cuts, ends)]
         step = 1 << 16
         rows += [(int(i // step) % (1 << bits), b"", b"", a[i:i + step].tobytes(), b[i:i + step].tobytes())
                  for i in range(0, len(a), step)]
@@ -244,7 +163,8 @@ def _key_blocks(size: int, num: int, den: int, bits: int):
 def _bucket_links(table: pa.Table) -> pa.Table:
     """The key blocks of one bucket -> links between documents that share a key."""
     read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    _, _, a, b = _stars(read("keys", np.uint64), read("docs", np.int64))
+    docs = [np.cumsum(np.frombuffer(steps, np.int64)) for steps in table.column("docs").to_pylist()]
+    _, _, a, b = _stars(read("keys", np.uint64), np.concatenate([np.zeros(0, np.int64), *docs]))
     return pa.table({"a": np.concatenate([a, read("a", np.int64)]), "b": np.concatenate([b, read("b", np.int64)])})
 
 
@@ -329,8 +249,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
     sets = stored(docs.mapInArrow(_shingle_sets(shingle_words), "doc_id long, n_shingles long, digest binary"),
                   "shingle-sets")
     first = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    docs = stored(_with_enough_shared(docs, sets, shingle_words, num, den), "shared-texts")
-    bits = max(4, min(30, int(64 * docs.count() / KEYS_PER_BUCKET).bit_length()))
+    # A set has fewer keys than shingles, but for very small ones.
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    bits = max(4, min(30, (total // KEYS_PER_BUCKET).bit_length()))
     shared = (docs.mapInArrow(_key_blocks(shingle_words, num, den, bits), KEY_BLOCKS)
               .groupBy("bucket").applyInArrow(_bucket_links, "a long, b long"))
     members = (first.where("first_id is not null")
