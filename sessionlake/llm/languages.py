@@ -151,10 +151,13 @@ def labelled_words(labelled: DataFrame) -> DataFrame:
     """lang, word, times in at most SAMPLE_TEXTS different texts of each language."""
     texts = labelled.where("lang is not null and text is not null").select(
         F.col("lang").cast("string"), F.col("text").cast("string"), F.xxhash64("text").alias("hash"))
-    lowest = Window.partitionBy("lang").orderBy("hash")
-    chosen = (texts.select("lang", "hash").distinct().withColumn("place", F.row_number().over(lowest))
-              .where(F.col("place") <= SAMPLE_TEXTS).select("lang", "hash"))
-    sample = texts.join(chosen, ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+    chosen = texts.select("lang", "hash").distinct()
+    # A frequent language is reduced in parts first.
+    for keys in (["lang", F.pmod("hash", F.lit(64))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= SAMPLE_TEXTS).select("lang", "hash")
+    # At most SAMPLE_TEXTS small rows a language.
+    sample = texts.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
     return (sample.select("lang", F.explode(F.split(letters(F.col("text")), " ")).alias("word"))
             .where("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("times")))
 
