@@ -258,7 +258,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
                .join(connected_components(shared), F.col("first_id") == F.col("node"))
                .select(F.col("first_id").alias("doc_id"), "n_shingles", F.col("component").alias("cluster")))
     tiles = _tiles(stored(members, "candidates"), num, den)
-    links = docs.join(tiles, "doc_id").groupBy("tile").applyInArrow(
+    # The list of tiles grows with the corpus, so it is never broadcast.
+    links = docs.join(tiles.hint("merge"), "doc_id").groupBy("tile").applyInArrow(
         _tile_links(shingle_words, num, den), "a long, b long")
     groups = connected_components(links)
     ids = first.join(groups, F.col("first_id") == F.col("node"), "left").select(
