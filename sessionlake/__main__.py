@@ -9,6 +9,9 @@ Jobs:
   load-batches   validate session batches into the source table, quarantine the rest
   load-database  append the valid rows of session batches to a source table in a database
   snapshot-day   land a database's source table as one lake day
+  purge-deleted  remove the rows of sessions that the change log has deleted
+  compact-lake   rewrite lake days that many small files make up
+  session-marts  the four marts by the day sessions started, replacing changed days
   stream-ingest  drain a change-log landing folder into the lake (resumable)
 
 Paths may be any Hadoop URI (local, HDFS, s3a://...).  Instead of
@@ -78,6 +81,15 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--split-column", help="whole-number column whose ranges are read in parallel")
     s.add_argument("--partitions", type=int, default=8, help="ranges, each over its own connection")
     database_args(s, required=True)
+    s = sub.add_parser("purge-deleted")
+    change_log_args(s)
+    s.add_argument("--lake", required=True)
+    s = sub.add_parser("compact-lake")
+    s.add_argument("--lake", required=True)
+    s.add_argument("--target-mb", type=int, default=128, help="size of a file")
+    s = sub.add_parser("session-marts")
+    change_log_args(s)
+    s.add_argument("--marts", required=True, help="folder of these marts alone")
     s = sub.add_parser("stream-ingest")
     src = s.add_mutually_exclusive_group(required=True)
     src.add_argument("--landing", help="folder where change-log files arrive")
@@ -89,7 +101,7 @@ def main(argv: list[str] | None = None) -> None:
     args = p.parse_args(argv)
 
     spark = build_session(app_name=f"sessionlake-{args.job}")
-    from sessionlake.plans import daily, loads
+    from sessionlake.plans import daily, loads, session_days, upkeep
     from sessionlake.schemas import BATCH_SCHEMA
     from sessionlake.sources.jdbc import table_snapshot_scan
     database = dict(getattr(args, "jdbc_option", []))
@@ -124,6 +136,12 @@ def main(argv: list[str] | None = None) -> None:
         source = table_snapshot_scan(spark, args.jdbc_url, args.table, args.split_column, partitions=args.partitions,
                                      **database)
         daily.snapshot_to_lake(spark, source, args.lake, args.day)
+    elif args.job == "purge-deleted":
+        upkeep.purge_deleted_sessions(spark, messages(), args.lake)
+    elif args.job == "compact-lake":
+        upkeep.compact_lake_days(spark, args.lake, args.target_mb << 20)
+    elif args.job == "session-marts":
+        session_days.update_session_day_marts(spark, messages(), args.marts)
     elif args.job == "stream-ingest":
         from sessionlake.streaming.jobs import incremental_ingest
         from sessionlake.streaming.source import change_stream, kafka_change_stream

@@ -41,3 +41,16 @@ def test_database_jobs(spark, tmp_path, monkeypatch):
     main(["load-database", "--batches", f"{data}/session_batches.parquet", "--table", "sessions", *access])
     rows = loads.counted_rows(spark.read.schema(BATCH_SCHEMA).parquet(f"{data}/session_batches.parquet"))
     assert written["sessions"] == (loads.accepted_rows(rows).count(), "writer")
+
+
+def test_upkeep_jobs(spark, tmp_path):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    log, lake, marts = f"{data}/change_messages.parquet", str(tmp_path / "lake"), str(tmp_path / "marts")
+    main(["backfill-lake", "--messages", log, "--lake", lake])
+    rows = lake_scan(spark, lake).count()
+    main(["compact-lake", "--lake", lake])
+    assert lake_scan(spark, lake).count() == rows
+    main(["purge-deleted", "--messages", log, "--lake", lake])
+    assert 0 < lake_scan(spark, lake).count() < rows
+    main(["session-marts", "--messages", log, "--marts", marts])
+    assert len(os.listdir(marts)) == 4
