@@ -1,11 +1,12 @@
-"""Removal of passages of three lines or more that an earlier document has too.
+"""Removal of passages of three lines or more that stand earlier in the same or another document.
 
 Lines of more than 16 words are wrapped first, so a repeated paragraph is found
 as well.  The words themselves decide where, so after a shift the wraps of a
 repeated passage soon fall in the same places again; only where no word decides
 for 16 words does their count.  Every window of three consecutive lines is hashed; a window's
 first occurrence in order of doc_id stays, later ones go, and overlapping
-windows merge into one removed passage.
+windows merge into one removed passage.  An occurrence that overlaps its own
+first one, as in a run of equal lines, loses only the lines after it.
 """
 
 from __future__ import annotations
@@ -60,12 +61,14 @@ def _windows(documents: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """doc_id, version (hash of the text), gone: positions of the lines to remove."""
     windows = stored(_windows(documents), "windows")
-    place = F.struct("doc_id", "version", F.get("lines", F.lit(0)).alias("at"))
+    place = F.struct("doc_id", "version", F.get("lines", F.lit(WINDOW - 1)).alias("last"))
     repeats = stored(windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                      .where("n > 1").select("window", "first"), "repeated-windows")
     later = windows.join(repeats, "window").where(~place.eqNullSafe(F.col("first")))
+    same_text = F.struct("doc_id", "version").eqNullSafe(F.struct("first.doc_id", "first.version"))
+    lines = F.when(same_text, F.filter("lines", lambda at: at > F.col("first.last"))).otherwise(F.col("lines"))
     return later.groupBy("doc_id", "version").agg(
-        F.array_distinct(F.flatten(F.collect_set("lines"))).alias("gone"))
+        F.array_distinct(F.flatten(F.collect_set(lines))).alias("gone"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -74,8 +77,10 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     All rows and columns stay; a text that is wholly repeated becomes empty and
     a null text stays null.  Texts of fewer than three lines, after wrapping,
     are left alone, and blank lines don't count.  Rows that repeat both doc_id
-    and text are one document.
+    and text are one document.  The column ``n_lines_removed`` is added, or
+    replaced if there is one already.
     """
+    columns = [c for c in documents.columns if c.lower() != "n_lines_removed"]
     gone = repeated_lines(documents).select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), "gone")
     gone = gone.withColumnRenamed("gone", "_gone")
     joined = documents.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc"))
@@ -83,7 +88,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     left = F.get(F.transform(F.array(_pieces(F.col("text"))), lambda p: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(p) - 1), F.col("_gone")), lambda i: F.get(p, i)), "")), F.lit(0))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
-    return joined.withColumn("text", text).select(*documents.columns, F.coalesce(F.size("_gone"), F.lit(0)).alias(
+    return joined.withColumn("text", text).select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias(
         "n_lines_removed"))
 
 

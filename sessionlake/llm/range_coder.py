@@ -80,7 +80,9 @@ def _digits(prefix, digit):
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Each row of ``ids`` (below 65,536) as bytes."""
+    """Each row of ``ids`` as bytes; an id of 65,536 or more doesn't fit and is an error."""
+    if ids.size and ids.max() >= 1 << 16:
+        raise ValueError(f"token id {ids.max()} is too large for four digits of four bits")
     blocks, length = ids.shape
     model, lane = _Model(blocks), np.arange(blocks)
     low, width = np.zeros(blocks, np.uint32), np.full(blocks, 0xFFFFFFFF, np.uint32)

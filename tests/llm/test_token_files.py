@@ -21,6 +21,11 @@ def test_blocks_round_trip():
         assert (decode_blocks(encode_blocks(ids), ids.shape[1]) == ids).all()
 
 
+def test_too_large_ids_are_refused():
+    with pytest.raises(ValueError, match="70000"):
+        pack_segment([1], [np.array([5, 70_000], np.uint32)])
+
+
 def test_damaged_block_is_an_error():
     data = bytearray(pack_segment([1], [np.arange(5000, dtype=np.uint32)]))
     data[-900] ^= 1  # corrupted on purpose
