@@ -1,12 +1,15 @@
 """Quality rules: fixed limits on text statistics, then robust outliers per group.
 
 For each language and source a minimum covariance determinant estimate gives the
-centre and spread of the closest three quarters of its documents.  A document
-far from its group's centre by Mahalanobis distance is rejected.
+centre and spread of the three quarters of its documents that lie closest
+together.  A document far from its group's centre by Mahalanobis distance is
+rejected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +20,18 @@ SYMBOLS = "#*$%&|<>"
 
 # Each measure with the least standard deviation it is given.  Most clean texts
 # have no symbols and no repeats at all, which would make any repeat an outlier.
+# Shares are put on a logarithmic scale that starts at a share still harmless, and those
+# of repeats count a few more lines and words, since one repeat in a short text says little.
 MEASURES = {
     "word_length": ("ln(word_chars / n_words)", 0.05),
-    "symbol_share": ("n_symbols / word_chars", 0.01),
-    "dup_line_share": ("n_dup_lines / greatest(n_lines, 1)", 0.15),
-    "repeat_share": ("n_repeat_words / n_words", 0.15),
+    "symbol_share": ("ln(0.02 + n_symbols / word_chars)", 0.23),
+    "dup_line_share": ("ln(0.1 + n_dup_lines / (n_lines + 3))", 0.27),
+    "repeat_share": ("ln(0.1 + n_repeat_words / (n_words + 50))", 0.27),
 }
 NAMES = list(MEASURES)
+FLOORS = [floor for _, floor in MEASURES.values()]
+PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
+GROUP = ("lang", "source", "start")
 CORE = 0.75          # share of a group that the estimate rests on
 CONSISTENCY = 1.485  # makes the core's covariance that of four normal measures
 CUTOFF = 33.4        # chi-squared, four degrees of freedom, one in a million
@@ -72,9 +80,11 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 
 def _in_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    groups = groups.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    return rows.join(groups, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")),
-                     "left").drop("_lang", "_source")
+    """Each row with the columns of its group, once for every start that the rows don't tell apart yet."""
+    keys = [k for k in GROUP if k in rows.columns and k in groups.columns]
+    groups = groups.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    return rows.join(groups, same, "left").drop(*(f"_{k}" for k in keys))
 
 
 def _with_distance(rows: DataFrame, centres: DataFrame) -> DataFrame:
@@ -98,31 +108,50 @@ def _factored(groups: DataFrame) -> DataFrame:
             for k in range(j):
                 rest = rest - F.col(f"chol_{i}{k}") * F.col(f"chol_{j}{k}")
             groups = groups.withColumn(f"chol_{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"chol_{j}{j}"))
-    return groups.select("lang", "source", *(c for c in groups.columns if c.startswith(("mean_", "chol_"))))
+    return groups.select(*GROUP, *(c for c in groups.columns if c.startswith(("mean_", "chol_"))))
+
+
+def _starts(measured: DataFrame) -> DataFrame:
+    """Three first guesses a group: medians with a wide spread, medians with quartiles, and all rows' covariance."""
+    size = range(len(NAMES))
+    whole = measured.groupBy("lang", "source").agg(
+        *(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, n in enumerate(NAMES)),
+        *(F.avg(n).alias(f"avg_{i}") for i, n in enumerate(NAMES)),
+        *(F.covar_pop(NAMES[i], NAMES[j]).alias(f"all_{i}{j}") for i, j in PAIRS))
+    averages, medians = [F.col(f"avg_{i}") for i in size], [F.get(f"q_{i}", F.lit(1)) for i in size]
+    normal = [(F.get(f"q_{i}", F.lit(2)) - F.get(f"q_{i}", F.lit(0))) / 1.349 for i in size]
+
+    def guess(start: int, means: list[Column], covariance) -> Column:
+        return F.struct(F.lit(start).alias("start"), *(m.alias(f"mean_{i}") for i, m in enumerate(means)),
+                        *(covariance(i, j).alias(f"cov_{i}{j}") for i, j in PAIRS))
+
+    return whole.select("lang", "source", F.inline(F.array(
+        guess(0, medians, lambda i, j: F.lit((3 * FLOORS[i]) ** 2 if i == j else 0.0)),
+        guess(1, medians, lambda i, j: normal[i] * normal[i] + FLOORS[i] ** 2 if i == j else F.lit(0.0)),
+        guess(2, averages, lambda i, j: F.col(f"all_{i}{j}") + (FLOORS[i] ** 2 if i == j else 0.0)))))
 
 
 def group_centres(measured: DataFrame) -> DataFrame:
     """Robust centre and spread of each language and source.
 
-    Starts from medians and repeats: keep each group's closest CORE of rows,
-    take their mean and covariance.  Every step is an aggregation with partial
-    sums, whatever the size of a group.
+    From each of several starts, repeats: keep each group's closest CORE of
+    rows, take their mean and covariance.  The start that ends with the
+    smallest determinant counts.  Every step is an aggregation with partial
+    sums for all starts at once, whatever the size of a group.
     """
-    floors = [floor for _, floor in MEASURES.values()]
-    pairs = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
-    medians = measured.groupBy("lang", "source").agg(
-        *(F.percentile_approx(n, 0.5, 1000).alias(f"mean_{i}") for i, n in enumerate(NAMES)),
-        *(F.lit((3 * floors[i]) ** 2 if i == j else 0.0).alias(f"cov_{i}{j}") for i, j in pairs))
-    centres = stored(_factored(medians), "quality-centres")
+    centres = stored(_factored(_starts(measured)), "quality-centres")
     for _ in range(STEPS):
         near = _with_distance(measured, centres)
-        edge = near.groupBy("lang", "source").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
-        core = _in_group(near, edge).where("distance <= edge").groupBy("lang", "source").agg(
+        edge = near.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
+        core = _in_group(near, edge).where("distance <= edge").groupBy(*GROUP).agg(
             *(F.avg(n).alias(f"mean_{i}") for i, n in enumerate(NAMES)),
-            *((F.covar_pop(NAMES[i], NAMES[j]) * CONSISTENCY + (floors[i] ** 2 if i == j else 0.0)).alias(f"cov_{i}{j}")
-              for i, j in pairs))
+            *((F.covar_pop(NAMES[i], NAMES[j]) * CONSISTENCY + (FLOORS[i] ** 2 if i == j else 0.0)).alias(f"cov_{i}{j}")
+              for i, j in PAIRS))
         centres = stored(_factored(core), "quality-centres")
-    return centres
+    root = reduce(Column.__mul__, (F.col(f"chol_{i}{i}") for i in range(len(NAMES))))  # of the determinant
+    values = [c for c in centres.columns if c not in GROUP]
+    best = F.min(F.struct(root.alias("root"), "start", *values)).alias("best")
+    return centres.groupBy("lang", "source").agg(best).select("lang", "source", *(f"best.{c}" for c in values))
 
 
 def quality_verdicts(documents: DataFrame) -> DataFrame:

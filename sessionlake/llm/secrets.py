@@ -2,8 +2,11 @@
 
 Formats are learned from labelled credentials.  Their prefix tree, over
 character classes, is folded into a probabilistic automaton by merging states
-whose outgoing frequencies are statistically compatible.  Candidates that no
-pattern covers are scored by the mean log-likelihood of their characters.
+whose outgoing frequencies are statistically compatible.  Every string of 12 or
+more characters that no pattern covers is scored by the likelihood of its
+characters as such a format, and by that in ordinary text, which pairs of
+neighbouring characters in all texts give.  Long words are as likely a format as
+random strings are, but far likelier as text.
 """
 
 from __future__ import annotations
@@ -12,8 +15,10 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +28,17 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "format")
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 
 SAMPLE_VALUES = 3000   # distinct labelled credentials to learn from, by lowest hash
 SAMPLE_CHARACTERS = 64
 SIGNIFICANCE = 0.05    # of the test that keeps two states apart
 CLASSES = {**dict.fromkeys("0123456789", "d"), **dict.fromkeys("abcdef", "h"), **dict.fromkeys("ABCDEF", "H"),
            **dict.fromkeys("ghijklmnopqrstuvwxyz", "l"), **dict.fromkeys("GHIJKLMNOPQRSTUVWXYZ", "L")}
+IN_CLASS = {symbol: -math.log(n) for symbol, n in Counter(CLASSES.values()).items()}
 UNSEEN = math.log(1e-4)
+LEAST_ODDS = math.log(1e6)  # how much likelier a secret's characters are as a credential than as text
+CHUNK = 1 << 20
 
 
 def known_secrets(text: str) -> list[tuple[int, str, int, str]]:
@@ -121,7 +129,7 @@ class FormatAutomaton:
         for c in value:
             symbol = CLASSES.get(c, c)
             if symbol in self.next[state]:
-                total += math.log(self.taken[state][symbol] / self.visits[state])
+                total += math.log(self.taken[state][symbol] / self.visits[state]) + IN_CLASS.get(symbol, 0.0)
                 state = self.next[state][symbol]
             else:
                 total += UNSEEN
@@ -129,6 +137,44 @@ class FormatAutomaton:
         return total / len(value) if value else -math.inf
 
 
+class PlainText:
+    """How likely characters follow one another in ordinary text, from counts of ASCII pairs."""
+
+    def __init__(self, pairs: Iterable[tuple[int, int, int]]):
+        counts = np.full((128, 128), 0.5)
+        for first, second, n in pairs:
+            counts[first, second] += n
+        self.table = np.log(counts / counts.sum(axis=1, keepdims=True)).tolist()
+
+    def log_likelihood(self, value: str) -> float:
+        """Of an ASCII string after a space."""
+        codes = b" " + value.encode("ascii")
+        return sum(self.table[a][b] for a, b in zip(codes, codes[1:]))
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        for value in batch.column("text"):
+            text, at, between = value.as_py() or "", 0, []
+            for start, _, end, _ in known_secrets(text):
+                between.append(text[at:start])
+                at = max(at, end)
+            data = np.frombuffer("\n".join([*between, text[at:]]).encode(), np.uint8)
+            for i in range(0, len(data), CHUNK):
+                part = data[i:i + CHUNK + 1].astype(np.uint16)
+                counts += np.bincount(part[:-1] * np.uint16(256) + part[1:], minlength=1 << 16)
+    first, second = np.nonzero(counts.reshape(256, 256)[:128, :128])
+    yield pa.RecordBatch.from_arrays([pa.array(first, pa.int32()), pa.array(second, pa.int32()),
+                                      pa.array(counts[first * 256 + second], pa.int64())], ["first", "second", "n"])
+
+
+def plain_text(documents: DataFrame) -> PlainText:
+    """The model of all texts without their known secrets; at most 128 x 128 counts are collected."""
+    pairs = documents.select(F.col("text").cast("string")).mapInArrow(_pairs, "first int, second int, n long")
+    return PlainText(pairs.groupBy("first", "second").agg(F.sum("n")).collect())
+
+
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = {(kind, value) for t in batch.column("text") for _, kind, _, value in known_secrets(t.as_py() or "")}
@@ -147,28 +193,33 @@ def learned_formats(labelled: DataFrame) -> list[FormatAutomaton]:
     automata = []
     for kind in KINDS[:3]:
         sample = (labelled.where(F.col("kind") == kind).select("value").distinct()
-                  .orderBy(F.xxhash64("value"), "value").limit(SAMPLE_VALUES).collect())
+                  .orderBy(F.xxhash64("value"), "value").limit(SAMPLE_VALUES)
+                  .select(F.substring("value", 1, SAMPLE_CHARACTERS).alias("value")).collect())
         if sample:
             automata.append(FormatAutomaton([r.value for r in sample]))
     return automata
 
 
-def _scanned(automata: list[FormatAutomaton]):
-    def spans(text: str) -> tuple[list, list]:
+def _scanned(automata: list[FormatAutomaton], plain: PlainText):
+    def is_format(value: str) -> bool:
+        as_text = (plain.log_likelihood(value) + LEAST_ODDS) / len(value)
+        return any(a.score(value) >= max(a.least_score, as_text) for a in automata)
+
+    def spans(text: str, is_format: Callable[[str], bool]) -> tuple[list, list]:
         known = known_secrets(text)
         more = []
         for m in CANDIDATE.finditer(text):
-            if not any(start < m.end() and m.start() < end for start, _, end, _ in known) and any(
-                    a.score(m[0]) >= a.least_score for a in automata):
+            if is_format(m[0]) and not any(start < m.end() and m.start() < end for start, _, end, _ in known):
                 more.append((m.start(), "format", m.end(), m[0]))
         return known, sorted(known + more, key=lambda s: (s[0], KINDS.index(s[1])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered = lru_cache(maxsize=1 << 16)(is_format)
         join = lambda found: ",".join(f"{kind}:{start}:{end}" for start, kind, end, _ in found)
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                known, found = spans(text.as_py() or "")
+                known, found = spans(text.as_py() or "", remembered)
                 kinds = Counter(kind for _, kind, _, _ in known)
                 rows.append((*(kinds[k] for k in KINDS[:3]), hashlib.sha256(join(known).encode()).hexdigest(),
                              join(found)))
@@ -188,7 +239,7 @@ def secret_spans(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     string of credential format is reported only where no pattern covers it.
     """
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _scanned(learned_formats(labelled)),
+        _scanned(learned_formats(labelled), plain_text(documents)),
         "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 

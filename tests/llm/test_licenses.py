@@ -2,7 +2,9 @@
 
 import re
 
-from sessionlake.llm.licenses import PHRASES, license_labels
+import pytest
+
+from sessionlake.llm.licenses import LEAST_SCORE, NOTICES, PHRASES, license_labels
 
 
 def plain(text):
@@ -26,3 +28,41 @@ def test_phrases_and_labels(spark):
     labels = {r.doc_id: r.labels for r in got}
     assert (labels[1], labels[2], labels[5], labels[9]) == ("apache-2,cc-by-nc", "gpl-3", "", "mit")
     assert all(0 <= r.score <= 1 and (r.score > 0) == (r.labels != "") for r in got)
+    assert license_labels(spark.createDataFrame(rows, "doc_id long, text string, words array<string>").limit(0)).count() == 0
+
+
+def plainly_labelled(text):
+    """Every notice tried at every place."""
+    words = re.findall(r"[a-z0-9]+", text.lower())
+    padded, found = [None] * 60 + words + [None] * 60, set()
+    for label, notice, phrase in PHRASES + NOTICES:
+        notice, key, at = notice.split(), phrase.split(), notice[:notice.index(phrase)].count(" ")
+        for i in range(len(padded) - 60):
+            if padded[i + at:i + at + len(key)] == key and sum(
+                    a == b for a, b in zip(notice, padded[i:])) >= LEAST_SCORE * len(notice):
+                found.add(label)
+    return ",".join(sorted(found))
+
+
+def test_notices_equal_a_search_at_every_place(spark):
+    header = """This program is free software: you can redistribute it and/or modify it under the terms of the
+        GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version."""
+    texts = [header, header.replace("version 3", "version 2"), header.replace("GNU General", "GNU Lesser General"),
+             " ".join(header.split()[14:30]), header.replace("published", "printed")]
+    texts += [notice for _, notice, _ in NOTICES] + [notice[len(notice) // 2:] for _, notice, _ in NOTICES]
+    texts += [f"own words {phrase} and more" for _, _, phrase in NOTICES]
+    got = license_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    labels = [r.labels for r in sorted(got)]
+    assert labels == [plainly_labelled(t) for t in texts]
+    assert labels[:3] == ["gpl-3", "gpl-2", "lgpl"]
+
+
+def test_own_notices(spark):
+    own = [("house", "Free for use inside the House of Examples, Ltd.", "House of Examples")]
+    df = spark.createDataFrame([(1, "free for use inside the house of examples"), (2, "Eclipse Public License 2.0")],
+                               "doc_id long, text string")
+    assert [r.labels for r in sorted(license_labels(df, own).collect())] == ["house", ""]
+    assert [r.labels for r in license_labels(df, []).collect()] == ["", ""]
+    with pytest.raises(ValueError, match="key phrase"):
+        license_labels(df, [("x", "some words", "other words")])

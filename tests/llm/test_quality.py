@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from sessionlake.llm.quality import passing_quality, quality_verdicts
+import numpy as np
+
+from sessionlake.llm.quality import CONSISTENCY, CORE, FLOORS, NAMES, group_centres, passing_quality, quality_verdicts
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string"
 
@@ -49,3 +51,35 @@ def test_stage_keeps_columns_and_clean_rows(spark):
     assert kept.columns == df.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [0, 0, 1, 1, *range(2, 60), 204]
     assert passing_quality(df.limit(0)).count() == 0
+
+
+def test_a_text_that_repeats_half_of_its_lines_is_an_outlier(spark):
+    line = lambda doc, i: " ".join(f"w{doc}x{i}x{k}" for k in range(12))
+    text = lambda doc, n, again: "\n".join([line(doc, i) for i in range(n)] + [line(doc, i) for i in range(again)])
+    rows = [(i, text(i, 12, 0), "en", "site", "x") for i in range(40)]
+    rows += [(50, text(50, 12, 1), "en", "site", "x"), (51, text(51, 25, 24), "en", "site", "x")]
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got.pop(51) == (True, False)
+    assert set(got.values()) == {(False, True)}
+    measured = quality_verdicts(spark.createDataFrame(rows[:41] + [(52, "\n".join(
+        [line(52, i) for i in range(8)] + ["a b"] * 9), "en", "site", "x")], SCHEMA))
+    assert [r.doc_id for r in measured.where("not kept").collect()] == [52]
+
+
+def test_the_core_is_about_as_tight_as_the_best_of_many_random_starts(spark):
+    rng = np.random.default_rng(5)
+    size, floors = len(NAMES), np.diag(np.square(FLOORS))
+    points = np.concatenate([rng.normal(0, 1, (150, size)) @ rng.normal(0, 1, (size, size)), rng.normal(6, 0.5, (45, size))])
+    df = spark.createDataFrame([("en", None, *map(float, p)) for p in points],
+                               "lang string, source string, " + ", ".join(f"{n} double" for n in NAMES))
+    centre = group_centres(df).first()
+    got = np.prod([centre[f"chol_{i}{i}"] for i in range(size)]) ** 2
+
+    def settled(chosen):
+        for _ in range(30):
+            mean, spread = chosen.mean(axis=0), np.cov(chosen.T, bias=True) * CONSISTENCY + floors
+            away = np.einsum("ij,jk,ik->i", points - mean, np.linalg.inv(spread), points - mean)
+            chosen = points[np.argsort(away)[:int(np.ceil(CORE * len(points)))]]
+        return np.linalg.det(np.cov(chosen.T, bias=True) * CONSISTENCY + floors)
+    best = min(settled(points[rng.choice(len(points), 6, replace=False)]) for _ in range(60))
+    assert got <= 1.25 * best

@@ -41,3 +41,25 @@ def test_known_and_learned_spans(spark):
 def test_no_labels(spark):
     df = spark.createDataFrame([(1, "nothing here")], "doc_id long, text string")
     assert secret_spans(df, labelled_credentials(df)).first().spans == ""
+    assert secret_spans(df.limit(0), labelled_credentials(df.limit(0))).count() == 0
+
+
+def test_held_out_credentials_of_learned_formats_are_found(spark):
+    """All credentials are made up for the test."""
+    rng = random.Random(12)
+    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    value = lambda alphabet, n: "".join(rng.choices(alphabet, k=n))
+    formats = [lambda: "zk_live_" + value(letters + letters.upper() + digits, 24), lambda: value(letters + digits, 20),
+               lambda: "qhp-" + value(letters.upper() + digits, 16), lambda: value(letters + letters.upper(), 14)]
+    syllables = ["con", "ter", "in", "ment", "al", "pro", "de", "sta", "tion", "re", "ver", "ly", "un", "per", "ing"]
+    word = lambda n: rng.choice((str, str, str, str.title, str.upper))("".join(rng.choices(syllables, k=n)))
+    words = lambda: " ".join(word(rng.choice((1, 2, 3, 3, 6))) for _ in range(60))
+    texts = [f"{words()} token={rng.choice(formats)()} {words()}" for _ in range(400)]
+    hidden = [rng.choice(formats)() for _ in range(60)]
+    texts += [f"{words()} {h} {words()}" for h in hidden] + [words() for _ in range(3000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secret_spans(df, labelled_credentials(df)).collect()}
+    hits = [f"format:{texts[400 + i].index(h)}:{texts[400 + i].index(h) + len(h)}" in found[400 + i].split(",")
+            for i, h in enumerate(hidden)]
+    assert sum(hits) >= 54
+    assert sum(s.count("format:") for s in found.values()) == sum(hits)
