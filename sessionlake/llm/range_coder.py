@@ -2,8 +2,9 @@
 
 An id is coded as four digits of four bits.  Each digit's frequencies are mixed
 from three adaptive tables: by the digits before it alone, with the last id, and
-with the last two ids.  Tables start empty in every block, so a block can be read
-without any other.  Blocks are the rows of arrays that advance together.
+with the last two ids.  A table weighs more in a block the better it foretold the
+block's digits so far.  Tables and weights start anew in every block, so a block
+can be read without any other.  Blocks are the rows of arrays that advance together.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK_IDS = 4096
-TABLE_ROWS = 512
+TABLE_BITS = 11
 GAIN, DECAY = np.uint16(256), np.uint16(4)
+RATE, LEAST_WEIGHT, WEIGHTS = np.float32(0.02), np.float32(0.02), np.float32(12)
 ROW = np.dtype("V32")
 TOP, BOTTOM = np.uint32(1 << 24), np.uint32(1 << 16)
 BYTE, BYTES_3, LOW_16 = np.uint32(8), np.uint32(24), np.uint32(0xFFFF)
@@ -22,33 +24,43 @@ class _Model:
     """The mixed digit frequencies of every block."""
 
     def __init__(self, blocks: int):
-        self.tables = np.zeros((blocks * TABLE_ROWS, 16), np.uint16)
+        self.tables = np.zeros((3 * blocks << TABLE_BITS, 16), np.uint16)
         self.whole_rows = self.tables.view(ROW)[:, 0]
-        self.each = np.arange(3).reshape(3, 1) * blocks * 16
-        self.first_row = np.arange(blocks) * TABLE_ROWS
+        self.first_row = np.arange(3 * blocks).reshape(3, blocks) << TABLE_BITS
+        self.first_count = np.arange(3 * blocks).reshape(3, blocks) * 16
         self.lane = np.arange(blocks)
         self.last = np.zeros((2, blocks), np.uint32)
+        # One set of weights for each of an id's four digits.
+        self.shares = np.tile(np.array([[1], [2], [4]], np.float32) / np.float32(7), (4, 1, blocks))
 
-    def frequencies(self, prefix: np.ndarray) -> np.ndarray:
-        """Cumulative frequencies of the digit after ``prefix``, per block."""
+    def frequencies(self, place: int, prefix: np.ndarray) -> np.ndarray:
+        """Cumulative frequencies of the digit at ``place`` after ``prefix``, per block."""
         seeds = np.stack([prefix, prefix ^ (self.last[0] + np.uint32(1)) * np.uint32(0x85EBCA6B),
                           prefix ^ (self.last[0] * np.uint32(0x9E3779B1) + self.last[1] + np.uint32(7))
                           * np.uint32(0xC2B2AE35)])
-        rows = (seeds * np.uint32(0x9E3779B1)) >> np.uint32(23)
-        self.rows = self.first_row + rows
+        self.rows = self.first_row + ((seeds * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS))
         self.counts = self.tables.take(self.rows, axis=0)
-        # Weights 1, 2 and 4.  Counts stay below 4,400 a row, so 16 bits hold the sum.
-        mixed = self.counts[2] << 1
-        mixed += self.counts[1]
-        mixed <<= 1
-        mixed += self.counts[0]
+        # A row's counts stay below 4,400 and the weights below 14, so 16 bits hold the sum.
+        self.place, self.weights = place, np.rint(self.shares[place] * WEIGHTS).astype(np.uint16)
+        mixed = self.counts[2] * self.weights[2][:, None]
+        mixed += self.counts[1] * self.weights[1][:, None]
+        mixed += self.counts[0] * self.weights[0][:, None]
         mixed += 1
         return np.cumsum(mixed, axis=1, dtype=np.uint16)
 
     def learn(self, digit: np.ndarray) -> None:
+        at = self.first_count + digit
+        flat = self.counts.reshape(-1)
+        hits = flat.take(at).astype(np.float32)
+        totals = self.counts.sum(axis=2, dtype=np.uint16).astype(np.float32)
+        shares = self.shares[self.place]
+        # Elementwise sums, products and quotients only: these are the same on every machine.
+        foretold = (hits + 1) / (totals + 16)
+        foretold *= shares
+        shares += RATE * (foretold / (foretold[0] + foretold[1] + foretold[2]) - shares)
+        np.maximum(shares, LEAST_WEIGHT, out=shares)
         self.counts -= self.counts >> DECAY
-        at = self.lane * 16 + digit
-        self.counts.reshape(-1)[(self.each + at).reshape(-1)] += GAIN
+        flat[at.reshape(-1)] += GAIN
         self.whole_rows[self.rows] = self.counts.view(ROW)[..., 0]
 
     def next_id(self, ids: np.ndarray) -> None:
@@ -90,9 +102,9 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     columns = np.ascontiguousarray(ids.T.astype(np.uint32))
     for column in columns:
         prefix = np.zeros(blocks, np.uint32)
-        for shift in (12, 8, 4, 0):
-            digit = ((column >> np.uint32(shift)) & np.uint32(15)).astype(np.int64)
-            low, width = _narrowed(low, width, model.frequencies(prefix), digit, lane)
+        for place in range(4):
+            digit = ((column >> np.uint32(12 - 4 * place)) & np.uint32(15)).astype(np.int64)
+            low, width = _narrowed(low, width, model.frequencies(place, prefix), digit, lane)
             model.learn(digit)
             prefix = _digits(prefix, digit)
             while len(ready := _settled(low, width)):
@@ -124,10 +136,10 @@ def decode_blocks(packed: list[bytes], length: int) -> np.ndarray:
     ids = np.zeros((length, blocks), np.uint32)
     for column in ids:
         prefix = np.zeros(blocks, np.uint32)
-        for _ in range(4):
-            cumulative = model.frequencies(prefix)
-            place = (code - low) // (width // cumulative[:, 15])
-            digit = np.minimum(np.count_nonzero(cumulative <= place[:, None], axis=1), 15)
+        for place in range(4):
+            cumulative = model.frequencies(place, prefix)
+            point = (code - low) // (width // cumulative[:, 15])
+            digit = np.minimum(np.count_nonzero(cumulative <= point[:, None], axis=1), 15)
             low, width = _narrowed(low, width, cumulative, digit, lane)
             model.learn(digit)
             prefix = _digits(prefix, digit)

@@ -24,9 +24,9 @@ from sessionlake.llm.tables import stored
 from sessionlake.llm.tokens import spaced_word_ids
 from sessionlake.session import work_dir
 
-SEGMENT_IDS = 1024 * BLOCK_IDS
+SEGMENT_IDS = 512 * BLOCK_IDS
 SEGMENTS = "part int, segment int, file string, at long, bytes long, n_ids long"
-MAGIC = b"TOKIDS1\n"
+MAGIC = b"TOKIDS2\n"
 
 
 def pack_segment(docs: list[int | None], ids: list[np.ndarray]) -> bytes:
@@ -119,7 +119,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_token_files(segments: DataFrame) -> DataFrame:
     """doc_id, start (ids of all documents before it) and ids (little-endian, 32 bits) from the files."""
-    # One small row per segment of about four million ids.
+    # One small row per segment of about two million ids.
     before = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)
     placed = segments.withColumn("first", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
     return placed.repartition(F.col("part"), F.col("segment")).mapInArrow(_read, "doc_id long, start long, ids binary")

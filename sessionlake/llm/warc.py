@@ -36,13 +36,15 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 def _record(page_id, url, html, digest: str, refers_to, written: str) -> bytes:
     """One WARC record; the headers of a revisit keep the size of the absent payload."""
     payload = (html or "").encode() if refers_to is None else b""
-    record_id = f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"
+    # Only a payload's holder is referred to, so only its id has to be known elsewhere.
+    named = page_id is not None and refers_to is None
+    record_id = f"<urn:page:{page_id}:{digest}>" if named else f"<urn:uuid:{uuid.uuid4()}>"
     headers = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", record_id),
                ("WARC-Date", written), ("WARC-Target-URI", (url or "").replace("\n", "%0A").replace("\r", "%0D")),
                ("WARC-Payload-Digest", f"sha1:{digest}"), ("X-Payload-Length", len((html or "").encode())),
                ("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload))]
     if refers_to is not None:
-        headers += [("WARC-Refers-To", f"<urn:page:{refers_to}>"), ("WARC-Profile", REVISIT_PROFILE)]
+        headers += [("WARC-Refers-To", f"<urn:page:{refers_to}:{digest}>"), ("WARC-Profile", REVISIT_PROFILE)]
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers) + "\r\n").encode() + payload + b"\r\n\r\n"
 
 
@@ -136,8 +138,9 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
 
     Of pages with equal payloads the one with the largest page_id keeps it and
     the others refer to it; a null html is an empty payload.  Rows without a
-    page_id, and rows that repeat one, keep their own payload.  Files of failed
-    task attempts aren't in the index.
+    page_id, and rows that repeat one, keep their own payload; the records of a page
+    that is listed twice with the same payload share an id.  Files of failed task
+    attempts aren't in the index.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"),
                         F.sha1(F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")).alias("digest"))
@@ -167,7 +170,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 raise ValueError(f"the payload of page {row['page_id']} in {name} doesn't match its digest")
             rows.append((row["page_id"], headers["WARC-Target-URI"], payload if kind == "response" else None,
                          int(headers["X-Payload-Length"]), digest, kind,
-                         int(refers_to.removeprefix("<urn:page:").rstrip(">")) if refers_to else None))
+                         int(refers_to.removeprefix("<urn:page:").partition(":")[0]) if refers_to else None))
         columns = list(zip(*rows)) or [()] * 7
         kinds = (pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

@@ -21,6 +21,18 @@ def test_blocks_round_trip():
         assert (decode_blocks(encode_blocks(ids), ids.shape[1]) == ids).all()
 
 
+def test_contexts_are_learned():
+    rng = np.random.default_rng(4)
+    after = rng.integers(0, 50_000, (30, 2))
+    chain = np.zeros((20, 4096), int)
+    for i in range(1, 4096):
+        chain[:, i] = after[chain[:, i - 1] % 30, rng.integers(0, 2, 20)]
+    packed = encode_blocks(chain)
+    assert (decode_blocks(packed, 4096) == chain).all()
+    shuffled = encode_blocks(rng.permuted(chain, axis=1))
+    assert sum(map(len, packed)) < 0.6 * sum(map(len, shuffled))
+
+
 def test_too_large_ids_are_refused():
     with pytest.raises(ValueError, match="70000"):
         pack_segment([1], [np.array([5, 70_000], np.uint32)])
