@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from sessionlake.llm import near_duplicates
 from sessionlake.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, node string, component long"
@@ -67,3 +68,14 @@ def test_odd_rows_and_first_of_each_group(spark):
     assert kept.columns == df.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "5", "None", "None"]
     assert without_near_duplicates(df.limit(0)).count() == 0
+
+
+def test_shared_passages_do_not_chain_documents(spark, monkeypatch):
+    """Texts that each share half with the next aren't similar, so none of them is compared in full."""
+    passages = [" ".join(f"p{i}x{k}" for k in range(100)) for i in range(41)]
+    rows = [(i, f"{passages[i]} {passages[i + 1]}", "n", 1) for i in range(40)]
+    laid_out, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda members, *rest: laid_out.append(members) or tiles(members, *rest))
+    groups = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.doc_id == r.component_id for r in groups)
+    assert laid_out[-1].count() == 0
