@@ -9,9 +9,8 @@ from sessionlake.functions.envelope import encode_envelope, encode_key, with_ide
 from sessionlake.functions.values import seconds_between, utc_date
 from sessionlake.sources.tables import read_table
 
-# Offsets per join bucket when matching messages to offset ranges; a bucket
-# bounds how many messages share one join key.
-OFFSET_BUCKET = 100_000
+# Offsets that one task puts in order when matching messages to offset ranges.
+OFFSET_CHUNK = 100_000
 
 
 def run_stats(runs: DataFrame) -> DataFrame:
@@ -28,66 +27,45 @@ def run_stats(runs: DataFrame) -> DataFrame:
     )
 
 
-def coverage_segments(runs: DataFrame) -> DataFrame:
-    """Offset ranges of constant coverage by successful runs, per topic partition.
-
-    Built from the runs' boundaries only (+1 at a range start, -1 at its end),
-    so the table grows with the run log, not with the topic.
-    """
-    ok = runs.where((F.col("status") == "success") & F.col("until_offset").isNotNull())
-    bounds = (ok.select("topic", "partition", F.col("from_offset").alias("at"), F.lit(1).alias("d"))
-              .unionByName(ok.select("topic", "partition", F.col("until_offset").alias("at"), F.lit(-1).alias("d")))
-              .groupBy("topic", "partition", "at").agg(F.sum("d").alias("d")))
-    w = Window.partitionBy("topic", "partition").orderBy("at")
-    return bounds.select(
-        "topic", "partition", F.col("at").alias("lo"), F.lead("at").over(w).alias("hi"),
-        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cover"))
-
-
-def offset_audit(runs: DataFrame, messages: DataFrame) -> DataFrame:
+def offset_audit(runs: DataFrame, messages: DataFrame, chunk_offsets: int = OFFSET_CHUNK) -> DataFrame:
     """Runs of present offsets never read successfully, and runs read twice or more.
 
-    Each message is matched to its coverage segment with an equi-join on
-    (topic, partition, offset bucket) plus a range check, so no task sees more
-    than one bucket of a partition; islands of equal class are then found over
-    the per-segment summaries.
+    Messages and the boundaries of the runs' ranges (+1 at a start, -1 at an
+    end) are put in order within chunks of ``chunk_offsets`` offsets.  A chunk
+    starts with the coverage that the chunks before it sum up to, and islands
+    of equal kind that cross chunks are joined over their summaries.  Offsets
+    without a message or boundary cost nothing, however wide a gap is.
     """
-    present = messages.select("topic", "partition", "offset").distinct()
-    segs = coverage_segments(runs)
-    span = present.groupBy("topic", "partition").agg(F.min("offset").alias("_min"), F.max("offset").alias("_max"))
-    # Close the open ends: offsets before the first boundary and from the last
-    # one on are covered zero times.
-    first = segs.groupBy("topic", "partition").agg(F.min("lo").alias("hi")).select(
-        "topic", "partition", F.lit(None).cast("long").alias("lo"), "hi", F.lit(0).cast("long").alias("cover"))
-    all_segs = segs.unionByName(first).join(span, ["topic", "partition"], "right")
-    all_segs = all_segs.select(
-        "topic", "partition",
-        F.coalesce("lo", "_min").alias("lo"),
-        F.coalesce("hi", F.col("_max") + 1).alias("hi"),
-        F.coalesce("cover", F.lit(0)).alias("cover"),
-    ).where(F.col("hi") > F.col("lo"))
-    bucket = F.floor(F.col("offset") / OFFSET_BUCKET)
-    seg_buckets = all_segs.withColumn("seg", F.col("lo")).withColumn(
-        "bucket", F.explode(F.sequence(F.floor(F.col("lo") / OFFSET_BUCKET),
-                                       F.floor((F.col("hi") - 1) / OFFSET_BUCKET))))
-    m = present.withColumn("bucket", bucket)
-    hits = m.join(seg_buckets, ["topic", "partition", "bucket"]).where(
-        (F.col("offset") >= F.col("lo")) & (F.col("offset") < F.col("hi")))
-    per_seg = hits.groupBy("topic", "partition", "seg", "cover").agg(
-        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
-        F.count(F.lit(1)).alias("messages"))
-    # Consecutive segments of the same kind form one island of offsets.
-    kind = F.when(F.col("cover") <= 0, "unread").when(F.col("cover") >= 2, "reread").otherwise("ok")
-    w = Window.partitionBy("topic", "partition").orderBy("seg")
-    prev_kind = F.lag("kind").over(w)
-    islands = (per_seg.withColumn("kind", kind)
-               .withColumn("_start", (prev_kind.isNull() | (prev_kind != F.col("kind"))).cast("int"))
-               .withColumn("_island", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    return (islands.where(F.col("kind") != "ok")
-            .groupBy("topic", "partition", "kind", "_island")
-            .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"),
+    ok = runs.where((F.col("status") == "success") & (F.col("from_offset") < F.col("until_offset")))
+    bounds = [ok.select("topic", "partition", F.col(c).alias("offset"), F.lit(d).cast("long").alias("step"))
+              for c, d in (("from_offset", 1), ("until_offset", -1))]
+    place, chunk = ["topic", "partition"], F.floor(F.col("offset") / chunk_offsets).alias("chunk")
+    steps = bounds[0].union(bounds[1]).groupBy(*place, chunk, "offset").agg(F.sum("step").alias("step"))
+    before = Window.partitionBy(*place).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    present = messages.select(*place, chunk, "offset", F.lit(0).cast("long").alias("step"), F.lit(True).alias("present"))
+    marks = (present.unionByName(steps.withColumn("present", F.lit(False)))
+             .repartition(*place, "chunk").groupBy(*place, "chunk", "offset")
+             .agg(F.sum("step").alias("step"), F.max("present").alias("present")))
+    carried = (marks.groupBy(*place, "chunk").agg(F.sum("step").alias("step"))
+               .withColumn("carried", F.coalesce(F.sum("step").over(before), F.lit(0))).drop("step"))
+    in_chunk = Window.partitionBy(*place, "chunk").orderBy("offset")
+    cover = F.col("carried") + F.sum("step").over(in_chunk)
+    kind = F.when(F.col("cover") == 0, "unread").when(F.col("cover") >= 2, "reread").otherwise("ok")
+    kinds = (marks.join(carried, [*place, "chunk"]).withColumn("cover", cover)
+             .where("present").withColumn("kind", kind))
+    parts = _islands(kinds, in_chunk).groupBy(*place, "chunk", "kind", "island").agg(
+        F.min("offset").alias("offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("messages"))
+    whole = _islands(parts.drop("island"), Window.partitionBy(*place).orderBy("offset"))
+    return (whole.where(F.col("kind") != "ok").groupBy(*place, "kind", "island")
+            .agg(F.min("offset").alias("first_offset"), F.max("last_offset").alias("last_offset"),
                  F.sum("messages").alias("messages"))
-            .drop("_island"))
+            .drop("island"))
+
+
+def _islands(rows: DataFrame, order) -> DataFrame:
+    """Number the runs of rows of the same ``kind`` in a window's order."""
+    starts = F.coalesce(F.lag("kind").over(order) != F.col("kind"), F.lit(True)).cast("int")
+    return rows.withColumn("_start", starts).withColumn("island", F.sum("_start").over(order)).drop("_start")
 
 
 def stage_counts(batches: DataFrame, messages: DataFrame, lake: DataFrame) -> DataFrame:
