@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sessionlake.operators.changes import current_rows
 from sessionlake.operators.marts import all_marts
 from sessionlake.plans.daily import (
     change_log_to_lake, daily_chain, dedupe_lake_days, lake_to_marts, monthly_layout_write, read_mart,
@@ -167,6 +168,22 @@ def test_changes_written_during_a_compaction_are_kept(spark, odd_dir, tmp_path):
     assert sorted(state_table(root).rows(spark).collect()) == rows
 
 
+def test_compaction_waits_until_changes_outgrow_it(spark, odd_dir, tmp_path):
+    msgs = read_table(spark, odd_dir, "change_messages")
+    table = state_table(str(tmp_path / "state"))
+    assert not table.outgrown(spark)
+    rows = sorted(upsert_current_table(spark, msgs, table.root).collect())
+    assert table.outgrown(spark) and table.compact(spark)
+    upsert_current_table(spark, msgs.where("offset < 20"), table.root)
+    assert not table.outgrown(spark)
+    upsert_current_table(spark, msgs, table.root)
+    assert table.outgrown(spark) and table.compact(spark)
+    # A compacted table is read as it is, without another shuffle.
+    current = table.rows(spark)
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    assert sorted(current_rows(current).collect()) == rows
+
+
 def test_dedupe_rewrites_only_days_with_copies(spark, odd_dir, tmp_path):
     lake = read_table(spark, odd_dir, "lake_sessions")
     root = str(tmp_path / "lake")
