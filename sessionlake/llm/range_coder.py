@@ -1,154 +1,225 @@
-"""Adaptive range coding of token ids, for many independent blocks side by side.
-
-An id is coded as four digits of four bits.  Each digit's frequencies are mixed
-from three adaptive tables: by the digits before it alone, with the last id, and
-with the last two ids.  A table weighs more in a block the better it foretold the
-block's digits so far.  Tables and weights start anew in every block, so a block
-can be read without any other.  Blocks are the rows of arrays that advance together.
+"""Adaptive range coding of token ids, for many blocks side by side.
+
+An id is coded in digits of four bits: three for the most frequent ids, five for
+others.  Each digit's frequencies are mixed from three adaptive tables: by the
+digits before it alone, with the last id, and with the last two ids.  A table
+weighs more the better it foretold the digits so far.  All blocks share tables and
+weights, which learn from the ids coded so far at the columns in LEARN_AT.  Blocks
+are the rows of arrays that advance together.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BLOCK_IDS = 4096
-TABLE_BITS = 11
-GAIN, DECAY = np.uint16(256), np.uint16(4)
-RATE, LEAST_WEIGHT, WEIGHTS = np.float32(0.02), np.float32(0.02), np.float32(12)
+TABLE_BITS = 15
+LEARN_AT = [1, 4, 16, *(1 << k for k in range(6, 32))]
+FREQUENT = 15 * 256
+# Symbols are the ranks of frequent ids, then all ids; these are their first three digits.
+TOPS = np.concatenate([np.arange(FREQUENT), FREQUENT + (np.arange(1 << 16) >> 8)]).astype(np.uint64)
+# The frequencies of a row add up to less than 2**15, so an interval outlasts two digits.
+MOST, LEAST_WEIGHT = 32_000, 0.01
+# A context counts for half its weight when it was seen this often.
+HALF_SURE = np.array([[1], [4], [2]], np.float32)
 ROW = np.dtype("V32")
-TOP, BOTTOM = np.uint32(1 << 24), np.uint32(1 << 16)
-BYTE, BYTES_3, LOW_16 = np.uint32(8), np.uint32(24), np.uint32(0xFFFF)
+HASHES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+ROW_SHIFT = np.uint64(64 - TABLE_BITS)
+WORD, LOW_32, WHOLE = np.uint64(16), np.uint64(0xFFFFFFFF), np.uint64(1 << 48)
+TWO_WORDS, FOUR, EIGHT, DIGIT = np.uint64(32), np.uint64(4), np.uint64(8), np.uint64(15)
+
+
+def _contexts(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Hashes of no symbol, the last one and the last two."""
+    out = np.zeros((3, len(last)), np.uint64)
+    np.multiply(last + np.uint64(1), HASHES[1], out=out[1])
+    np.multiply(out[1] + before + np.uint64(7), HASHES[2], out=out[2])
+    return out
+
+
+def _digits(top: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The first three digits, each with a number for the digits before it."""
+    return [(np.zeros_like(top), top >> EIGHT), ((top >> EIGHT) + np.uint64(1), (top >> FOUR) & DIGIT),
+            ((top >> FOUR) + np.uint64(17), top & DIGIT)]
+
+
+def _last_digits(symbols: np.ndarray, top: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The other two digits of symbols that aren't frequent."""
+    first = (symbols >> FOUR) & DIGIT
+    return [(top + np.uint64(273), first), (top * np.uint64(16) + first + np.uint64(4369), symbols & DIGIT)]
 
 
 class _Model:
-    """The mixed digit frequencies of every block."""
-
-    def __init__(self, blocks: int):
-        self.tables = np.zeros((3 * blocks << TABLE_BITS, 16), np.uint16)
-        self.whole_rows = self.tables.view(ROW)[:, 0]
-        self.first_row = np.arange(3 * blocks).reshape(3, blocks) << TABLE_BITS
-        self.first_count = np.arange(3 * blocks).reshape(3, blocks) * 16
-        self.lane = np.arange(blocks)
-        self.last = np.zeros((2, blocks), np.uint32)
-        # One set of weights for each of an id's four digits.
-        self.shares = np.tile(np.array([[1], [2], [4]], np.float32) / np.float32(7), (4, 1, blocks))
-
-    def frequencies(self, place: int, prefix: np.ndarray) -> np.ndarray:
-        """Cumulative frequencies of the digit at ``place`` after ``prefix``, per block."""
-        seeds = np.stack([prefix, prefix ^ (self.last[0] + np.uint32(1)) * np.uint32(0x85EBCA6B),
-                          prefix ^ (self.last[0] * np.uint32(0x9E3779B1) + self.last[1] + np.uint32(7))
-                          * np.uint32(0xC2B2AE35)])
-        self.rows = self.first_row + ((seeds * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS))
-        self.counts = self.tables.take(self.rows, axis=0)
-        # A row's counts stay below 4,400 and the weights below 14, so 16 bits hold the sum.
-        self.place, self.weights = place, np.rint(self.shares[place] * WEIGHTS).astype(np.uint16)
-        mixed = self.counts[2] * self.weights[2][:, None]
-        mixed += self.counts[1] * self.weights[1][:, None]
-        mixed += self.counts[0] * self.weights[0][:, None]
-        mixed += 1
-        return np.cumsum(mixed, axis=1, dtype=np.uint16)
+    """The mixed digit frequencies, for all blocks."""
+
+    def __init__(self):
+        # By digit, then table and row.
+        self.seen = np.zeros((16, 3 << TABLE_BITS), np.int32)
+        self.first_row = (np.arange(3) << TABLE_BITS)[:, None]
+        self.new, self.weights = [], np.array([1, 2, 4]) / 7
+        self._weigh()
+
+    def _weigh(self) -> None:
+        sums = self.seen.astype(np.float32).reshape(16, 3, -1)
+        for digit in range(1, 16):
+            sums[digit] += sums[digit - 1]
+        sums *= (self.weights * MOST).astype(np.float32)[:, None] / (sums[15] + HALF_SURE)
+        table = sums.astype(np.uint16)
+        table[:, 0] += np.arange(1, 17, dtype=np.uint16)[:, None]
+        self.table = np.ascontiguousarray(table.reshape(16, -1).T)
+        self.whole_rows = self.table.view(ROW)[:, 0]
+
+    def frequencies(self, context: np.ndarray, prefix: np.ndarray) -> np.ndarray:
+        """Cumulative frequencies of the digit after ``prefix``, per block."""
+        rows = context + prefix * HASHES[0]
+        rows >>= ROW_SHIFT
+        self.rows = rows.view(np.int64)
+        self.rows += self.first_row
+        parts = self.whole_rows.take(self.rows, mode="clip").view(np.uint16).reshape(3, -1, 16)
+        mixed = parts[0] + parts[1]
+        mixed += parts[2]
+        return mixed
 
     def learn(self, digit: np.ndarray) -> None:
-        at = self.first_count + digit
-        flat = self.counts.reshape(-1)
-        hits = flat.take(at).astype(np.float32)
-        totals = self.counts.sum(axis=2, dtype=np.uint16).astype(np.float32)
-        shares = self.shares[self.place]
-        # Elementwise sums, products and quotients only: these are the same on every machine.
-        foretold = (hits + 1) / (totals + 16)
-        foretold *= shares
-        shares += RATE * (foretold / (foretold[0] + foretold[1] + foretold[2]) - shares)
-        np.maximum(shares, LEAST_WEIGHT, out=shares)
-        self.counts -= self.counts >> DECAY
-        flat[at.reshape(-1)] += GAIN
-        self.whole_rows[self.rows] = self.counts.view(ROW)[..., 0]
-
-    def next_id(self, ids: np.ndarray) -> None:
-        self.last[1] = self.last[0]
-        self.last[0] = ids
-
-
-def _narrowed(low, width, cumulative, digit, lane):
-    """The coder's interval after a digit."""
-    flat, at = cumulative.ravel(), lane * 16 + digit
-    above = flat.take(at).astype(np.uint32)
-    below = flat.take(at - 1, mode="wrap").astype(np.uint32)
-    below[digit == 0] = 0
-    step = width // cumulative[:, 15]
-    return low + below * step, (above - below) * step
-
-
-def _settled(low, width):
-    """Blocks whose first byte is final; a too narrow interval is cut so that it is."""
-    same = (low ^ (low + width)) < TOP
-    narrow = ~same & (width < BOTTOM)
-    if narrow.any():
-        width[narrow] = -low[narrow] & LOW_16
-    return np.flatnonzero(same | narrow)
-
-
-def _digits(prefix, digit):
-    return prefix * np.uint32(16) + digit.astype(np.uint32) + np.uint32(1)
+        """Count the digits that the last frequencies were for."""
+        if self.counting:
+            self.new.append((self.rows + digit * self.seen.shape[1]).reshape(-1))
+        if self.judging:
+            flat, at = self.table.reshape(-1), self.rows * 16 + digit
+            share = flat.take(at).astype(np.int64) - flat.take(at - 1, mode="clip") * (digit > 0)
+            total = flat.take(at | 15).astype(np.int64)
+            self.foretold += ((share << 16) // share.sum(axis=0)).sum(axis=1)
+            self.expected += ((total << 16) // total.sum(axis=0)).sum(axis=1)
+
+    def start_column(self, k: int, length: int) -> None:
+        if k in LEARN_AT:
+            self.seen += np.bincount(np.concatenate(self.new), minlength=self.seen.size).reshape(16, -1)
+            self.new = []
+            weights = self.weights * self.foretold / self.expected
+            weights = np.maximum(weights / (weights[0] + weights[1] + weights[2]), LEAST_WEIGHT)
+            self.weights = weights / (weights[0] + weights[1] + weights[2])
+            self._weigh()
+        # The column before the tables change shows how well each foretells.
+        self.judging = k + 1 in LEARN_AT
+        self.counting = any(k < change < length for change in LEARN_AT)
+        if self.judging:
+            self.foretold, self.expected = np.ones(3), np.ones(3)
+
+
+def _part(mixed: np.ndarray, digit: np.ndarray, row_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Frequencies below a digit and its own."""
+    flat, at = mixed.reshape(-1), row_at[:len(digit)] + digit
+    below = flat.take(at - 1, mode="clip")
+    below *= digit > 0
+    return below, flat.take(at, mode="clip") - below
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Each row of ``ids`` as bytes; an id of 65,536 or more doesn't fit and is an error."""
+    """The most frequent ids, then each row of ``ids``, as bytes; an id of 65,536 or more is an error."""
     if ids.size and ids.max() >= 1 << 16:
-        raise ValueError(f"token id {ids.max()} is too large for four digits of four bits")
+        raise ValueError(f"token id {ids.max()} is too large for 16 bits")
     blocks, length = ids.shape
-    model, lane = _Model(blocks), np.arange(blocks)
-    low, width = np.zeros(blocks, np.uint32), np.full(blocks, 0xFFFFFFFF, np.uint32)
-    out, used = np.zeros((blocks, 4 * length + 16), np.uint8), np.zeros(blocks, np.int64)
-    columns = np.ascontiguousarray(ids.T.astype(np.uint32))
-    for column in columns:
-        prefix = np.zeros(blocks, np.uint32)
-        for place in range(4):
-            digit = ((column >> np.uint32(12 - 4 * place)) & np.uint32(15)).astype(np.int64)
-            low, width = _narrowed(low, width, model.frequencies(place, prefix), digit, lane)
-            model.learn(digit)
-            prefix = _digits(prefix, digit)
-            while len(ready := _settled(low, width)):
-                if used.max() + 8 > out.shape[1]:
-                    out = np.concatenate([out, np.zeros_like(out)], axis=1)
-                out[ready, used[ready]] = low[ready] >> BYTES_3
-                used[ready] += 1
-                low[ready] <<= BYTE
-                width[ready] <<= BYTE
-        model.next_id(column)
-    for _ in range(4):
-        out[lane, used] = low >> BYTES_3
-        used += 1
-        low <<= BYTE
-    return [row[:n].tobytes() for row, n in zip(out, used)]
+    counts = np.bincount(ids.reshape(-1), minlength=1 << 16)
+    frequent = np.argsort(-counts, kind="stable")[:min(FREQUENT, np.count_nonzero(counts))]
+    symbol_of = np.arange(FREQUENT, FREQUENT + (1 << 16), dtype=np.uint64)
+    symbol_of[frequent] = np.arange(len(frequent))
+    columns = np.zeros((length + 2, blocks), np.uint64)
+    columns[2:] = symbol_of[ids.T]
+    model, row_at = _Model(), np.arange(blocks) * 16
+    low, width = np.zeros(blocks, np.uint64), np.full(blocks, WHOLE)
+    # Words of 16 bits; a bit above them is carried to the word before at the end.
+    words = np.zeros((blocks, 5 * length + 2), np.uint32)
+    flat, at = words.reshape(-1), np.arange(blocks) * words.shape[1]
+
+    def settle():
+        while len(ready := (width <= LOW_32).nonzero()[0]):
+            own, place = low[ready], at[ready]
+            flat[place] = own >> TWO_WORDS
+            at[ready] = place + 1
+            low[ready] = (own & LOW_32) << WORD
+            width[ready] <<= WORD
+
+    for k in range(length):
+        model.start_column(k, length)
+        symbols, context = columns[k + 2], _contexts(columns[k + 1], columns[k])
+        top = TOPS.take(symbols)
+        for place, (prefix, digit) in enumerate(_digits(top)):
+            mixed = model.frequencies(context, prefix)
+            below, own = _part(mixed, digit.view(np.int64), row_at)
+            model.learn(digit.view(np.int64))
+            np.floor_divide(width, mixed[:, 15], out=width)
+            low += width * below
+            width *= own
+            if place:
+                settle()
+        if len(rare := (symbols >= FREQUENT).nonzero()[0]):
+            for prefix, digit in _last_digits(symbols[rare], top[rare]):
+                mixed = model.frequencies(context[:, rare], prefix)
+                below, own = _part(mixed, digit.view(np.int64), row_at)
+                model.learn(digit.view(np.int64))
+                step = width[rare] // mixed[:, 15]
+                low[rare] += step * below
+                width[rare] = step * own
+            settle()
+    flat[at] = (low + LOW_32) >> TWO_WORDS
+    used = at + 1 - np.arange(blocks) * words.shape[1]
+    for k in range(int(used.max(initial=0)) - 1, 0, -1):
+        words[:, k - 1] += words[:, k] >> 16
+    return [frequent.astype("<u2").tobytes(), *[row[:n].astype("<u2").tobytes() for row, n in zip(words, used)]]
 
 
 def decode_blocks(packed: list[bytes], length: int) -> np.ndarray:
     """The ids that encode_blocks made ``packed`` from, ``length`` per block."""
+    frequent, packed = np.frombuffer(packed[0], "<u2"), packed[1:]
     blocks = len(packed)
-    model, lane = _Model(blocks), np.arange(blocks)
-    data = np.zeros((blocks, max(map(len, packed), default=0) + 8), np.uint8)
-    for row, own in zip(data, packed):
-        row[:len(own)] = np.frombuffer(own, np.uint8)
-    code, at = np.zeros(blocks, np.uint32), np.full(blocks, 4)
-    for k in range(4):
-        code = (code << BYTE) | data[:, k]
-    low, width = np.zeros(blocks, np.uint32), np.full(blocks, 0xFFFFFFFF, np.uint32)
-    ids = np.zeros((length, blocks), np.uint32)
-    for column in ids:
-        prefix = np.zeros(blocks, np.uint32)
-        for place in range(4):
-            cumulative = model.frequencies(place, prefix)
-            point = (code - low) // (width // cumulative[:, 15])
-            digit = np.minimum(np.count_nonzero(cumulative <= point[:, None], axis=1), 15)
-            low, width = _narrowed(low, width, cumulative, digit, lane)
-            model.learn(digit)
-            prefix = _digits(prefix, digit)
-            column *= np.uint32(16)
-            column += digit.astype(np.uint32)
-            while len(ready := _settled(low, width)):
-                code[ready] = (code[ready] << BYTE) | data[ready, np.minimum(at[ready], data.shape[1] - 1)]
-                at[ready] += 1
-                low[ready] <<= BYTE
-                width[ready] <<= BYTE
-        model.next_id(column)
-    return ids.T
+    model, row_at = _Model(), np.arange(blocks) * 16
+    words = np.zeros((blocks, max(map(len, packed), default=0) // 2 + 3), np.uint16)
+    for row, own in zip(words, packed):
+        row[:len(own) // 2] = np.frombuffer(own, "<u2")
+    flat, at = words.reshape(-1), np.arange(blocks) * words.shape[1] + 3
+    # The code is kept as its distance from the interval's lower end.
+    code, width = np.zeros(blocks, np.uint64), np.full(blocks, WHOLE)
+    for k in range(3):
+        code = (code << WORD) | words[:, k]
+    columns = np.zeros((length + 2, blocks), np.uint64)
+
+    def settle():
+        while len(ready := (width <= LOW_32).nonzero()[0]):
+            place = at[ready]
+            code[ready] = (code[ready] << WORD) | flat.take(place, mode="clip")
+            at[ready] = place + 1
+            width[ready] <<= WORD
+
+    def next_digit(context, prefix, code, width):
+        mixed = model.frequencies(context, prefix)
+        np.floor_divide(width, mixed[:, 15], out=width)
+        point = np.minimum(code // width, LOW_32 >> WORD).astype(np.uint16)
+        passed = np.bitwise_count((mixed <= point[:, None]).view(np.uint64))
+        digit = np.minimum(passed[:, 0] + passed[:, 1], 15).astype(np.int64)
+        below, own = _part(mixed, digit, row_at)
+        model.learn(digit)
+        code -= width * below
+        width *= own
+        return digit.view(np.uint64)
+
+    for k in range(length):
+        model.start_column(k, length)
+        symbols, context = columns[k + 2], _contexts(columns[k + 1], columns[k])
+        prefix = np.zeros(blocks, np.uint64)
+        for place in range(3):
+            digit = next_digit(context, prefix, code, width)
+            prefix = prefix * np.uint64(16) + digit + np.uint64(1)
+            if place:
+                settle()
+        symbols[:] = prefix - np.uint64(273)
+        if len(rare := (symbols >= FREQUENT).nonzero()[0]):
+            prefix, context, own_code, own_width = prefix[rare], context[:, rare], code[rare], width[rare]
+            for _ in range(2):
+                digit = next_digit(context, prefix, own_code, own_width)
+                prefix = prefix * np.uint64(16) + digit + np.uint64(1)
+            code[rare], width[rare] = own_code, own_width
+            # Leaves out what the numbering of prefixes and the first digit add.
+            symbols[rare] = prefix - np.uint64(69905 + 15 * 16 ** 4 - FREQUENT)
+            settle()
+    ids = np.concatenate([np.zeros(FREQUENT, np.uint32), np.arange(1 << 16, dtype=np.uint32)])
+    ids[:len(frequent)] = frequent
+    return ids.take(np.ascontiguousarray(columns[2:].T), mode="clip")

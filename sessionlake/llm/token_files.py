@@ -19,24 +19,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlake.llm.files import new_file, shared_file
-from sessionlake.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from sessionlake.llm.range_coder import decode_blocks, encode_blocks
 from sessionlake.llm.tables import stored
 from sessionlake.llm.tokens import spaced_word_ids
 from sessionlake.session import work_dir
 
-SEGMENT_IDS = 512 * BLOCK_IDS
+BLOCK_IDS = 512
+SEGMENT_IDS = 4096 * BLOCK_IDS
 SEGMENTS = "part int, segment int, file string, at long, bytes long, n_ids long"
-MAGIC = b"TOKIDS2\n"
+MAGIC = b"TOKIDS3\n"
 
 
 def pack_segment(docs: list[int | None], ids: list[np.ndarray]) -> bytes:
-    """Header, document table (id, whether it has one, ids), block table (bytes, checksum), blocks."""
+    """Header, document table (id, whether it has one, ids), block table (bytes, checksum), blocks.
+
+    The first block has the segment's most frequent ids.
+    """
     every = np.concatenate(ids)
     blocks = np.zeros((-(-len(every) // BLOCK_IDS), BLOCK_IDS), np.uint32)
     blocks.reshape(-1)[:len(every)] = every
     packed = encode_blocks(blocks)
     table = b"".join(struct.pack("<q?q", d or 0, d is not None, len(i)) for d, i in zip(docs, ids))
-    sizes = b"".join(struct.pack("<II", len(p), zlib.crc32(b.astype("<u4").tobytes())) for p, b in zip(packed, blocks))
+    contents = [packed[0], *blocks.astype("<u4", copy=False)]
+    sizes = b"".join(struct.pack("<II", len(p), zlib.crc32(c)) for p, c in zip(packed, contents, strict=True))
     return b"".join([MAGIC, struct.pack("<II", len(docs), len(packed)), table, sizes, *packed])
 
 
@@ -53,8 +58,8 @@ def unpack_segment(data: bytes) -> tuple[list[int | None], list[np.ndarray]]:
         packed.append(data[at:at + size])
         at += size
     blocks = decode_blocks(packed, BLOCK_IDS)
-    for block, (_, checksum) in zip(blocks, sizes):
-        if zlib.crc32(block.astype("<u4").tobytes()) != checksum:
+    for content, (_, checksum) in zip([packed[0], *blocks.astype("<u4", copy=False)], sizes, strict=True):
+        if zlib.crc32(content) != checksum:
             raise ValueError("a block of token ids doesn't match its checksum")
     cuts = np.cumsum([n for _, _, n in table])
     return [d if known else None for d, known, _ in table], np.split(blocks.reshape(-1)[:cuts[-1]], cuts[:-1])
@@ -78,9 +83,9 @@ def _written(folder: str, tokenizer_path: str, end_id: int):
             at, docs, ids, held = at + len(data), [], [], 0
 
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id"), batch.column("text")):
-                docs.append(doc.as_py())
-                ids.append(np.concatenate([words.of_text(text.as_py()), end]))
+            for doc, own in zip(batch.column("doc_id").to_pylist(), words.of_texts(batch.column("text"))):
+                docs.append(doc)
+                ids.append(np.concatenate([own, end]))
                 held += len(ids[-1])
                 if held >= SEGMENT_IDS:
                     flush()
@@ -122,7 +127,8 @@ def read_token_files(segments: DataFrame) -> DataFrame:
     # One small row per segment of about two million ids.
     before = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)
     placed = segments.withColumn("first", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
-    return placed.repartition(F.col("part"), F.col("segment")).mapInArrow(_read, "doc_id long, start long, ids binary")
+    # A fixed number, or these few small rows would end up in one task.
+    return placed.repartition(max(segments.count(), 1)).mapInArrow(_read, "doc_id long, start long, ids binary")
 
 
 def token_files_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import functools
+import os
 import re
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
-WIDE_SPACE = re.compile(r"\s ")
+JOINED_WORDS = 1000
+TEXT_BYTES = 16 << 20
+# White space before a space, and how byte-level tokenizers write a space.
+WIDE_SPACES, SPACE = r"[\x09-\x0D\x1C-\x20\x{85}\p{Z}] ", "\u0120"
 # How the tokenizers that drop white space split their text, before letters are lowered.
 PIECES = regex.compile(r"'[sStTmMdD]|'[rR][eE]|'[vV][eE]|'[lL][lL]|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
@@ -76,30 +83,111 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-class SpacedWordIds(dict):
-    """As WordIds, for byte-level tokenizers that join a space to the word after it.
+class SpacedWordIds:
+    """Ids of texts, for byte-level tokenizers that join a space to the word after it.
 
-    Keys are words that a space comes before.
+    Distinct words that a space comes before are encoded once and kept for a worker's
+    later tasks.  New ones are encoded as one text, which is cut at the ids that start
+    with a space.  Ids don't depend on what is kept.
     """
 
     def __init__(self, path: str):
+        # Spark's tasks fill the cores already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self.encode(" " + word)
-        return ids
-
-    def of_text(self, text: str | None) -> np.ndarray:
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, text: str) -> np.ndarray:
+        # Only the function for several texts leaves out the places of tokens, which take as long as the ids.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def of_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words after a space, one after the other, and how many each has."""
+        ids, sizes = [], []
+        # White space at a word's end would be split together with the next word's space.
+        alone = pc.or_(pc.equal(words, ""), pc.not_equal(words, pc.utf8_rtrim_whitespace(words))).to_numpy(False)
+        words, cuts = words.to_pylist(), np.flatnonzero(alone).tolist()
+        for start, end in zip([0, *[c + 1 for c in cuts]], [*cuts, len(words)]):
+            for at in range(start, end, JOINED_WORDS):
+                some = words[at:min(at + JOINED_WORDS, end)]
+                own = self.encode(" " + " ".join(some))
+                firsts = np.flatnonzero(self.spaced[own])
+                if len(firsts) == len(some) and firsts[0] == 0:
+                    sizes.append(np.diff(firsts, append=len(own)))
+                    ids.append(own)
+                else:
+                    each = [self.encode(" " + word) for word in some]
+                    sizes.append(np.array([*map(len, each)]))
+                    ids += each
+            if end < len(words):
+                ids.append(self.encode(" " + words[end]))
+                sizes.append(np.array([len(ids[-1])]))
+        return np.concatenate([self.ids[:0], *ids]), np.concatenate([self.ends[:0], *sizes])
+
+    def places(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where those of each distinct word start and end in them."""
+        if 32 * len(words) < len(self.words):
+            # A search among all kept words would take longer.
+            ids, sizes = self.of_new(words)
+            ends = np.cumsum(sizes)
+            return ids, ends - sizes, ends
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        ids, sizes = self.of_new(new)
+        at = at.fill_null(-1).to_numpy().astype(np.int64)
+        at[at < 0] = np.arange(len(self.words), len(self.words) + len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        found = self.ids, self.ends[at], self.ends[at + 1]
+        if len(self.words) > CACHED_WORDS:
+            # The words of the latest texts stay.
+            sizes = found[2] - found[1]
+            self.words, self.ids = words, _joined(*found)
+            self.ends = np.concatenate([[0], np.cumsum(sizes)])
+        return found
+
+    def of_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's ids; a null text has none."""
+        texts = texts.cast(pa.string()).fill_null("")
+        size = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
+        cuts = np.flatnonzero(np.diff(size // TEXT_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(texts)]):
+            yield from self._of_some(texts[start:end])
+
+    def _of_some(self, texts: pa.Array) -> list[np.ndarray]:
+        if not len(texts):
+            return []
         # A run of white space is split as a whole, so it mustn't be cut at a space.
-        first, *rest = [text or ""] if WIDE_SPACE.search(text or "") else (text or "").split(" ")
-        return np.frombuffer(b"".join([self.encode(first), *[self[word] for word in rest]]), "<u4")
+        whole = pc.match_substring_regex(texts, WIDE_SPACES)
+        parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        bounds, words = parts.offsets.to_numpy(), parts.values
+        heads = pc.if_else(whole, texts, words.take(parts.offsets[:-1]))
+        first = np.zeros(len(words), bool)
+        first[bounds[:-1]] = True
+        coded = words.filter(pa.array(~first)).dictionary_encode()
+        ids, starts, ends = self.places(coded.dictionary)
+        heads = [self.encode(head) for head in heads.to_pylist()]
+        head_ends = len(ids) + np.cumsum([*map(len, heads)])
+        word_starts, word_ends = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        word = coded.indices.to_numpy()
+        word_starts[~first], word_ends[~first] = starts[word], ends[word]
+        word_starts[first], word_ends[first] = [len(ids), *head_ends[:-1]], head_ends
+        every = _joined(np.concatenate([ids, *heads]), word_starts, word_ends)
+        return np.split(every, np.cumsum(np.add.reduceat(word_ends - word_starts, bounds[:-1]))[:-1])
+
+
+def _joined(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """ids[start:end] of all starts and ends, one after the other."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    at = np.repeat(starts - before, sizes)
+    at += np.arange(len(at))
+    return ids.take(at)
 
 
 @functools.cache
