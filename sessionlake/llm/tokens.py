@@ -142,7 +142,8 @@ class SpacedWordIds:
         at = at.fill_null(-1).to_numpy().astype(np.int64)
         at[at < 0] = np.arange(len(self.words), len(self.words) + len(new))
         self.words = pa.concat_arrays([self.words, new])
-        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         found = self.ids, self.ends[at], self.ends[at + 1]
         if len(self.words) > CACHED_WORDS:
             # The words of the latest texts stay.

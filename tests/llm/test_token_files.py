@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sessionlake.llm.range_coder import decode_blocks, encode_blocks
@@ -33,6 +34,18 @@ def test_contexts_are_learned():
     assert sum(map(len, packed)) < 0.6 * sum(map(len, shuffled))
 
 
+def test_blocks_learn_from_each_other():
+    rng = np.random.default_rng(5)
+    after = rng.integers(0, 50_000, 30)
+    chain = np.zeros((300, 64), int)
+    chain[:, 0] = rng.integers(0, 50_000, 300)
+    for i in range(1, 64):
+        chain[:, i] = after[chain[:, i - 1] % 30]
+    packed = encode_blocks(chain)
+    assert (decode_blocks(packed, 64) == chain).all()
+    assert sum(map(len, packed)) < 0.3 * chain.size
+
+
 def test_too_large_ids_are_refused():
     with pytest.raises(ValueError, match="70000"):
         pack_segment([1], [np.array([5, 70_000], np.uint32)])
@@ -62,3 +75,11 @@ def test_documents_round_trip(spark):
         assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         start += len(ids)
     assert read_token_files(write_token_files(df.limit(0), work_dir(spark, "ids-test"), PATH)).count() == 0
+
+
+def test_each_segment_has_its_own_task(spark):
+    df = spark.createDataFrame([(1, "one"), (2, "two words")], "doc_id long, text string")
+    segments = write_token_files(df, work_dir(spark, "ids-test"), PATH)
+    both = segments.unionByName(segments.withColumn("part", F.col("part") + 1000))
+    tasks = read_token_files(both).select("start", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 4 and len({t.task for t in tasks}) == both.count()

@@ -3,6 +3,9 @@
 import os
 import random
 
+import pyarrow as pa
+from tokenizers import Tokenizer
+
 from sessionlake.llm import tokens
 from sessionlake.llm.tokens import WordIds
 
@@ -18,3 +21,17 @@ def test_ids_equal_the_library(monkeypatch):
     for text in texts:
         expected = words.tokenizer.encode(text or "", add_special_tokens=False).ids
         assert words.of_text(text).tolist() == expected, ascii(text)
+
+
+def test_spaced_words_don_t_depend_on_what_is_kept(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    words, tokenizer, rng = tokens.SpacedWordIds(path), Tokenizer.from_file(path), random.Random(8)
+    # Made-up texts with white space of all kinds.
+    parts = ["The", "tree", " ", " ", " ", "\n", "it's", "12", "\u00e9", "<|endoftext|>", "\xa0", "\x85", "\u3000", "\u0120a"]
+    texts = [None, "", " ", *["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(2000)]]
+    for kept in (1_000_000, 20):
+        monkeypatch.setattr(tokens, "CACHED_WORDS", kept)
+        for k in (0, 700, 1400, 2000):
+            some = texts[k:k + 700]
+            assert [i.tolist() for i in words.of_texts(pa.array(some))] == [
+                tokenizer.encode(t or "", add_special_tokens=False).ids for t in some]
