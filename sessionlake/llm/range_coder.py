@@ -1,11 +1,11 @@
 """Adaptive range coding of token ids, for many blocks side by side.
 
-An id is coded in digits of four bits: three for the most frequent ids, five for
-others.  Each digit's frequencies are mixed from three adaptive tables: by the
-digits before it alone, with the last id, and with the last two ids.  A table
-weighs more the better it foretold the digits so far.  All blocks share tables and
-weights, which learn from the ids coded so far at the columns in LEARN_AT.  Blocks
-are the rows of arrays that advance together.
+An id is coded in digits of four bits: two for the most frequent ids, three for
+other frequent ones, five for the rest.  Each digit's frequencies are mixed from
+three adaptive tables: by the digits before it alone, with the last id, and with the
+last two ids.  A table weighs more the better it foretold the digits so far.  All
+blocks share tables and weights, which learn from the ids coded so far at the columns
+in LEARN_AT.  Blocks are the rows of arrays that advance together.
 """
 
 from __future__ import annotations
@@ -14,58 +14,52 @@ import numpy as np
 
 TABLE_BITS = 15
 LEARN_AT = [1, 4, 16, *(1 << k for k in range(6, 32))]
-FREQUENT = 15 * 256
-# Symbols are the ranks of frequent ids, then all ids; these are their first three digits.
-TOPS = np.concatenate([np.arange(FREQUENT), FREQUENT + (np.arange(1 << 16) >> 8)]).astype(np.uint64)
+# Codes have five digits, the highest first; those from these on use the third, and all five.
+THREE_DIGITS, FIVE_DIGITS = 12 << 16, 15 << 16
+# Codes of frequent ids by rank.  The digits they don't use are zero.
+FREQUENT = np.concatenate([np.arange(0, THREE_DIGITS, 1 << 12), np.arange(THREE_DIGITS, FIVE_DIGITS, 1 << 8)])
 # The frequencies of a row add up to less than 2**15, so an interval outlasts two digits.
 MOST, LEAST_WEIGHT = 32_000, 0.01
 # A context counts for half its weight when it was seen this often.
-HALF_SURE = np.array([[1], [4], [2]], np.float32)
+HALF_SURE = np.array([1, 4, 2], np.float32)[:, None, None]
 ROW = np.dtype("V32")
 HASHES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 ROW_SHIFT = np.uint64(64 - TABLE_BITS)
-WORD, LOW_32, WHOLE = np.uint64(16), np.uint64(0xFFFFFFFF), np.uint64(1 << 48)
-TWO_WORDS, FOUR, EIGHT, DIGIT = np.uint64(32), np.uint64(4), np.uint64(8), np.uint64(15)
+# Intervals are whole numbers below 2**53, which doubles hold exactly and divide faster than integers.
+WORD, TWO_WORDS, WHOLE = 2.0 ** 16, 2.0 ** 32, 2.0 ** 48
+DIGIT = np.uint64(15)
+# The digits after the first two, by the least code that uses them.
+LATER_DIGITS = [(np.uint64(THREE_DIGITS), (2,)), (np.uint64(FIVE_DIGITS), (3, 4))]
 
 
 def _contexts(last: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Hashes of no symbol, the last one and the last two."""
+    """Hashes of no code, the last one and the last two."""
     out = np.zeros((3, len(last)), np.uint64)
     np.multiply(last + np.uint64(1), HASHES[1], out=out[1])
     np.multiply(out[1] + before + np.uint64(7), HASHES[2], out=out[2])
     return out
 
 
-def _digits(top: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The first three digits, each with a number for the digits before it."""
-    return [(np.zeros_like(top), top >> EIGHT), ((top >> EIGHT) + np.uint64(1), (top >> FOUR) & DIGIT),
-            ((top >> FOUR) + np.uint64(17), top & DIGIT)]
-
-
-def _last_digits(symbols: np.ndarray, top: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The other two digits of symbols that aren't frequent."""
-    first = (symbols >> FOUR) & DIGIT
-    return [(top + np.uint64(273), first), (top * np.uint64(16) + first + np.uint64(4369), symbols & DIGIT)]
+def _prefix(codes: np.ndarray, place: int) -> np.ndarray:
+    """A number for the digits before ``place``."""
+    return (codes >> np.uint64(20 - 4 * place)) + np.uint64(1 << 4 * place)
 
 
 class _Model:
     """The mixed digit frequencies, for all blocks."""
 
     def __init__(self):
-        # By digit, then table and row.
-        self.seen = np.zeros((16, 3 << TABLE_BITS), np.int32)
+        # By table, row and digit.
+        self.seen = np.zeros((3, 1 << TABLE_BITS, 16), np.int32)
         self.first_row = (np.arange(3) << TABLE_BITS)[:, None]
-        self.new, self.weights = [], np.array([1, 2, 4]) / 7
+        self.weights = np.array([1, 2, 4]) / 7
         self._weigh()
 
     def _weigh(self) -> None:
-        sums = self.seen.astype(np.float32).reshape(16, 3, -1)
-        for digit in range(1, 16):
-            sums[digit] += sums[digit - 1]
-        sums *= (self.weights * MOST).astype(np.float32)[:, None] / (sums[15] + HALF_SURE)
-        table = sums.astype(np.uint16)
-        table[:, 0] += np.arange(1, 17, dtype=np.uint16)[:, None]
-        self.table = np.ascontiguousarray(table.reshape(16, -1).T)
+        sums = self.seen.cumsum(axis=2, dtype=np.float32)
+        sums *= (self.weights * MOST).astype(np.float32)[:, None, None] / (sums[:, :, 15:] + HALF_SURE)
+        self.table = sums.astype(np.uint16).reshape(-1, 16)
+        self.table[:1 << TABLE_BITS] += np.arange(1, 17, dtype=np.uint16)
         self.whole_rows = self.table.view(ROW)[:, 0]
 
     def frequencies(self, context: np.ndarray, prefix: np.ndarray) -> np.ndarray:
@@ -82,7 +76,7 @@ class _Model:
     def learn(self, digit: np.ndarray) -> None:
         """Count the digits that the last frequencies were for."""
         if self.counting:
-            self.new.append((self.rows + digit * self.seen.shape[1]).reshape(-1))
+            np.add.at(self.seen.reshape(-1), (self.rows * 16 + digit).reshape(-1), np.int32(1))
         if self.judging:
             flat, at = self.table.reshape(-1), self.rows * 16 + digit
             share = flat.take(at).astype(np.int64) - flat.take(at - 1, mode="clip") * (digit > 0)
@@ -92,8 +86,6 @@ class _Model:
 
     def start_column(self, k: int, length: int) -> None:
         if k in LEARN_AT:
-            self.seen += np.bincount(np.concatenate(self.new), minlength=self.seen.size).reshape(16, -1)
-            self.new = []
             weights = self.weights * self.foretold / self.expected
             weights = np.maximum(weights / (weights[0] + weights[1] + weights[2]), LEAST_WEIGHT)
             self.weights = weights / (weights[0] + weights[1] + weights[2])
@@ -119,52 +111,56 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         raise ValueError(f"token id {ids.max()} is too large for 16 bits")
     blocks, length = ids.shape
     counts = np.bincount(ids.reshape(-1), minlength=1 << 16)
-    frequent = np.argsort(-counts, kind="stable")[:min(FREQUENT, np.count_nonzero(counts))]
-    symbol_of = np.arange(FREQUENT, FREQUENT + (1 << 16), dtype=np.uint64)
-    symbol_of[frequent] = np.arange(len(frequent))
-    columns = np.zeros((length + 2, blocks), np.uint64)
-    columns[2:] = symbol_of[ids.T]
+    frequent = np.argsort(-counts, kind="stable")[:min(len(FREQUENT), np.count_nonzero(counts))]
+    code_of = np.arange(FIVE_DIGITS, FIVE_DIGITS + (1 << 16), dtype=np.uint32)
+    code_of[frequent] = FREQUENT[:len(frequent)]
+    columns = np.ascontiguousarray(code_of.take(ids).T)
+    last = before = np.zeros(blocks, np.uint64)
     model, row_at = _Model(), np.arange(blocks) * 16
-    low, width = np.zeros(blocks, np.uint64), np.full(blocks, WHOLE)
-    # Words of 16 bits; a bit above them is carried to the word before at the end.
-    words = np.zeros((blocks, 5 * length + 2), np.uint32)
-    flat, at = words.reshape(-1), np.arange(blocks) * words.shape[1]
+    low, width = np.zeros(blocks), np.full(blocks, WHOLE)
+    # Words of 16 bits, a column per block; a bit above them is carried to the word before at the end.
+    words = np.zeros((5 * length + 2, blocks), np.uint32)
+    flat, at = words.reshape(-1), np.arange(blocks)
 
     def settle():
-        while len(ready := (width <= LOW_32).nonzero()[0]):
-            own, place = low[ready], at[ready]
-            flat[place] = own >> TWO_WORDS
-            at[ready] = place + 1
-            low[ready] = (own & LOW_32) << WORD
-            width[ready] <<= WORD
+        while len(ready := (width < TWO_WORDS).nonzero()[0]):
+            own, place = low.take(ready), at.take(ready)
+            word = np.floor(own / TWO_WORDS)
+            flat[place] = word
+            at[ready] = place + blocks
+            low[ready] = (own - word * TWO_WORDS) * WORD
+            width[ready] *= WORD
+
+    def add_digits(places, codes, context, low, width):
+        for place in places:
+            digit = ((codes >> np.uint64(16 - 4 * place)) & DIGIT).view(np.int64)
+            mixed = model.frequencies(context, _prefix(codes, place))
+            below, own = _part(mixed, digit, row_at)
+            model.learn(digit)
+            width /= mixed[:, 15]
+            np.floor(width, out=width)
+            low += width * below
+            width *= own
 
     for k in range(length):
         model.start_column(k, length)
-        symbols, context = columns[k + 2], _contexts(columns[k + 1], columns[k])
-        top = TOPS.take(symbols)
-        for place, (prefix, digit) in enumerate(_digits(top)):
-            mixed = model.frequencies(context, prefix)
-            below, own = _part(mixed, digit.view(np.int64), row_at)
-            model.learn(digit.view(np.int64))
-            np.floor_divide(width, mixed[:, 15], out=width)
-            low += width * below
-            width *= own
-            if place:
+        codes, context = columns[k].astype(np.uint64), _contexts(last, before)
+        last, before = codes, last
+        add_digits((0, 1), codes, context, low, width)
+        settle()
+        for least, places in LATER_DIGITS:
+            if len(some := (codes >= least).nonzero()[0]):
+                own_low, own_width = low.take(some), width.take(some)
+                add_digits(places, codes.take(some), context.take(some, axis=1), own_low, own_width)
+                low[some], width[some] = own_low, own_width
                 settle()
-        if len(rare := (symbols >= FREQUENT).nonzero()[0]):
-            for prefix, digit in _last_digits(symbols[rare], top[rare]):
-                mixed = model.frequencies(context[:, rare], prefix)
-                below, own = _part(mixed, digit.view(np.int64), row_at)
-                model.learn(digit.view(np.int64))
-                step = width[rare] // mixed[:, 15]
-                low[rare] += step * below
-                width[rare] = step * own
-            settle()
-    flat[at] = (low + LOW_32) >> TWO_WORDS
-    used = at + 1 - np.arange(blocks) * words.shape[1]
-    for k in range(int(used.max(initial=0)) - 1, 0, -1):
-        words[:, k - 1] += words[:, k] >> 16
-    return [frequent.astype("<u2").tobytes(), *[row[:n].astype("<u2").tobytes() for row, n in zip(words, used)]]
+    flat[at] = np.ceil(low / TWO_WORDS)
+    used = at // max(blocks, 1) + 1
+    words = words[:used.max(initial=0)]
+    for k in range(len(words) - 1, 0, -1):
+        words[k - 1] += words[k] >> 16
+    rows = np.ascontiguousarray(words.astype("<u2").T)
+    return [frequent.astype("<u2").tobytes(), *[row[:n].tobytes() for row, n in zip(rows, used)]]
 
 
 def decode_blocks(packed: list[bytes], length: int) -> np.ndarray:
@@ -177,49 +173,47 @@ def decode_blocks(packed: list[bytes], length: int) -> np.ndarray:
         row[:len(own) // 2] = np.frombuffer(own, "<u2")
     flat, at = words.reshape(-1), np.arange(blocks) * words.shape[1] + 3
     # The code is kept as its distance from the interval's lower end.
-    code, width = np.zeros(blocks, np.uint64), np.full(blocks, WHOLE)
+    point, width = np.zeros(blocks), np.full(blocks, WHOLE)
     for k in range(3):
-        code = (code << WORD) | words[:, k]
-    columns = np.zeros((length + 2, blocks), np.uint64)
+        point = point * WORD + words[:, k]
+    id_of = np.zeros(1 << 20, np.uint32)
+    id_of[FIVE_DIGITS:] = np.arange(1 << 16)
+    id_of[FREQUENT[:len(frequent)]] = frequent
+    columns = np.zeros((length, blocks), np.uint32)
+    last = before = np.zeros(blocks, np.uint64)
 
     def settle():
-        while len(ready := (width <= LOW_32).nonzero()[0]):
-            place = at[ready]
-            code[ready] = (code[ready] << WORD) | flat.take(place, mode="clip")
+        while len(ready := (width < TWO_WORDS).nonzero()[0]):
+            place = at.take(ready)
+            point[ready] = point.take(ready) * WORD + flat.take(place, mode="clip")
             at[ready] = place + 1
-            width[ready] <<= WORD
-
-    def next_digit(context, prefix, code, width):
-        mixed = model.frequencies(context, prefix)
-        np.floor_divide(width, mixed[:, 15], out=width)
-        point = np.minimum(code // width, LOW_32 >> WORD).astype(np.uint16)
-        passed = np.bitwise_count((mixed <= point[:, None]).view(np.uint64))
-        digit = np.minimum(passed[:, 0] + passed[:, 1], 15).astype(np.int64)
-        below, own = _part(mixed, digit, row_at)
-        model.learn(digit)
-        code -= width * below
-        width *= own
-        return digit.view(np.uint64)
+            width[ready] *= WORD
+
+    def next_digits(places, codes, context, point, width):
+        for place in places:
+            mixed = model.frequencies(context, _prefix(codes, place))
+            width /= mixed[:, 15]
+            np.floor(width, out=width)
+            share = np.minimum(point / width, WORD - 1).astype(np.uint16)
+            passed = np.bitwise_count((mixed <= share[:, None]).view(np.uint64))
+            digit = np.minimum(passed[:, 0] + passed[:, 1], 15).astype(np.int64)
+            below, own = _part(mixed, digit, row_at)
+            model.learn(digit)
+            point -= width * below
+            width *= own
+            codes += digit.view(np.uint64) << np.uint64(16 - 4 * place)
 
     for k in range(length):
         model.start_column(k, length)
-        symbols, context = columns[k + 2], _contexts(columns[k + 1], columns[k])
-        prefix = np.zeros(blocks, np.uint64)
-        for place in range(3):
-            digit = next_digit(context, prefix, code, width)
-            prefix = prefix * np.uint64(16) + digit + np.uint64(1)
-            if place:
+        codes, context = np.zeros(blocks, np.uint64), _contexts(last, before)
+        last, before = codes, last
+        next_digits((0, 1), codes, context, point, width)
+        settle()
+        for least, places in LATER_DIGITS:
+            if len(some := (codes >= least).nonzero()[0]):
+                own_codes, own_point, own_width = codes.take(some), point.take(some), width.take(some)
+                next_digits(places, own_codes, context.take(some, axis=1), own_point, own_width)
+                codes[some], point[some], width[some] = own_codes, own_point, own_width
                 settle()
-        symbols[:] = prefix - np.uint64(273)
-        if len(rare := (symbols >= FREQUENT).nonzero()[0]):
-            prefix, context, own_code, own_width = prefix[rare], context[:, rare], code[rare], width[rare]
-            for _ in range(2):
-                digit = next_digit(context, prefix, own_code, own_width)
-                prefix = prefix * np.uint64(16) + digit + np.uint64(1)
-            code[rare], width[rare] = own_code, own_width
-            # Leaves out what the numbering of prefixes and the first digit add.
-            symbols[rare] = prefix - np.uint64(69905 + 15 * 16 ** 4 - FREQUENT)
-            settle()
-    ids = np.concatenate([np.zeros(FREQUENT, np.uint32), np.arange(1 << 16, dtype=np.uint32)])
-    ids[:len(frequent)] = frequent
-    return ids.take(np.ascontiguousarray(columns[2:].T), mode="clip")
+        columns[k] = id_of.take(codes.view(np.int64), mode="clip")
+    return np.ascontiguousarray(columns.T)

@@ -27,7 +27,7 @@ from sessionlake.session import work_dir
 BLOCK_IDS = 512
 SEGMENT_IDS = 4096 * BLOCK_IDS
 SEGMENTS = "part int, segment int, file string, at long, bytes long, n_ids long"
-MAGIC = b"TOKIDS3\n"
+MAGIC = b"TOKIDS4\n"
 
 
 def pack_segment(docs: list[int | None], ids: list[np.ndarray]) -> bytes:

@@ -100,14 +100,14 @@ class SpacedWordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
-        self.words, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def encode(self, text: str) -> np.ndarray:
         # Only the function for several texts leaves out the places of tokens, which take as long as the ids.
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def of_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words after a space, one after the other, and how many each has."""
+    def of_new(self, words: pa.Array) -> pa.Array:
+        """Ids of each word after a space, as bytes."""
         ids, sizes = [], []
         # White space at a word's end would be split together with the next word's space.
         alone = pc.or_(pc.equal(words, ""), pc.not_equal(words, pc.utf8_rtrim_whitespace(words))).to_numpy(False)
@@ -127,29 +127,23 @@ class SpacedWordIds:
             if end < len(words):
                 ids.append(self.encode(" " + words[end]))
                 sizes.append(np.array([len(ids[-1])]))
-        return np.concatenate([self.ids[:0], *ids]), np.concatenate([self.ends[:0], *sizes])
+        return _as_bytes(ids, sizes)
 
-    def places(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, and where those of each distinct word start and end in them."""
+    def of_words(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words after a space, as bytes."""
         if 32 * len(words) < len(self.words):
             # A search among all kept words would take longer.
-            ids, sizes = self.of_new(words)
-            ends = np.cumsum(sizes)
-            return ids, ends - sizes, ends
+            return self.of_new(words)
         at = pc.index_in(words, value_set=self.words)
         new = words.filter(at.is_null())
-        ids, sizes = self.of_new(new)
-        at = at.fill_null(-1).to_numpy().astype(np.int64)
+        at = at.fill_null(-1).to_numpy().copy()
         at[at < 0] = np.arange(len(self.words), len(self.words) + len(new))
         self.words = pa.concat_arrays([self.words, new])
-        self.ids = np.concatenate([self.ids, ids])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        found = self.ids, self.ends[at], self.ends[at + 1]
+        self.ids = pa.concat_arrays([self.ids, self.of_new(new)])
+        found = self.ids.take(pa.array(at))
         if len(self.words) > CACHED_WORDS:
             # The words of the latest texts stay.
-            sizes = found[2] - found[1]
-            self.words, self.ids = words, _joined(*found)
-            self.ends = np.concatenate([[0], np.cumsum(sizes)])
+            self.words, self.ids = words, found
         return found
 
     def of_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -171,24 +165,21 @@ class SpacedWordIds:
         first = np.zeros(len(words), bool)
         first[bounds[:-1]] = True
         coded = words.filter(pa.array(~first)).dictionary_encode()
-        ids, starts, ends = self.places(coded.dictionary)
         heads = [self.encode(head) for head in heads.to_pylist()]
-        head_ends = len(ids) + np.cumsum([*map(len, heads)])
-        word_starts, word_ends = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        word = coded.indices.to_numpy()
-        word_starts[~first], word_ends[~first] = starts[word], ends[word]
-        word_starts[first], word_ends[first] = [len(ids), *head_ends[:-1]], head_ends
-        every = _joined(np.concatenate([ids, *heads]), word_starts, word_ends)
-        return np.split(every, np.cumsum(np.add.reduceat(word_ends - word_starts, bounds[:-1]))[:-1])
-
-
-def _joined(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """ids[start:end] of all starts and ends, one after the other."""
-    sizes = ends - starts
-    before = np.cumsum(sizes) - sizes
-    at = np.repeat(starts - before, sizes)
-    at += np.arange(len(at))
-    return ids.take(at)
+        ids = pa.concat_arrays([self.of_words(coded.dictionary), _as_bytes(heads, [[*map(len, heads)]])])
+        at = np.empty(len(words), np.int32)
+        at[~first] = coded.indices.to_numpy()
+        at[first] = np.arange(len(coded.dictionary), len(ids))
+        joined = ids.take(pa.array(at))
+        ends = np.frombuffer(joined.buffers()[1], np.int64)[bounds] // 4
+        return np.split(np.frombuffer(joined.buffers()[2], "<u4")[:ends[-1]], ends[1:-1])
+
+
+def _as_bytes(ids: list[np.ndarray], sizes: list) -> pa.Array:
+    """Ids, one after the other, as an array of bytes with ``sizes`` ids each."""
+    ends = 4 * np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64)
+    every = np.concatenate([np.zeros(0, "<u4"), *ids]).astype("<u4", copy=False)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(every)])
 
 
 @functools.cache

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sessionlake.llm import range_coder
 from sessionlake.llm.range_coder import decode_blocks, encode_blocks
 from sessionlake.llm.token_files import pack_segment, read_token_files, unpack_segment, write_token_files
 from sessionlake.session import work_dir
@@ -46,6 +47,21 @@ def test_blocks_learn_from_each_other():
     assert sum(map(len, packed)) < 0.3 * chain.size
 
 
+def test_most_frequent_ids_take_two_digits(monkeypatch):
+    coded, frequencies = [], range_coder._Model.frequencies
+
+    def counted(model, context, prefix):
+        coded.append(len(prefix))
+        return frequencies(model, context, prefix)
+
+    monkeypatch.setattr(range_coder._Model, "frequencies", counted)
+    ids = np.random.default_rng(6).integers(0, 150, (20, 100)) * 300
+    packed = encode_blocks(ids)
+    assert sum(coded) == 2 * ids.size
+    assert (decode_blocks(packed, 100) == ids).all()
+    assert sum(coded) == 4 * ids.size
+
+
 def test_too_large_ids_are_refused():
     with pytest.raises(ValueError, match="70000"):
         pack_segment([1], [np.array([5, 70_000], np.uint32)])
