@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 
 TABLE_BITS = 15
-LEARN_AT = [1, 4, 16, *(1 << k for k in range(6, 32))]
+LEARN_AT = [1, 4, *(1 << k for k in range(4, 32, 3))]
 # Codes have five digits, the highest first; those from these on use the third, and all five.
 THREE_DIGITS, FIVE_DIGITS = 12 << 16, 15 << 16
 # Codes of frequent ids by rank.  The digits they don't use are zero.
@@ -23,26 +23,27 @@ MOST, LEAST_WEIGHT = 32_000, 0.01
 # A context counts for half its weight when it was seen this often.
 HALF_SURE = np.array([1, 4, 2], np.float32)[:, None, None]
 ROW = np.dtype("V32")
-HASHES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-ROW_SHIFT = np.uint64(64 - TABLE_BITS)
+FIRST_ROWS = (np.arange(3) << TABLE_BITS)[:, None]
+HASHES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
+ROW_SHIFT = np.uint32(32 - TABLE_BITS)
 # Intervals are whole numbers below 2**53, which doubles hold exactly and divide faster than integers.
 WORD, TWO_WORDS, WHOLE = 2.0 ** 16, 2.0 ** 32, 2.0 ** 48
-DIGIT = np.uint64(15)
+DIGIT = np.uint32(15)
 # The digits after the first two, by the least code that uses them.
-LATER_DIGITS = [(np.uint64(THREE_DIGITS), (2,)), (np.uint64(FIVE_DIGITS), (3, 4))]
+LATER_DIGITS = [(np.uint32(THREE_DIGITS), (2,)), (np.uint32(FIVE_DIGITS), (3, 4))]
 
 
 def _contexts(last: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Hashes of no code, the last one and the last two."""
-    out = np.zeros((3, len(last)), np.uint64)
-    np.multiply(last + np.uint64(1), HASHES[1], out=out[1])
-    np.multiply(out[1] + before + np.uint64(7), HASHES[2], out=out[2])
+    out = np.zeros((3, len(last)), np.uint32)
+    np.multiply(last + np.uint32(1), HASHES[1], out=out[1])
+    np.multiply((out[1] ^ (out[1] >> np.uint32(15))) + before + np.uint32(7), HASHES[2], out=out[2])
     return out
 
 
 def _prefix(codes: np.ndarray, place: int) -> np.ndarray:
     """A number for the digits before ``place``."""
-    return (codes >> np.uint64(20 - 4 * place)) + np.uint64(1 << 4 * place)
+    return (codes >> np.uint32(20 - 4 * place)) + np.uint32(1 << 4 * place)
 
 
 class _Model:
@@ -51,34 +52,33 @@ class _Model:
     def __init__(self):
         # By table, row and digit.
         self.seen = np.zeros((3, 1 << TABLE_BITS, 16), np.int32)
-        self.first_row = (np.arange(3) << TABLE_BITS)[:, None]
         self.weights = np.array([1, 2, 4]) / 7
         self._weigh()
 
     def _weigh(self) -> None:
         sums = self.seen.cumsum(axis=2, dtype=np.float32)
         sums *= (self.weights * MOST).astype(np.float32)[:, None, None] / (sums[:, :, 15:] + HALF_SURE)
-        self.table = sums.astype(np.uint16).reshape(-1, 16)
-        self.table[:1 << TABLE_BITS] += np.arange(1, 17, dtype=np.uint16)
-        self.whole_rows = self.table.view(ROW)[:, 0]
+        self.table = sums.astype(np.uint16)
+        self.table[0] += np.arange(1, 17, dtype=np.uint16)
+        self.whole_rows = self.table.view(ROW)[:, :, 0]
 
     def frequencies(self, context: np.ndarray, prefix: np.ndarray) -> np.ndarray:
         """Cumulative frequencies of the digit after ``prefix``, per block."""
         rows = context + prefix * HASHES[0]
         rows >>= ROW_SHIFT
-        self.rows = rows.view(np.int64)
-        self.rows += self.first_row
-        parts = self.whole_rows.take(self.rows, mode="clip").view(np.uint16).reshape(3, -1, 16)
-        mixed = parts[0] + parts[1]
-        mixed += parts[2]
-        return mixed
+        self.rows = rows.astype(np.int64)
+        mixed, *others = [table.take(own, mode="clip").view(np.uint16) for table, own in zip(self.whole_rows, self.rows)]
+        for other in others:
+            mixed += other
+        return mixed.reshape(-1, 16)
 
     def learn(self, digit: np.ndarray) -> None:
         """Count the digits that the last frequencies were for."""
         if self.counting:
-            np.add.at(self.seen.reshape(-1), (self.rows * 16 + digit).reshape(-1), np.int32(1))
+            at = (self.rows + FIRST_ROWS) * 16 + digit
+            np.add.at(self.seen.reshape(-1), at.reshape(-1), np.int32(1))
         if self.judging:
-            flat, at = self.table.reshape(-1), self.rows * 16 + digit
+            flat = self.table.reshape(-1)
             share = flat.take(at).astype(np.int64) - flat.take(at - 1, mode="clip") * (digit > 0)
             total = flat.take(at | 15).astype(np.int64)
             self.foretold += ((share << 16) // share.sum(axis=0)).sum(axis=1)
@@ -91,8 +91,8 @@ class _Model:
             self.weights = weights / (weights[0] + weights[1] + weights[2])
             self._weigh()
         # The column before the tables change shows how well each foretells.
-        self.judging = k + 1 in LEARN_AT
         self.counting = any(k < change < length for change in LEARN_AT)
+        self.judging = self.counting and k + 1 in LEARN_AT
         if self.judging:
             self.foretold, self.expected = np.ones(3), np.ones(3)
 
@@ -115,7 +115,7 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     code_of = np.arange(FIVE_DIGITS, FIVE_DIGITS + (1 << 16), dtype=np.uint32)
     code_of[frequent] = FREQUENT[:len(frequent)]
     columns = np.ascontiguousarray(code_of.take(ids).T)
-    last = before = np.zeros(blocks, np.uint64)
+    last = before = np.zeros(blocks, np.uint32)
     model, row_at = _Model(), np.arange(blocks) * 16
     low, width = np.zeros(blocks), np.full(blocks, WHOLE)
     # Words of 16 bits, a column per block; a bit above them is carried to the word before at the end.
@@ -133,7 +133,7 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
 
     def add_digits(places, codes, context, low, width):
         for place in places:
-            digit = ((codes >> np.uint64(16 - 4 * place)) & DIGIT).view(np.int64)
+            digit = ((codes >> np.uint32(16 - 4 * place)) & DIGIT).astype(np.int64)
             mixed = model.frequencies(context, _prefix(codes, place))
             below, own = _part(mixed, digit, row_at)
             model.learn(digit)
@@ -144,7 +144,7 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
 
     for k in range(length):
         model.start_column(k, length)
-        codes, context = columns[k].astype(np.uint64), _contexts(last, before)
+        codes, context = columns[k], _contexts(last, before)
         last, before = codes, last
         add_digits((0, 1), codes, context, low, width)
         settle()
@@ -180,7 +180,7 @@ def decode_blocks(packed: list[bytes], length: int) -> np.ndarray:
     id_of[FIVE_DIGITS:] = np.arange(1 << 16)
     id_of[FREQUENT[:len(frequent)]] = frequent
     columns = np.zeros((length, blocks), np.uint32)
-    last = before = np.zeros(blocks, np.uint64)
+    last = before = np.zeros(blocks, np.uint32)
 
     def settle():
         while len(ready := (width < TWO_WORDS).nonzero()[0]):
@@ -195,17 +195,17 @@ def decode_blocks(packed: list[bytes], length: int) -> np.ndarray:
             width /= mixed[:, 15]
             np.floor(width, out=width)
             share = np.minimum(point / width, WORD - 1).astype(np.uint16)
-            passed = np.bitwise_count((mixed <= share[:, None]).view(np.uint64))
+            passed = np.bitwise_count((mixed <= share.repeat(16).reshape(-1, 16)).view(np.uint64))
             digit = np.minimum(passed[:, 0] + passed[:, 1], 15).astype(np.int64)
             below, own = _part(mixed, digit, row_at)
             model.learn(digit)
             point -= width * below
             width *= own
-            codes += digit.view(np.uint64) << np.uint64(16 - 4 * place)
+            codes += digit.astype(np.uint32) << np.uint32(16 - 4 * place)
 
     for k in range(length):
         model.start_column(k, length)
-        codes, context = np.zeros(blocks, np.uint64), _contexts(last, before)
+        codes, context = np.zeros(blocks, np.uint32), _contexts(last, before)
         last, before = codes, last
         next_digits((0, 1), codes, context, point, width)
         settle()
@@ -215,5 +215,5 @@ def decode_blocks(packed: list[bytes], length: int) -> np.ndarray:
                 next_digits(places, own_codes, context.take(some, axis=1), own_point, own_width)
                 codes[some], point[some], width[some] = own_codes, own_point, own_width
                 settle()
-        columns[k] = id_of.take(codes.view(np.int64), mode="clip")
+        columns[k] = id_of.take(codes, mode="clip")
     return np.ascontiguousarray(columns.T)

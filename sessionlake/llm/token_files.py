@@ -25,9 +25,9 @@ from sessionlake.llm.tokens import spaced_word_ids
 from sessionlake.session import work_dir
 
 BLOCK_IDS = 512
-SEGMENT_IDS = 4096 * BLOCK_IDS
+SEGMENT_IDS = 16384 * BLOCK_IDS
 SEGMENTS = "part int, segment int, file string, at long, bytes long, n_ids long"
-MAGIC = b"TOKIDS4\n"
+MAGIC = b"TOKIDS5\n"
 
 
 def pack_segment(docs: list[int | None], ids: list[np.ndarray]) -> bytes:
@@ -124,7 +124,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_token_files(segments: DataFrame) -> DataFrame:
     """doc_id, start (ids of all documents before it) and ids (little-endian, 32 bits) from the files."""
-    # One small row per segment of about two million ids.
+    # One small row per segment of about eight million ids.
     before = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)
     placed = segments.withColumn("first", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
     # A fixed number, or these few small rows would end up in one task.

@@ -35,3 +35,12 @@ def test_spaced_words_don_t_depend_on_what_is_kept(monkeypatch):
             some = texts[k:k + 700]
             assert [i.tolist() for i in words.of_texts(pa.array(some))] == [
                 tokenizer.encode(t or "", add_special_tokens=False).ids for t in some]
+
+
+def test_words_that_differ_in_an_end_mark_are_encoded_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    words, text = tokens.SpacedWordIds(path), "A tree, tree. tree Tree! 12: 12 café; café x., it's -."
+    assert [i.tolist() for i in words.of_texts(pa.array([text]))] == [
+        Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids]
+    assert {"tree", "Tree", "12", "café", "x.,"} <= set(words.words.to_pylist())
+    assert not {"tree,", "tree.", "Tree!", "12:", "café;"} & set(words.words.to_pylist())
